@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -11,21 +14,27 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints, streaming state and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (the cluster's shared folder).  Jobs that
-    must cut lineage or keep streaming state write under it.
+    Read from ``spark.checkpoint.dir`` (the cluster's shared folder).  Only a
+    single-machine (``local``) session without the setting gets a fresh
+    temporary folder; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="glissade-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the checkpoint root for one run of one job."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def local_session(app: str = "glissade", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A single-machine session with the settings the jobs expect."""
     spark = (
