@@ -25,6 +25,24 @@ CASES = [
     ("imagery", "audit_image_names", "AUDIT_IMAGE_NAMES_SQL", ["deployment"]),
     ("imagery", "image_batch_sample", "IMAGE_BATCH_SAMPLE_SQL", ["deployment", "path"]),
     ("imagery", "image_listing_export", "IMAGE_LISTING_EXPORT_SQL", ["path"]),
+    ("quality", "outlier_iqr", "OUTLIER_IQR_SQL", ["deployment", "mode", "time"]),
+    ("quality", "outlier_std", "OUTLIER_STD_SQL", ["deployment", "mode", "time"]),
+    ("quality", "describe_sensors", "DESCRIBE_SENSORS_SQL", ["deployment", "mode", "sensor"]),
+    ("quality", "daily_sensor_coverage", "DAILY_SENSOR_COVERAGE_SQL", ["deployment", "mode", "day", "sensor"]),
+    ("quality", "dark_count_correction", "DARK_COUNT_CORRECTION_SQL", ["deployment", "mode", "time"]),
+    ("quality", "rolling_stats", "ROLLING_STATS_SQL", ["deployment", "mode", "time"]),
+    ("quality", "despike", "DESPIKE_SQL", ["deployment", "mode", "time"]),
+    ("quality", "savitzky_golay", "SAVITZKY_GOLAY_SQL", ["deployment", "mode", "time"]),
+    ("quality", "rolling_quantile", "ROLLING_QUANTILE_SQL", ["deployment", "mode", "time"]),
+    ("quality", "horizontal_outliers", "HORIZONTAL_OUTLIERS_SQL", ["deployment", "mode", "dive"]),
+    ("quality", "find_bad_profiles", "FIND_BAD_PROFILES_SQL", ["deployment", "mode", "dive"]),
+    ("quality", "qc_dive_flags", "QC_DIVE_FLAGS_SQL", ["deployment", "mode", "dive"]),
+    ("quality", "mixed_layer_depth", "MIXED_LAYER_DEPTH_SQL", ["deployment", "mode", "dive"]),
+    ("quality", "mask_below_mld", "MASK_BELOW_MLD_SQL", ["deployment", "mode", "time"]),
+    ("quality", "mld_trailing_mean", "MLD_TRAILING_MEAN_SQL", ["deployment", "mode", "dive"]),
+    ("quality", "sampling_histogram", "SAMPLING_HISTOGRAM_SQL", ["deployment", "mode", "depth_bin", "spacing_bin"]),
+    ("quality", "section_grid", "SECTION_GRID_SQL", ["deployment", "mode", "dive", "depth_bin"]),
+    ("quality", "section_grid_auto", "SECTION_GRID_AUTO_SQL", ["deployment", "mode", "dive", "depth_bin"]),
 ]
 
 
