@@ -43,6 +43,10 @@ CASES = [
     ("quality", "sampling_histogram", "SAMPLING_HISTOGRAM_SQL", ["deployment", "mode", "depth_bin", "spacing_bin"]),
     ("quality", "section_grid", "SECTION_GRID_SQL", ["deployment", "mode", "dive", "depth_bin"]),
     ("quality", "section_grid_auto", "SECTION_GRID_AUTO_SQL", ["deployment", "mode", "dive", "depth_bin"]),
+    ("physics", "oxygen_metrics", "OXYGEN_METRICS_SQL", ["deployment", "mode", "time"]),
+    ("physics", "catalog_cast_report", "CATALOG_CAST_REPORT_SQL", ["deployment", "mode", "column_name"]),
+    ("physics", "surface_track_distance", "SURFACE_TRACK_DISTANCE_SQL", ["deployment", "mode"]),
+    ("physics", "deployment_summary", "DEPLOYMENT_SUMMARY_SQL", ["deployment"]),
 ]
 
 
