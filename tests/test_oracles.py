@@ -47,6 +47,16 @@ CASES = [
     ("physics", "catalog_cast_report", "CATALOG_CAST_REPORT_SQL", ["deployment", "mode", "column_name"]),
     ("physics", "surface_track_distance", "SURFACE_TRACK_DISTANCE_SQL", ["deployment", "mode"]),
     ("physics", "deployment_summary", "DEPLOYMENT_SUMMARY_SQL", ["deployment"]),
+    ("manifests", "segment_conversion", "SEGMENT_CONVERSION_SQL", ["flight_path"]),
+    ("manifests", "conversion_report", "CONVERSION_REPORT_SQL", ["source", "folder"]),
+    ("manifests", "extension_audit", "EXTENSION_AUDIT_SQL", ["deployment", "suffix"]),
+    ("manifests", "shore_archive_sync", "SHORE_ARCHIVE_SYNC_SQL", ["source_path"]),
+    ("manifests", "cache_normalize_plan", "CACHE_NORMALIZE_PLAN_SQL", ["source_path"]),
+    ("manifests", "filter_manifest_paths", "FILTER_MANIFEST_PATHS_SQL", ["path"]),
+    ("manifests", "rename_plan", "RENAME_PLAN_SQL", ["path"]),
+    ("manifests", "deployment_validation", "DEPLOYMENT_VALIDATION_SQL", ["deployment", "project", "mode"]),
+    ("configs", "camera_config_timeline", "CAMERA_CONFIG_TIMELINE_SQL", ["deployment", "file_name", "line_no"]),
+    ("configs", "camera_settings_timeline", "CAMERA_SETTINGS_TIMELINE_SQL", ["deployment", "file_name"]),
 ]
 
 
