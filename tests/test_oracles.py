@@ -57,6 +57,10 @@ CASES = [
     ("manifests", "deployment_validation", "DEPLOYMENT_VALIDATION_SQL", ["deployment", "project", "mode"]),
     ("configs", "camera_config_timeline", "CAMERA_CONFIG_TIMELINE_SQL", ["deployment", "file_name", "line_no"]),
     ("configs", "camera_settings_timeline", "CAMERA_SETTINGS_TIMELINE_SQL", ["deployment", "file_name"]),
+    ("products", "write_trajectory", "WRITE_TRAJECTORY_SQL", ["deployment", "mode", "time"]),
+    ("products", "write_profile_products", "WRITE_PROFILE_PRODUCTS_SQL", ["deployment", "mode", "profile_time", "time"]),
+    ("products", "profile_layer_means", "PROFILE_LAYER_MEANS_SQL", ["deployment", "mode", "profile_name", "layer_top"]),
+    ("products", "acoustics_exports", "ACOUSTICS_EXPORTS_SQL", ["deployment", "mode", "time"]),
 ]
 
 
