@@ -21,6 +21,9 @@ from glissade.operators.series import DEFAULT_CHUNK_ROWS, ordered_samples
 
 KEYS = ("deployment", "mode")
 
+# Relative tolerance of threshold comparisons that can tie exactly.
+TIE_TOLERANCE = 1e-9
+
 
 def iqr_bounds(df: DataFrame, x: str, k: float, keys: Sequence[str] = KEYS, approx: bool = False) -> DataFrame:
     """Per group: lower = Q1 - k·IQR, upper = Q3 + k·IQR over non-null ``x``.
@@ -242,7 +245,11 @@ def find_bad_profiles(
         raise ValueError("method must be 'median' or 'mean'")
     stats = per_dive.groupBy(*keys).agg(centre.cast("double").alias("centre"), F.stddev_pop("deep_mean").alias("s"))
     j = per_dive.join(stats, keys, "left")
-    bad = F.coalesce(F.col("deep_mean") > F.col("centre") + F.lit(stdev_multiplier) * F.col("s"), F.lit(False))
+    # exact ties (two dives: the larger mean is exactly centre + s) must not be
+    # decided by rounding, so the limit carries a relative tolerance
+    limit = F.col("centre") + F.lit(stdev_multiplier) * F.col("s")
+    limit = limit + F.lit(TIE_TOLERANCE) * (F.abs(F.col("centre")) + F.lit(stdev_multiplier) * F.col("s"))
+    bad = F.coalesce(F.col("deep_mean") > limit, F.lit(False))
     return j.select(*keys, "dive", "deep_mean", "centre", "s", bad.alias("bad"))
 
 

@@ -277,7 +277,8 @@ FIND_BAD_PROFILES_SQL = f"""
 WITH d AS (SELECT deployment, mode, dive, avg(CASE WHEN depth > 300 THEN sci_flbbcd_bb_units END) AS deep_mean
            FROM ({SERIES_WITH_DIVE_SQL}) WHERE depth IS NOT NULL AND sci_flbbcd_bb_units IS NOT NULL GROUP BY ALL),
 s AS (SELECT deployment, mode, quantile_cont(deep_mean, 0.5) AS centre, stddev_pop(deep_mean) AS s FROM d GROUP BY ALL)
-SELECT deployment, mode, dive, deep_mean, centre, s, coalesce(deep_mean > centre + 1.0 * s, false) AS bad
+SELECT deployment, mode, dive, deep_mean, centre, s,
+       coalesce(deep_mean > centre + 1.0 * s + 1e-9 * (abs(centre) + 1.0 * s), false) AS bad
 FROM d JOIN s USING (deployment, mode)
 """
 
