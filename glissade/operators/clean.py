@@ -68,23 +68,29 @@ def clean_series(
     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
     interpolate: dict[str, str] | None = None,
     keep_bucket: bool = False,
+    derived: dict | None = None,
 ) -> DataFrame:
     """Loaded observations to the cleaned, deduplicated, interpolated series.
 
     Order matters and follows the loader: NaN to NULL, drop NULL and epoch-zero
     times, keep the last row per (key, time) in source order, then add the
-    interpolated columns.  The result stays hash-partitioned by (key, time
-    bucket); with ``keep_bucket`` the bucket column is kept so that later joins
-    on it reuse that partitioning.
+    interpolated columns.  ``derived`` adds row-level columns (name to Column)
+    after deduplication, which ``interpolate`` may then use as sources; all
+    interpolations share one carry pass.  The result stays hash-partitioned by
+    (key, time bucket); with ``keep_bucket`` the bucket column is kept so that
+    later joins on it reuse that partitioning.
     """
     interpolate = INTERPOLATED if interpolate is None else interpolate
+    derived = derived or {}
     lead = [*keys, "time"]
     cols = lead + [c for c in obs.columns if c not in lead]
     x = drop_epoch_zero(nan_as_null(obs))
     x = dedup_keep_last(x, [*keys, "time"])
+    if derived:
+        x = x.withColumns(derived)
     x = with_time_bucket(x, "time", bucket_seconds)
     x = interpolate_time(x, interpolate, keys)
-    out = cols + [c for c in interpolate if c not in cols]
+    out = cols + [c for c in derived if c not in cols] + [c for c in interpolate if c not in cols]
     if keep_bucket:
         out.append(BUCKET)
     return x.select(*out)

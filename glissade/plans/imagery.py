@@ -87,12 +87,24 @@ def tag_images(images: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def preferred_modes(obs: DataFrame) -> DataFrame:
+    """Per deployment, 'delayed' when it has a delayed row with a valid time, else 'rt'.
+
+    Read from the loaded observations (three columns), so the series is then
+    cleaned for the chosen mode only.
+    """
+    valid = obs.filter(F.col("time").isNotNull() & (F.unix_micros("time") != 0))
+    g = valid.groupBy("deployment").agg(F.max(F.when(F.col("mode") == "delayed", 1).otherwise(0)).alias("_d"))
+    return g.select("deployment", F.when(F.col("_d") == 1, "delayed").otherwise("rt").alias("mode"))
+
+
 def image_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Every '.jpg' image tagged with the nearest glider state (position, depth, pitch, roll in radians)."""
     use_utc(spark)
     images = jpg_images(read_table(spark, root, "camera_images")).select("deployment", "path", "img_file", "img_dt")
-    series = preferred_mode_series(navigation_series(spark, root))
-    return tag_images(images, series)
+    obs = read_table(spark, root, "glider_obs")
+    obs = obs.join(preferred_modes(obs), ["deployment", "mode"], "left_semi")
+    return tag_images(images, navigation_series(spark, root, obs=obs))
 
 
 # Navigation series (cleaned, interpolated depth, attitude and position) of each

@@ -11,7 +11,7 @@ from glissade.operators.optics import correct_quenching
 from glissade.operators.profiles import assign_dive
 from glissade.operators.series import BUCKET
 from glissade.plans.profiles import dives
-from glissade.plans.timeseries import cleaned, with_positions_decoded
+from glissade.plans.timeseries import navigation_series
 from glissade.session import checkpoint_root
 
 KEYS = ("deployment", "mode")
@@ -25,7 +25,7 @@ def optical_rows(spark: SparkSession, root: str) -> DataFrame:
     from stored data instead of re-planning and recomputing the cleaning.
     """
     checkpoint_root(spark)
-    nav = with_positions_decoded(cleaned(spark, root, keep_bucket=True))
+    nav = navigation_series(spark, root, keep_bucket=True)
     rows = assign_dive(nav, dives(spark, root)).drop(BUCKET)
     cols = [*KEYS, "time", "dive", "depth", "salinity", "sci_flbbcd_bb_units", "sci_flbbcd_chlor_units", "ilatitude", "ilongitude"]
     rows = rows.filter(F.col("depth").isNotNull()).select(*cols)

@@ -11,6 +11,7 @@ from glissade.operators import qc as Q
 from glissade.operators.series import DEFAULT_CHUNK_ROWS
 from glissade.plans.profiles import SERIES_WITH_DIVE_SQL, series_with_dive
 from glissade.plans.timeseries import CLEANED_SERIES_SQL, cleaned, deduplicated
+from glissade.session import checkpoint_root
 
 KEYS = ("deployment", "mode")
 
@@ -401,39 +402,49 @@ FROM b GROUP BY deployment, mode, dive, (lo + least(lo + band_size, band * 50 +
 """
 
 
+# Quality-control parameters of the physical variables.
+PHYSICS_PARAMS = {
+    "sci_water_temp": {"iqr": 1.5, "depth_threshold": 0.0, "mask_frac": 0.2},
+    "salinity": {"iqr": 2.5, "depth_threshold": 400.0, "mask_frac": 0.2},
+}
+
+
+def _per_variable(name: str):
+    """A column giving each row the parameter ``name`` of its variable."""
+    expr = None
+    for var, p in PHYSICS_PARAMS.items():
+        cond = F.col("variable") == var
+        expr = F.when(cond, F.lit(p[name])) if expr is None else expr.when(cond, F.lit(p[name]))
+    return expr
+
+
 def qc_physics(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Temperature and salinity through outlier removal, bad-dive removal, despiking and smoothing.
 
     Stages per variable: interquartile fences, dives marked bad by the
     horizontal test nulled, a centred rolling median over 5 samples, then a
-    Savitzky-Golay filter (window 11, order 2).  Both variables run in one
-    stacked table keyed by ``variable``.
+    Savitzky-Golay filter (window 11, order 2).  Both variables run as one
+    stacked table keyed by ``variable`` with per-variable parameters, from a
+    narrow input checkpointed once in the shared folder.
     """
-    rows = series_with_dive(spark, root).filter(F.col("depth").isNotNull())
-    params = {
-        "sci_water_temp": dict(iqr=1.5, depth_threshold=0.0, mask_frac=0.2),
-        "salinity": dict(iqr=2.5, depth_threshold=400.0, mask_frac=0.2),
-    }
-    parts = []
-    for var, p in params.items():
-        base = rows.select(*KEYS, "time", "dive", "depth", F.col(var).alias("x_raw")).withColumn("variable", F.lit(var))
-        parts.append(_physics_stages(base, p["iqr"], p["depth_threshold"], p["mask_frac"], chunk_rows))
-    out = parts[0].unionByName(parts[1])
-    return out.select(*KEYS, "time", "variable", "dive", "depth", "x_raw", "x_qc")
-
-
-def _physics_stages(base: DataFrame, iqr: float, depth_threshold: float, mask_frac: float, chunk_rows: int) -> DataFrame:
+    checkpoint_root(spark)
     keys = [*KEYS, "variable"]
-    b = Q.iqr_bounds(base, "x_raw", iqr, keys)
-    x1 = base.join(b, keys, "left").withColumn("x1", Q.within(F.col("x_raw"), F.col("lower"), F.col("upper")))
+    rows = series_with_dive(spark, root).filter(F.col("depth").isNotNull())
+    rows = rows.select(*KEYS, "time", "dive", "depth", *PHYSICS_PARAMS)
+    base = rows.unpivot([*KEYS, "time", "dive", "depth"], list(PHYSICS_PARAMS), "variable", "x_raw").checkpoint()
+    q = base.filter(F.col("x_raw").isNotNull()).groupBy(*keys).agg(F.percentile("x_raw", [0.25, 0.75]).alias("_q"))
+    q1, q3 = F.col("_q")[0].cast("double"), F.col("_q")[1].cast("double")
+    k = _per_variable("iqr")
+    bounds = q.select(*keys, (q1 - k * (q3 - q1)).alias("lower"), (q3 + k * (q3 - q1)).alias("upper"))
+    x1 = base.join(bounds, keys, "left").withColumn("x1", Q.within(F.col("x_raw"), F.col("lower"), F.col("upper")))
     x1 = x1.drop("lower", "upper")
-    bad = Q.horizontal_outliers(x1, "x1", 3.0, depth_threshold, mask_frac, keys).filter("bad").select(*keys, "dive")
-    x2 = x1.join(bad.withColumn("_bad", F.lit(True)), [*keys, "dive"], "left").withColumn(
-        "x2", F.when(F.col("_bad").isNull(), F.col("x1"))
-    )
+    bad = Q.horizontal_outliers(x1, "x1", 3.0, _per_variable("depth_threshold"), _per_variable("mask_frac"), keys)
+    bad = bad.filter("bad").select(*keys, "dive", F.lit(True).alias("_bad"))
+    x2 = x1.join(bad, [*keys, "dive"], "left").withColumn("x2", F.when(F.col("_bad").isNull(), F.col("x1")))
     med = Q.despike(x2, "x2", "median", 5, keys, chunk_rows).select(*keys, "time", F.col("baseline").alias("x3"))
     sg = Q.savitzky_golay(med, "x3", 11, 2, keys, chunk_rows).select(*keys, "time", F.col("smooth").alias("x_qc"))
-    return x2.join(sg, [*keys, "time"], "left")
+    out = x2.join(sg, [*keys, "time"], "left")
+    return out.select(*KEYS, "time", "variable", "dive", "depth", "x_raw", "x_qc")
 
 
 def qc_par(

@@ -211,22 +211,30 @@ def coverage_attributes(spark: SparkSession, root: str) -> DataFrame:
     return coverage_extent(deduplicated(spark, root))
 
 
-def with_positions_decoded(df: DataFrame) -> DataFrame:
-    """Decode packed GPS fixes and interpolate them along the series.
+def clean_navigation(obs: DataFrame, keep_bucket: bool = False) -> DataFrame:
+    """Cleaned series of ``obs`` with decoded GPS fixes and interpolated positions (one carry pass).
 
-    Adds lat_dec, lon_dec (decimal degrees, NULL for impossible values) and
-    ilatitude, ilongitude (time-interpolated).  ``df`` must carry the time bucket.
+    Adds lat_dec and lon_dec (decoded fixes, NULL for impossible values) and
+    ilatitude and ilongitude (interpolated in time) next to the interpolated
+    depth and attitude.
     """
-    x = df.withColumn("lat_dec", decimal_degrees("m_gps_lat", 90.0)).withColumn(
-        "lon_dec", decimal_degrees("m_gps_lon", 180.0)
-    )
-    return interpolate_time(x, {"ilatitude": "lat_dec", "ilongitude": "lon_dec"}, SERIES_KEYS)
+    derived = {"lat_dec": decimal_degrees("m_gps_lat", 90.0), "lon_dec": decimal_degrees("m_gps_lon", 180.0)}
+    interp = {**INTERPOLATED, "ilatitude": "lat_dec", "ilongitude": "lon_dec"}
+    return clean_series(obs, interpolate=interp, keep_bucket=keep_bucket, derived=derived)
+
 
+def navigation_series(
+    spark: SparkSession, root: str, keep_bucket: bool = False, obs: DataFrame | None = None
+) -> DataFrame:
+    """Cleaned series with decoded GPS fixes and interpolated positions (one carry pass).
 
-def navigation_series(spark: SparkSession, root: str, keep_bucket: bool = False) -> DataFrame:
-    """Cleaned series with decoded and interpolated GPS positions."""
-    x = with_positions_decoded(cleaned(spark, root, keep_bucket=True))
-    return x if keep_bucket else x.drop(BUCKET)
+    Adds lat_dec and lon_dec (decoded fixes) and ilatitude and ilongitude
+    (interpolated in time) next to the interpolated depth and attitude.
+    ``obs`` replaces the observation table (for example a subset of modes).
+    """
+    use_utc(spark)
+    obs = read_table(spark, root, "glider_obs") if obs is None else obs
+    return clean_navigation(obs, keep_bucket)
 
 
 def interpolate_position(spark: SparkSession, root: str) -> DataFrame:

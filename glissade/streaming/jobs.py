@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glissade.operators.clean import clean_series
-from glissade.plans.imagery import jpg_images, preferred_mode_series, tag_images
+from glissade.plans.imagery import jpg_images, preferred_modes, tag_images
 from glissade.plans.manifests import plan_segment_conversion
-from glissade.plans.timeseries import with_positions_decoded
+from glissade.plans.timeseries import clean_navigation
 from glissade.sources.segments import decode_segments, latest_versions
 
 
@@ -173,8 +173,8 @@ def stream_images(
     """
     series_path, images_path = f"{out}/series", f"{out}/images"
     if not _exists(spark, series_path):
-        nav = with_positions_decoded(clean_series(observations, keep_bucket=True))
-        preferred_mode_series(nav.drop("_bucket")).write.mode("overwrite").parquet(series_path)
+        obs = observations.join(preferred_modes(observations), ["deployment", "mode"], "left_semi")
+        clean_navigation(obs).write.mode("overwrite").parquet(series_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
