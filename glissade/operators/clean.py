@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -69,6 +70,7 @@ def clean_series(
     interpolate: dict[str, str] | None = None,
     keep_bucket: bool = False,
     derived: dict | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Loaded observations to the cleaned, deduplicated, interpolated series.
 
@@ -76,21 +78,34 @@ def clean_series(
     times, keep the last row per (key, time) in source order, then add the
     interpolated columns.  ``derived`` adds row-level columns (name to Column)
     after deduplication, which ``interpolate`` may then use as sources; all
-    interpolations share one carry pass.  The result stays hash-partitioned by
-    (key, time bucket); with ``keep_bucket`` the bucket column is kept so that
-    later joins on it reuse that partitioning.
+    interpolations share one carry pass, and none runs when ``interpolate`` is
+    empty.  ``columns`` keeps only those sensor columns (plus what derived and
+    interpolated columns need; inputs of ``derived`` must be listed): the
+    winning row of a time does not depend on the other columns, so they are
+    never read from storage.  With
+    ``keep_bucket`` the time-bucket column is kept so that later joins on it
+    reuse the partitioning of the ordered pass.
     """
     interpolate = INTERPOLATED if interpolate is None else interpolate
     derived = derived or {}
     lead = [*keys, "time"]
+    if columns is not None:
+        ident = [c for c in ("segment", "source_file", "line_no") if c in obs.columns]
+        sources = [c for c in interpolate.values() if c in obs.columns]
+        needed = list(dict.fromkeys([*lead, *ident, *columns, *sources]))
+        obs = obs.select(*needed)
     cols = lead + [c for c in obs.columns if c not in lead]
     x = drop_epoch_zero(nan_as_null(obs))
     x = dedup_keep_last(x, [*keys, "time"])
     if derived:
         x = x.withColumns(derived)
     x = with_time_bucket(x, "time", bucket_seconds)
-    x = interpolate_time(x, interpolate, keys)
+    if interpolate:
+        x = interpolate_time(x, interpolate, keys)
     out = cols + [c for c in derived if c not in cols] + [c for c in interpolate if c not in cols]
+    if columns is not None:
+        keep = set(lead) | {"segment", "source_file", "line_no"} | set(columns) | set(derived) | set(interpolate)
+        out = [c for c in out if c in keep]
     if keep_bucket:
         out.append(BUCKET)
     return x.select(*out)

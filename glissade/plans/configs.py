@@ -157,3 +157,27 @@ w AS (SELECT deployment, file_name,
 SELECT fi.*, {", ".join("w." + n for n in SETTING_NAMES)}
 FROM fi LEFT JOIN w USING (deployment, file_name)
 """
+
+
+def write_config_timelines(spark: SparkSession, root: str, out: str) -> None:
+    """Write one configuration timeline per deployment, kinds in the order ma, cfg, ini, proglets.
+
+    Leading and trailing white space of lines is kept as written.
+    """
+    from glissade.sinks.writers import write_ordered_csv
+
+    t = camera_config_timeline(spark, root)
+    rank = F.array_position(F.array(*[F.lit(k) for k in KIND_ORDER]), F.col("kind"))
+    t = t.withColumn("_kind_rank", rank)
+    product = F.concat(F.col("deployment"), F.lit("-config-timeline.csv"))
+    write_ordered_csv(t, out, product, ["file_name", "kind", "line_no", "line"], order=["_kind_rank", "file_name", "line_no"])
+
+
+def write_settings_timelines(spark: SparkSession, root: str, out: str) -> None:
+    """Write the camera settings timeline of each deployment, in upload order."""
+    from glissade.sinks.writers import write_ordered_csv
+
+    t = camera_settings_timeline(spark, root)
+    product = F.concat(F.col("deployment"), F.lit("-settings-timeline.csv"))
+    cols = [c for c in t.columns if c != "deployment"]
+    write_ordered_csv(t, out, product, cols, order=["cfg_id"])

@@ -104,7 +104,8 @@ def image_metadata(spark: SparkSession, root: str) -> DataFrame:
     images = jpg_images(read_table(spark, root, "camera_images")).select("deployment", "path", "img_file", "img_dt")
     obs = read_table(spark, root, "glider_obs")
     obs = obs.join(preferred_modes(obs), ["deployment", "mode"], "left_semi")
-    return tag_images(images, navigation_series(spark, root, obs=obs))
+    interp = {"idepth": "depth", "impitch": "m_pitch", "imroll": "m_roll"}
+    return tag_images(images, navigation_series(spark, root, obs=obs, columns=[], interpolate=interp))
 
 
 # Navigation series (cleaned, interpolated depth, attitude and position) of each
@@ -296,3 +297,25 @@ SELECT c.deployment, c.path, regexp_extract(c.path, '[^/]*$') AS img_file, 'glid
        count(*) OVER (PARTITION BY c.deployment, regexp_extract(c.path, '[^/]*$')) > 1 AS duplicate_name
 FROM camera_images c LEFT JOIN p USING (deployment)
 """
+
+
+def write_image_metadata_files(spark: SparkSession, root: str, out: str) -> None:
+    """Write ``{deployment}-imagery-metadata.csv`` per deployment, ordered by image time."""
+    from glissade.sinks.writers import write_ordered_csv
+
+    m = image_metadata(spark, root)
+    product = F.concat(F.col("deployment"), F.lit("-imagery-metadata.csv"))
+    write_ordered_csv(m, out, product, list(IMAGE_COLUMNS), order=["img_dt", "path"])
+
+
+def write_image_lists(spark: SparkSession, root: str, out: str, cam_type: str = "glidercam") -> DataFrame:
+    """Write ``images.csv`` (column img_file) per deployment and camera type; returns repeated names.
+
+    Files whose deployment has no archived project have no image-list path and
+    are not written.
+    """
+    from glissade.sinks.writers import write_ordered_csv
+
+    rows = image_listing_export(spark, root, cam_type).filter(F.col("out_path").isNotNull())
+    write_ordered_csv(rows, out, F.col("out_path"), ["img_file"], order=["img_file", "path"])
+    return rows.filter("duplicate_name").select("deployment", "img_file").distinct()

@@ -25,7 +25,8 @@ def optical_rows(spark: SparkSession, root: str) -> DataFrame:
     from stored data instead of re-planning and recomputing the cleaning.
     """
     checkpoint_root(spark)
-    nav = navigation_series(spark, root, keep_bucket=True)
+    sensors = ["depth", "salinity", "sci_flbbcd_bb_units", "sci_flbbcd_chlor_units"]
+    nav = navigation_series(spark, root, keep_bucket=True, columns=sensors, interpolate={})
     rows = assign_dive(nav, dives(spark, root)).drop(BUCKET)
     cols = [*KEYS, "time", "dive", "depth", "salinity", "sci_flbbcd_bb_units", "sci_flbbcd_chlor_units", "ilatitude", "ilongitude"]
     rows = rows.filter(F.col("depth").isNotNull()).select(*cols)

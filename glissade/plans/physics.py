@@ -17,7 +17,7 @@ KEYS = ("deployment", "mode")
 
 def oxygen_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Oxygen in mL/L, percent saturation and apparent oxygen utilisation from the optode."""
-    x = cleaned(spark, root).filter(
+    x = cleaned(spark, root, columns=["sci_oxy4_oxygen", "sci_water_temp", "salinity"], interpolate={}).filter(
         F.col("sci_oxy4_oxygen").isNotNull() & F.col("sci_water_temp").isNotNull() & F.col("salinity").isNotNull()
     )
     o2 = F.col("sci_oxy4_oxygen") / F.lit(SW.UMOL_PER_ML)
@@ -47,7 +47,8 @@ SELECT deployment, mode, time, o2_mll, sol_mll, 100 * o2_mll / sol_mll AS o2_pct
 
 def depth_from_pressure(spark: SparkSession, root: str) -> DataFrame:
     """Depth (m) from CTD pressure and interpolated latitude (0 where unknown)."""
-    x = navigation_series(spark, root).filter(F.col("sci_water_pressure").isNotNull())
+    x = navigation_series(spark, root, columns=["sci_water_pressure"], interpolate={})
+    x = x.filter(F.col("sci_water_pressure").isNotNull())
     lat = F.coalesce(F.col("ilatitude"), F.lit(0.0))
     return x.select(
         *KEYS,
@@ -59,7 +60,8 @@ def depth_from_pressure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ctd_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaned(spark, root).filter(
+    cols = ["sci_water_cond", "sci_water_temp", "sci_water_pressure"]
+    return cleaned(spark, root, columns=cols, interpolate={}).filter(
         F.col("sci_water_cond").isNotNull() & F.col("sci_water_temp").isNotNull() & F.col("sci_water_pressure").isNotNull()
     )
 
@@ -100,7 +102,8 @@ def potential_density(spark: SparkSession, root: str) -> DataFrame:
     Uses the recorded salinity; position is carried for reference (the
     UNESCO formulas do not depend on it).
     """
-    x = navigation_series(spark, root).filter(
+    cols = ["salinity", "sci_water_temp", "sci_water_pressure"]
+    x = navigation_series(spark, root, columns=cols, interpolate={}).filter(
         F.col("salinity").isNotNull() & F.col("sci_water_temp").isNotNull() & F.col("sci_water_pressure").isNotNull()
     )
     x = x.select(
@@ -207,7 +210,8 @@ def surface_track_distance(spark: SparkSession, root: str) -> DataFrame:
     The previous fix of each fix comes from a carry pass over time buckets, so
     a long deployment is never one task.
     """
-    fixes = cleaned(spark, root).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    fixes = cleaned(spark, root, columns=["latitude", "longitude"], interpolate={})
+    fixes = fixes.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     fixes = with_time_bucket(fixes.select(*KEYS, "time", "latitude", "longitude"))
     prev = Anchor(F.lit(True), {"lat": F.col("latitude"), "lon": F.col("longitude")})
     x = nearest_anchors(fixes, KEYS, {"fix": prev}, strict=True)

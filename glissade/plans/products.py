@@ -153,7 +153,8 @@ def profile_rows(spark: SparkSession, root: str) -> DataFrame:
     prof = distinct_profiles(read_table(spark, root, "glider_profiles")).select(
         *KEYS, "profile_time", "start_time", "end_time", F.col("direction").alias("profile_direction")
     )
-    obs = cleaned(spark, root, keep_bucket=True)
+    sensors = [c for c in PROFILE_VARIABLES if not c.startswith("i")]
+    obs = cleaned(spark, root, keep_bucket=True, columns=sensors, interpolate={"idepth": "depth", "impitch": "m_pitch", "imroll": "m_roll"})
     j = interval_join(obs, prof, KEYS).drop(BUCKET)
     return j.select(
         *KEYS,
@@ -229,9 +230,12 @@ def acoustics_rows(series: DataFrame) -> DataFrame:
     )
 
 
+NAVIGATION_INTERPOLATED = {"idepth": "depth", "impitch": "m_pitch", "imroll": "m_roll"}
+
+
 def acoustics_exports(spark: SparkSession, root: str) -> DataFrame:
     """Fields of the pitch, roll, GPS and depth files used by echosounder processing."""
-    return acoustics_rows(navigation_series(spark, root))
+    return acoustics_rows(navigation_series(spark, root, columns=[], interpolate=NAVIGATION_INTERPOLATED))
 
 
 def write_acoustics_files(spark: SparkSession, root: str, out: str) -> None:

@@ -54,15 +54,21 @@ SELECT * EXCLUDE (rk) FROM (
 """
 
 
-def series_with_dive(spark: SparkSession, root: str, keep_bucket: bool = False) -> DataFrame:
-    """Cleaned rows that lie in a profile, each with the dive of the earliest such profile."""
-    x = assign_dive(cleaned(spark, root, keep_bucket=True), dives(spark, root))
+def series_with_dive(
+    spark: SparkSession, root: str, keep_bucket: bool = False, columns=None, interpolate=None
+) -> DataFrame:
+    """Cleaned rows that lie in a profile, each with the dive of the earliest such profile.
+
+    ``columns`` and ``interpolate`` narrow what is read and interpolated.
+    """
+    x = assign_dive(cleaned(spark, root, keep_bucket=True, columns=columns, interpolate=interpolate), dives(spark, root))
     return x if keep_bucket else x.drop(BUCKET)
 
 
 def select_dive(spark: SparkSession, root: str, n: float = 10.0) -> DataFrame:
     """Observations of dive ``n`` in every deployment and mode."""
-    x = series_with_dive(spark, root).filter(F.col("dive") == F.lit(float(n)))
+    cols = ["depth", "sci_water_temp", "salinity"]
+    x = series_with_dive(spark, root, columns=cols, interpolate={}).filter(F.col("dive") == F.lit(float(n)))
     return x.select("deployment", "mode", "time", "dive", "depth", "sci_water_temp", "salinity")
 
 
@@ -124,7 +130,7 @@ def detect_profiles(
     spark: SparkSession, root: str, min_depth_span: float = 10.0, min_seconds: float = 60.0
 ) -> DataFrame:
     """Descents and ascents found in each cleaned depth series."""
-    runs = detect_runs(cleaned(spark, root), KEYS, min_depth_span, min_seconds)
+    runs = detect_runs(cleaned(spark, root, columns=["depth"], interpolate={}), KEYS, min_depth_span, min_seconds)
     return runs.drop("_mean_us")
 
 
@@ -171,7 +177,7 @@ def summarize_profiles(spark: SparkSession, root: str) -> DataFrame:
     The mid-point position is an as-of lookup of the profile time in the
     navigation series (ties to the earlier row).
     """
-    runs = detect_runs(cleaned(spark, root), KEYS)
+    runs = detect_runs(cleaned(spark, root, columns=["depth"], interpolate={}), KEYS)
     runs = runs.select(
         *KEYS,
         "start_time",
@@ -181,7 +187,7 @@ def summarize_profiles(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_mean_us") / 1e6).alias("profile_id"),
         F.timestamp_micros(F.floor(F.col("_mean_us")).cast("long")).alias("profile_time"),
     )
-    nav = navigation_series(spark, root)
+    nav = navigation_series(spark, root, columns=[], interpolate={})
     m = asof_nearest(
         runs, nav, KEYS, "profile_time", "time", ["ilatitude", "ilongitude"], ties="earlier", prefix="_n_"
     )
@@ -207,7 +213,7 @@ FROM ({SERIES_WITH_DIVE_SQL}) GROUP BY deployment, mode, dive
 
 def dive_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per dive: time span, sample count, maximum depth, mean temperature and salinity."""
-    x = series_with_dive(spark, root)
+    x = series_with_dive(spark, root, columns=["depth", "sci_water_temp", "salinity"], interpolate={})
     return x.groupBy(*KEYS, "dive").agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),

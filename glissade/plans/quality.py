@@ -17,7 +17,8 @@ KEYS = ("deployment", "mode")
 
 
 def _bounded(spark, root, variable, bounds_fn) -> DataFrame:
-    rows = cleaned(spark, root).filter(F.col(variable).isNotNull()).select(*KEYS, "time", F.col(variable).alias("x"))
+    rows = cleaned(spark, root, columns=[variable], interpolate={}).filter(F.col(variable).isNotNull())
+    rows = rows.select(*KEYS, "time", F.col(variable).alias("x"))
     b = bounds_fn(rows)
     j = rows.join(b, list(KEYS), "left")
     return j.select(*KEYS, "time", "x", "lower", "upper", Q.within(F.col("x"), F.col("lower"), F.col("upper")).alias("x_out"))
@@ -145,7 +146,8 @@ DARK_BANDS = {"sci_flbbcd_bb_units": (200.0, 400.0), "sci_flbbcd_chlor_units": (
 
 def dark_count_correction(spark: SparkSession, root: str, variable: str = "sci_flbbcd_bb_units") -> DataFrame:
     """Optical values minus the 95th percentile of their deep band, floored at zero."""
-    return Q.dark_count(cleaned(spark, root), variable, DARK_BANDS[variable])
+    rows = cleaned(spark, root, columns=[variable, "depth"], interpolate={})
+    return Q.dark_count(rows, variable, DARK_BANDS[variable])
 
 
 DARK_COUNT_CORRECTION_SQL = f"""
@@ -161,7 +163,7 @@ FROM r JOIN d USING (deployment, mode)
 
 def rolling_stats(spark: SparkSession, root: str, variable: str = "sci_water_temp", w: int = 5) -> DataFrame:
     """Centred rolling statistics of a sensor over ``w`` non-null samples."""
-    return Q.rolling_stats(cleaned(spark, root), variable, w)
+    return Q.rolling_stats(cleaned(spark, root, columns=[variable], interpolate={}), variable, w)
 
 
 ROLLING_STATS_SQL = f"""
@@ -177,7 +179,7 @@ def despike(
     spark: SparkSession, root: str, variable: str = "sci_flbbcd_bb_units", method: str = "minmax", w: int = 7
 ) -> DataFrame:
     """Baseline and spike parts of a sensor series."""
-    return Q.despike(cleaned(spark, root), variable, method, w)
+    return Q.despike(cleaned(spark, root, columns=[variable], interpolate={}), variable, method, w)
 
 
 DESPIKE_SQL = f"""
@@ -193,7 +195,7 @@ SELECT deployment, mode, time, x, baseline, x - baseline AS spike FROM b
 
 def savitzky_golay(spark: SparkSession, root: str, variable: str = "salinity", w: int = 11, order: int = 2) -> DataFrame:
     """Savitzky-Golay smoothed sensor series."""
-    return Q.savitzky_golay(cleaned(spark, root), variable, w, order)
+    return Q.savitzky_golay(cleaned(spark, root, columns=[variable], interpolate={}), variable, w, order)
 
 
 def _savgol_sql(col: str, w: int, order: int, source: str) -> str:
@@ -220,7 +222,7 @@ def rolling_quantile(
     spark: SparkSession, root: str, variable: str = "salinity", w: int = 5, q: float = 0.75
 ) -> DataFrame:
     """Centred rolling q-quantile of a sensor (the reducer used for windowed percentiles)."""
-    return Q.rolling_quantile(cleaned(spark, root), variable, w, q)
+    return Q.rolling_quantile(cleaned(spark, root, columns=[variable], interpolate={}), variable, w, q)
 
 
 ROLLING_QUANTILE_SQL = f"""
@@ -239,7 +241,8 @@ def horizontal_outliers(
     mask_frac: float = 0.1,
 ) -> DataFrame:
     """Dives whose gridded values stray too often from neighbouring dives at the same depth."""
-    return Q.horizontal_outliers(series_with_dive(spark, root), variable, multiplier, depth_threshold, mask_frac)
+    rows = series_with_dive(spark, root, columns=[variable, "depth"], interpolate={})
+    return Q.horizontal_outliers(rows, variable, multiplier, depth_threshold, mask_frac)
 
 
 def _horizontal_sql(col: str, multiplier: float, depth_threshold: float, mask_frac: float) -> str:
@@ -271,7 +274,8 @@ def find_bad_profiles(
     method: str = "median",
 ) -> DataFrame:
     """Dives whose deep values are anomalously high against the deployment's other dives."""
-    return Q.find_bad_profiles(series_with_dive(spark, root), variable, ref_depth, stdev_multiplier, method)
+    rows = series_with_dive(spark, root, columns=[variable, "depth"], interpolate={})
+    return Q.find_bad_profiles(rows, variable, ref_depth, stdev_multiplier, method)
 
 
 FIND_BAD_PROFILES_SQL = f"""
@@ -286,7 +290,7 @@ FROM d JOIN s USING (deployment, mode)
 
 def qc_dive_flags(spark: SparkSession, root: str) -> DataFrame:
     """Suspect dives from the horizontal-outlier test (salinity) and the deep-value test (backscatter)."""
-    rows = series_with_dive(spark, root)
+    rows = series_with_dive(spark, root, columns=["salinity", "sci_flbbcd_bb_units", "depth"], interpolate={})
     h = Q.horizontal_outliers(rows, "salinity").select(*KEYS, "dive", F.col("bad").alias("horizontal_bad"))
     d = Q.find_bad_profiles(rows, "sci_flbbcd_bb_units").select(*KEYS, "dive", F.col("bad").alias("deep_bad"))
     j = h.join(d, [*KEYS, "dive"], "full")
@@ -304,7 +308,8 @@ FROM h FULL JOIN d USING (deployment, mode, dive)
 
 
 def mld_table(spark: SparkSession, root: str, variable: str = "density") -> DataFrame:
-    return Q.mixed_layer_depth(series_with_dive(spark, root), variable)
+    rows = series_with_dive(spark, root, columns=[variable, "depth"], interpolate={})
+    return Q.mixed_layer_depth(rows, variable)
 
 
 def mixed_layer_depth(spark: SparkSession, root: str, variable: str = "density") -> DataFrame:
@@ -324,7 +329,7 @@ FROM f JOIN r USING (deployment, mode, dive) GROUP BY ALL
 
 def mask_below_mld(spark: SparkSession, root: str) -> DataFrame:
     """Each observation with a dive marked inside or below that dive's mixed layer."""
-    rows = series_with_dive(spark, root)
+    rows = series_with_dive(spark, root, columns=["density", "depth"], interpolate={})
     m = Q.mixed_layer_depth(rows).select(*KEYS, "dive", "mld")
     j = rows.join(m, [*KEYS, "dive"], "left")
     return j.select(*KEYS, "time", "dive", "depth", "mld", (F.col("depth") <= F.col("mld")).alias("in_mixed_layer"))
@@ -352,7 +357,7 @@ WINDOW w AS (PARTITION BY deployment, mode ORDER BY dive ROWS BETWEEN 9 PRECEDIN
 
 def sampling_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Samples counted by depth and vertical spacing (the table behind a bin-size plot)."""
-    return G.sampling_histogram(series_with_dive(spark, root))
+    return G.sampling_histogram(series_with_dive(spark, root, columns=["depth"], interpolate={}))
 
 
 SAMPLING_HISTOGRAM_SQL = f"""
@@ -367,7 +372,7 @@ FROM r WHERE spacing IS NOT NULL GROUP BY ALL
 
 def section_grid(spark: SparkSession, root: str, variable: str = "sci_water_temp") -> DataFrame:
     """Dive-by-depth section of a variable on 0.5/1/2 m bins."""
-    return G.grid_section(series_with_dive(spark, root), variable)
+    return G.grid_section(series_with_dive(spark, root, columns=[variable, "depth"], interpolate={}), variable)
 
 
 SECTION_GRID_SQL = f"""
@@ -384,7 +389,7 @@ FROM b WHERE lo IS NOT NULL GROUP BY ALL
 
 def section_grid_auto(spark: SparkSession, root: str, variable: str = "sci_water_temp") -> DataFrame:
     """Dive-by-depth section with bin sizes chosen from the sampling density of each 50 m band."""
-    return G.grid_section_auto(series_with_dive(spark, root), variable)
+    return G.grid_section_auto(series_with_dive(spark, root, columns=[variable, "depth"], interpolate={}), variable)
 
 
 SECTION_GRID_AUTO_SQL = f"""
@@ -429,7 +434,8 @@ def qc_physics(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_R
     """
     checkpoint_root(spark)
     keys = [*KEYS, "variable"]
-    rows = series_with_dive(spark, root).filter(F.col("depth").isNotNull())
+    cols = ["depth", *PHYSICS_PARAMS]
+    rows = series_with_dive(spark, root, columns=cols, interpolate={}).filter(F.col("depth").isNotNull())
     rows = rows.select(*KEYS, "time", "dive", "depth", *PHYSICS_PARAMS)
     base = rows.unpivot([*KEYS, "time", "dive", "depth"], list(PHYSICS_PARAMS), "variable", "x_raw").checkpoint()
     q = base.filter(F.col("x_raw").isNotNull()).groupBy(*keys).agg(F.percentile("x_raw", [0.25, 0.75]).alias("_q"))
@@ -454,7 +460,8 @@ def qc_par(
     max_curve_depth: float = 80.0,
 ) -> DataFrame:
     """Light (PAR) corrected per dive: night dark value removed, top 5 m refilled from an exponential fit, clamped at 0."""
-    rows = series_with_dive(spark, root).filter(F.col("sci_satpar_par").isNotNull() & F.col("depth").isNotNull())
+    rows = series_with_dive(spark, root, columns=["sci_satpar_par", "depth"], interpolate={})
+    rows = rows.filter(F.col("sci_satpar_par").isNotNull() & F.col("depth").isNotNull())
     rows = rows.select(*KEYS, "time", "dive", "depth", F.col("sci_satpar_par").alias("par_raw"))
     hour = F.hour("time")
     night = rows.filter((hour >= night_hours[0]) & (hour <= night_hours[1]))

@@ -44,3 +44,11 @@ def merge_flight_science(spark: SparkSession, root: str) -> DataFrame:
     )
     science = science.join(plan, "segment", "left_anti")
     return S.merge_flight_science(flight, science)
+
+
+def write_segment_files(spark: SparkSession, root: str, out: str) -> None:
+    """Write one Parquet output per segment; a rewritten file replaces its segment's output."""
+    from glissade.sinks.writers import write_parquet_products
+
+    rows = decode_segments(spark, root)
+    write_parquet_products(rows, out, F.col("segment"), order="line_no")

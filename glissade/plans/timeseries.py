@@ -21,7 +21,7 @@ from glissade.operators.clean import (
 )
 from glissade.operators.series import BUCKET, DEFAULT_BUCKET_SECONDS, interpolate_time
 from glissade.session import use_utc
-from glissade.sources.tables import read_table
+from glissade.sources.tables import read_if_exists, read_table
 
 _NAN_FREE = ",\n    ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in SENSORS)
 
@@ -71,12 +71,25 @@ PREPARE_TIMESERIES_SQL = CLEANED_SERIES_SQL
 
 
 def cleaned(
-    spark: SparkSession, root: str, bucket_seconds: float = DEFAULT_BUCKET_SECONDS, keep_bucket: bool = False
+    spark: SparkSession,
+    root: str,
+    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    keep_bucket: bool = False,
+    columns=None,
+    interpolate: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The cleaned series of every deployment and mode (see ``clean_series``)."""
+    """The cleaned series of every deployment and mode (see ``clean_series``).
+
+    ``columns`` limits the sensors read; ``interpolate`` limits the
+    interpolated columns (an empty mapping skips the ordered pass).
+    """
     use_utc(spark)
     return clean_series(
-        read_table(spark, root, "glider_obs"), bucket_seconds=bucket_seconds, keep_bucket=keep_bucket
+        read_table(spark, root, "glider_obs"),
+        bucket_seconds=bucket_seconds,
+        keep_bucket=keep_bucket,
+        columns=columns,
+        interpolate=interpolate,
     )
 
 
@@ -102,13 +115,18 @@ FROM g
 
 
 def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
-    """Rows in, NULL and epoch-zero times removed, duplicate times removed and rows kept per group.
+    """Rows in, NULL and epoch-zero times removed, duplicate times removed and rows kept per group."""
+    use_utc(spark)
+    return cleaning_counts(read_table(spark, root, "glider_obs"))
+
+
+def cleaning_counts(obs: DataFrame) -> DataFrame:
+    """Cleaning counts of loaded observations per (deployment, mode).
 
     Two-level aggregation: distinct times are counted by first grouping on
     (deployment, mode, time), which combines map-side, then summing per group.
     """
-    use_utc(spark)
-    obs = read_table(spark, root, "glider_obs").select("deployment", "mode", "time")
+    obs = obs.select("deployment", "mode", "time")
     valid = F.col("time").isNotNull() & (F.unix_micros("time") != 0)
     per_time = (
         obs.withColumn("_valid", valid)
@@ -211,7 +229,9 @@ def coverage_attributes(spark: SparkSession, root: str) -> DataFrame:
     return coverage_extent(deduplicated(spark, root))
 
 
-def clean_navigation(obs: DataFrame, keep_bucket: bool = False) -> DataFrame:
+def clean_navigation(
+    obs: DataFrame, keep_bucket: bool = False, columns=None, interpolate: dict[str, str] | None = None
+) -> DataFrame:
     """Cleaned series of ``obs`` with decoded GPS fixes and interpolated positions (one carry pass).
 
     Adds lat_dec and lon_dec (decoded fixes, NULL for impossible values) and
@@ -219,27 +239,35 @@ def clean_navigation(obs: DataFrame, keep_bucket: bool = False) -> DataFrame:
     depth and attitude.
     """
     derived = {"lat_dec": decimal_degrees("m_gps_lat", 90.0), "lon_dec": decimal_degrees("m_gps_lon", 180.0)}
-    interp = {**INTERPOLATED, "ilatitude": "lat_dec", "ilongitude": "lon_dec"}
-    return clean_series(obs, interpolate=interp, keep_bucket=keep_bucket, derived=derived)
+    interp = {**(INTERPOLATED if interpolate is None else interpolate), "ilatitude": "lat_dec", "ilongitude": "lon_dec"}
+    if columns is not None:
+        columns = [*columns, "m_gps_lat", "m_gps_lon"]
+    return clean_series(obs, interpolate=interp, keep_bucket=keep_bucket, derived=derived, columns=columns)
 
 
 def navigation_series(
-    spark: SparkSession, root: str, keep_bucket: bool = False, obs: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    keep_bucket: bool = False,
+    obs: DataFrame | None = None,
+    columns=None,
+    interpolate: dict[str, str] | None = None,
 ) -> DataFrame:
     """Cleaned series with decoded GPS fixes and interpolated positions (one carry pass).
 
     Adds lat_dec and lon_dec (decoded fixes) and ilatitude and ilongitude
     (interpolated in time) next to the interpolated depth and attitude.
-    ``obs`` replaces the observation table (for example a subset of modes).
+    ``obs`` replaces the observation table (for example a subset of modes);
+    ``columns`` and ``interpolate`` narrow the sensors read and interpolated.
     """
     use_utc(spark)
     obs = read_table(spark, root, "glider_obs") if obs is None else obs
-    return clean_navigation(obs, keep_bucket)
+    return clean_navigation(obs, keep_bucket, columns, interpolate)
 
 
 def interpolate_position(spark: SparkSession, root: str) -> DataFrame:
     """Decoded GPS fixes and their time interpolation along each cleaned series."""
-    return navigation_series(spark, root).select(
+    return navigation_series(spark, root, columns=[], interpolate={}).select(
         "deployment", "mode", "time", "lat_dec", "lon_dec", "ilatitude", "ilongitude"
     )
 
@@ -280,3 +308,40 @@ FROM n
 def raw_observations(spark: SparkSession, root: str) -> DataFrame:
     """The loader's observations with NaN as NULL, before any row is removed."""
     return nan_as_null(read_table(spark, root, "glider_obs"))
+
+
+def write_raw_checkpoint(obs: DataFrame, profiles: DataFrame, out: str, clobber: bool = False) -> None:
+    """Store the loaded observations and profiles per (deployment, mode), before any cleaning.
+
+    One decision covers both tables: a (deployment, mode) already present in
+    the stored observations is kept as it is unless ``clobber`` is set; new
+    ones are added.  Only the partitions written are replaced.
+    """
+    spark = obs.sparkSession
+    keys = list(SERIES_KEYS)
+    if not clobber:
+        existing = read_if_exists(spark, f"{out}/observations")
+        if existing is not None:
+            done = existing.select(*keys).distinct()
+            obs = obs.join(done, keys, "left_anti")
+            profiles = profiles.join(done, keys, "left_anti")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    obs.write.mode("overwrite").partitionBy(*keys).parquet(f"{out}/observations")
+    profiles.write.mode("overwrite").partitionBy(*keys).parquet(f"{out}/profiles")
+
+
+def run_prepare_timeseries(spark: SparkSession, root: str, out: str, clobber: bool = False) -> DataFrame:
+    """Checkpoint the raw tables, clean from the checkpoint and write the cleaned series.
+
+    A rerun reads the stored raw checkpoint instead of the sources (unless
+    ``clobber``) and replaces the cleaned series of every (deployment, mode).
+    Returns the cleaning counts of the checkpointed observations.
+    """
+    use_utc(spark)
+    write_raw_checkpoint(read_table(spark, root, "glider_obs"), read_table(spark, root, "glider_profiles"), out, clobber)
+    raw = spark.read.parquet(f"{out}/observations")
+    lead = ["deployment", "mode", "time"]
+    raw = raw.select(*lead, *[c for c in raw.columns if c not in lead])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    clean_series(raw).write.mode("overwrite").partitionBy(*SERIES_KEYS).parquet(f"{out}/series")
+    return cleaning_counts(raw)

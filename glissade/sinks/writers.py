@@ -27,12 +27,18 @@ def write_parquet_products(df: DataFrame, out: str, product: F.Column, order: st
 
 
 def write_ordered_csv(
-    df: DataFrame, out: str, product: F.Column, columns: list[str], order: str = "time", partitions: int | None = None
+    df: DataFrame,
+    out: str,
+    product: F.Column,
+    columns: list[str],
+    order: str | list[str] = "time",
+    partitions: int | None = None,
 ) -> None:
     """CSV products with a header, in ``order`` within each product across its part files."""
+    order = [order] if isinstance(order, str) else list(order)
     x = _dynamic(df).withColumn(PRODUCT, product)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    x = x.repartitionByRange(n, PRODUCT, order).sortWithinPartitions(PRODUCT, order)
+    x = x.repartitionByRange(n, PRODUCT, *order).sortWithinPartitions(PRODUCT, *order)
     (
         x.select(PRODUCT, *columns)
         .write.mode("overwrite")

@@ -24,16 +24,15 @@ from glissade.plans.imagery import jpg_images, preferred_modes, tag_images
 from glissade.plans.manifests import plan_segment_conversion
 from glissade.plans.timeseries import clean_navigation
 from glissade.sources.segments import decode_segments, latest_versions
+from glissade.sources.tables import read_if_exists
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return read_if_exists(spark, path) is not None
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return read_if_exists(spark, path)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
