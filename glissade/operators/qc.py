@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,8 +125,6 @@ def rolling_apply(
     The reducer runs in a grouped-aggregate pandas UDF over a bounded row frame,
     so values travel to Python in Arrow batches, never row by row.
     """
-    import pandas as pd
-
     @F.pandas_udf("double")
     def _reduce(v: pd.Series) -> float:
         return float(reducer(v))

@@ -319,3 +319,10 @@ def write_image_lists(spark: SparkSession, root: str, out: str, cam_type: str =
     rows = image_listing_export(spark, root, cam_type).filter(F.col("out_path").isNotNull())
     write_ordered_csv(rows, out, F.col("out_path"), ["img_file"], order=["img_file", "path"])
     return rows.filter("duplicate_name").select("deployment", "img_file").distinct()
+
+
+def images_without_time(spark: SparkSession, root: str) -> DataFrame:
+    """'.jpg' images whose names give no time (reported, and left unmatched)."""
+    use_utc(spark)
+    x = jpg_images(read_table(spark, root, "camera_images"))
+    return x.filter(F.col("img_dt").isNull()).select("deployment", "path", "img_file")

@@ -419,3 +419,18 @@ SELECT r.deployment, r.project, r.mode, r.reason IS NULL AS valid, r.reason,
        CASE WHEN r.reason IS NULL THEN r.deployment || '-' || r.mode END AS product_prefix
 FROM r LEFT JOIN s USING (deployment, project, mode)
 """
+
+
+def missing_cache_files(files: DataFrame) -> DataFrame:
+    """Sensor-list cache files named by segment headers but not listed: one row per missing cache path."""
+    heads = files.filter(F.col("head").isNotNull()).select(
+        "path", cache_of(header_tag(F.col("head"), "sensor_list_crc")).alias("cache_path")
+    ).filter(F.col("cache_path").isNotNull())
+    listed = files.select(F.col("path").alias("cache_path"))
+    missing = heads.join(listed, "cache_path", "left_anti")
+    return missing.groupBy("cache_path").agg(F.count(F.lit(1)).alias("n_segments"), F.min("path").alias("first_segment"))
+
+
+def missing_caches(spark: SparkSession, root: str) -> DataFrame:
+    """Cache files that segment headers need and the listing lacks."""
+    return missing_cache_files(listing(spark, root))

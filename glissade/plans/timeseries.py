@@ -345,3 +345,8 @@ def run_prepare_timeseries(spark: SparkSession, root: str, out: str, clobber: bo
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     clean_series(raw).write.mode("overwrite").partitionBy(*SERIES_KEYS).parquet(f"{out}/series")
     return cleaning_counts(raw)
+
+
+def scan_checkpoint(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The stored raw observations and profiles of ``write_raw_checkpoint``."""
+    return spark.read.parquet(f"{out}/observations"), spark.read.parquet(f"{out}/profiles")

@@ -108,3 +108,29 @@ def test_proglet_lines_once_and_commented_dropped(spark):
     df = spark.createDataFrame(rows, "deployment string, file_name string, line_no int, line string")
     got = config_timeline(df).collect()
     assert [(r.line_no, r.line) for r in got] == [(1, "proglet = x")]
+
+
+def test_missing_caches_listed(spark):
+    from glissade.plans.manifests import missing_cache_files
+
+    head = "full_filename: g-1\nsensor_list_crc: {c}\n"
+    rows = [("a.sbd", head.format(c="AB12")), ("b.sbd", head.format(c="CD34")), ("cache/ab12.cac", None)]
+    df = spark.createDataFrame(rows, "path string, head string")
+    got = [r.cache_path for r in missing_cache_files(df).collect()]
+    assert got == ["cache/cd34.cac"]
+
+
+def test_rolling_apply_matches_builtin_quantile(spark):
+    import numpy as np
+
+    from glissade.operators import qc as Q
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    vals = [3.0, None, 1.0, 4.0, 1.5, 9.0, 2.6, None, 5.0]
+    df = spark.createDataFrame(
+        [("d", "rt", t0 + dt.timedelta(seconds=i), v) for i, v in enumerate(vals)],
+        "deployment string, mode string, time timestamp, x double",
+    )
+    a = Q.rolling_apply(df, "x", lambda s: np.percentile(s, 75), w=5, chunk_rows=3).orderBy("time").toPandas()
+    b = Q.rolling_quantile(df, "x", w=5, q=0.75).orderBy("time").toPandas()
+    assert np.allclose(a["roll_value"], b["roll_q"])
