@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glissade.operators.series import DEFAULT_CHUNK_ROWS, ordered_samples
+from glissade.operators.stats import exact_quantiles
 
 KEYS = ("deployment", "mode")
 
@@ -29,14 +30,15 @@ TIE_TOLERANCE = 1e-9
 def iqr_bounds(df: DataFrame, x: str, k: float, keys: Sequence[str] = KEYS, approx: bool = False) -> DataFrame:
     """Per group: lower = Q1 - k·IQR, upper = Q3 + k·IQR over non-null ``x``.
 
-    Exact quartiles interpolate linearly between order statistics; ``approx``
-    uses the mergeable quantile sketch instead (rank error below 1/10000).
+    Exact quartiles interpolate linearly between order statistics and are
+    found by sketch-and-refine (``exact_quantiles``); ``approx`` stops at the
+    mergeable sketch (rank error below 1/10000).
     """
     if approx:
         q = F.percentile_approx(F.col(x), [0.25, 0.75], 10000)
+        s = df.filter(F.col(x).isNotNull()).groupBy(*keys).agg(q.alias("_q"))
     else:
-        q = F.percentile(F.col(x), [0.25, 0.75])
-    s = df.filter(F.col(x).isNotNull()).groupBy(*keys).agg(q.alias("_q"))
+        s = exact_quantiles(df, keys, x, [0.25, 0.75])
     q1, q3 = F.col("_q")[0].cast("double"), F.col("_q")[1].cast("double")
     return s.select(*keys, (q1 - k * (q3 - q1)).alias("lower"), (q3 + k * (q3 - q1)).alias("upper"))
 
@@ -258,8 +260,8 @@ def dark_count(
     """Subtract the 95th percentile of values in the depth band, floored at 0; unchanged when the band is empty."""
     keys = list(keys)
     rows = df.filter(F.col(x).isNotNull())
-    in_band = F.col("depth").between(band[0], band[1])
-    dark = rows.groupBy(*keys).agg(F.percentile(F.when(in_band, F.col(x)), 0.95).cast("double").alias("dark"))
+    in_band = rows.filter(F.col("depth").between(band[0], band[1]))
+    dark = exact_quantiles(in_band, keys, x, [0.95]).select(*keys, F.col("_q")[0].alias("dark"))
     j = rows.join(dark, keys, "left")
     corr = F.when(F.col("dark").isNull(), F.col(x)).otherwise(F.greatest(F.col(x) - F.col("dark"), F.lit(0.0)))
     return j.select(*keys, "time", F.col(x).alias("x"), "depth", "dark", corr.alias("x_corr"))

@@ -9,6 +9,7 @@ from glissade.functions.columns import SENSORS
 from glissade.operators import grid as G
 from glissade.operators import qc as Q
 from glissade.operators.series import DEFAULT_CHUNK_ROWS
+from glissade.operators.stats import exact_quantiles
 from glissade.plans.profiles import SERIES_WITH_DIVE_SQL, series_with_dive
 from glissade.plans.timeseries import CLEANED_SERIES_SQL, cleaned, deduplicated
 from glissade.session import checkpoint_root
@@ -73,9 +74,9 @@ def describe_sensors(spark: SparkSession, root: str) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile(F.col("value"), [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
     )
+    g = g.join(exact_quantiles(long, [*KEYS, "sensor"], "value", [0.25, 0.5, 0.75]), [*KEYS, "sensor"], "left")
     return g.select(
         *KEYS,
         "sensor",
@@ -438,7 +439,7 @@ def qc_physics(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_R
     rows = series_with_dive(spark, root, columns=cols, interpolate={}).filter(F.col("depth").isNotNull())
     rows = rows.select(*KEYS, "time", "dive", "depth", *PHYSICS_PARAMS)
     base = rows.unpivot([*KEYS, "time", "dive", "depth"], list(PHYSICS_PARAMS), "variable", "x_raw").checkpoint()
-    q = base.filter(F.col("x_raw").isNotNull()).groupBy(*keys).agg(F.percentile("x_raw", [0.25, 0.75]).alias("_q"))
+    q = exact_quantiles(base, keys, "x_raw", [0.25, 0.75])
     q1, q3 = F.col("_q")[0].cast("double"), F.col("_q")[1].cast("double")
     k = _per_variable("iqr")
     bounds = q.select(*keys, (q1 - k * (q3 - q1)).alias("lower"), (q3 + k * (q3 - q1)).alias("upper"))
@@ -465,13 +466,9 @@ def qc_par(
     rows = rows.select(*KEYS, "time", "dive", "depth", F.col("sci_satpar_par").alias("par_raw"))
     hour = F.hour("time")
     night = rows.filter((hour >= night_hours[0]) & (hour <= night_hours[1]))
-    p90 = night.groupBy(*KEYS).agg(F.percentile("par_raw", 0.9).alias("_p90"))
-    dark = (
-        night.join(p90, list(KEYS))
-        .filter(F.col("par_raw") <= F.col("_p90"))
-        .groupBy(*KEYS)
-        .agg(F.percentile("par_raw", 0.5).alias("_dark"))
-    )
+    p90 = exact_quantiles(night, KEYS, "par_raw", [0.9]).select(*KEYS, F.col("_q")[0].alias("_p90"))
+    low = night.join(p90, list(KEYS)).filter(F.col("par_raw") <= F.col("_p90"))
+    dark = exact_quantiles(low, KEYS, "par_raw", [0.5]).select(*KEYS, F.col("_q")[0].alias("_dark"))
     x = rows.join(dark, list(KEYS), "left").withColumn(
         "par_dark", F.when(F.col("_dark").isNull(), F.col("par_raw")).otherwise(F.col("par_raw") - F.col("_dark"))
     )
