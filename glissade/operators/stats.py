@@ -26,18 +26,20 @@ def exact_quantiles(
     accuracy: int = 10000,
     band: float = 4.0,
     out: str = "_q",
-    fallback: bool = True,
 ) -> DataFrame:
     """Per group of ``keys``: array ``out`` of exact quantiles of non-null ``value``, one per prob.
 
-    Groups without a value are absent.  Groups of fewer than ``accuracy``
-    values are small by definition and use the exact aggregate directly.  For
-    larger groups the sketch's rank error is at most n/accuracy and the
-    interpolation positions lie within 2/n of p·n, so a bracket of ``band``
-    (at least 4) rank errors on each side always contains the order
-    statistics; a group whose bracket would still miss is recomputed exactly
-    (``fallback``; without it such a group gets NULLs).
+    Two passes over the input: a sketch per group, then one aggregation of
+    the values inside each bracket (with the count below it).  Groups of
+    fewer than ``accuracy`` values are small by definition and take the whole
+    group as their bracket.  For larger groups the sketch's rank error is at
+    most n/accuracy and the interpolation positions lie within 2/n of p·n, so
+    a bracket of ``band`` (at least 4) rank errors on each side contains the
+    order statistics; the job fails loudly rather than return a wrong value if
+    that bound were ever broken.  Groups without a value are absent.
     """
+    if band < 4:
+        raise ValueError("band must be at least 4 rank errors")
     keys = list(keys)
     probs = [float(p) for p in probs]
     m = len(probs)
@@ -48,9 +50,7 @@ def exact_quantiles(
     sketch = x.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("_a")
     )
-    small = sketch.filter(F.col("_n") < accuracy).select(*keys)
-    exact_small = x.join(small, keys, "left_semi").groupBy(*keys).agg(F.percentile("_v", probs).alias(out))
-    sketch = sketch.filter(F.col("_n") >= accuracy)
+    whole = F.col("_n") < accuracy
     brackets = sketch.select(
         *keys,
         "_n",
@@ -60,8 +60,8 @@ def exact_quantiles(
                     F.struct(
                         F.lit(i).alias("i"),
                         F.lit(p).alias("p"),
-                        F.col("_a")[i].alias("lo"),
-                        F.col("_a")[m + i].alias("hi"),
+                        F.when(whole, F.lit(float("-inf"))).otherwise(F.col("_a")[i]).alias("lo"),
+                        F.when(whole, F.lit(float("inf"))).otherwise(F.col("_a")[m + i]).alias("hi"),
                     )
                     for i, p in enumerate(probs)
                 ]
@@ -72,34 +72,25 @@ def exact_quantiles(
     brackets = brackets.withColumn("_k0", F.floor(pos).cast("long")).withColumn("_k1", F.ceil(pos).cast("long"))
     brackets = brackets.withColumn("_frac", pos - F.col("_k0"))
 
+    # one aggregation: distinct values inside the bracket, and values below it under one key
     j = x.join(brackets.select(*keys, "i", "lo", "hi"), keys)
-    below = j.groupBy(*keys, "i").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("_below"))
-    counts = (
-        j.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        .groupBy(*keys, "i", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys, "i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    key = F.when(F.col("_v") < F.col("lo"), F.lit(float("-inf"))).when(F.col("_v") <= F.col("hi"), F.col("_v"))
+    counts = j.select(*keys, "i", key.alias("_key")).filter(F.col("_key").isNotNull())
+    counts = counts.groupBy(*keys, "i", "_key").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys, "i").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_c").over(w))
-    info = brackets.join(below, [*keys, "i"], "left")
-    c = counts.join(info.select(*keys, "i", "_below", "_k0", "_k1"), [*keys, "i"])
-    r0 = F.col("_k0") - F.col("_below")
-    r1 = F.col("_k1") - F.col("_below")
+    c = counts.join(brackets.select(*keys, "i", "lo", "_k0", "_k1"), [*keys, "i"])
     start = F.col("_cum") - F.col("_c")
+    inside = F.col("_key") >= F.col("lo")
+    pick0 = inside & (start <= F.col("_k0")) & (F.col("_k0") < F.col("_cum"))
+    pick1 = inside & (start <= F.col("_k1")) & (F.col("_k1") < F.col("_cum"))
     picked = c.groupBy(*keys, "i").agg(
-        F.min(F.when((start <= r0) & (r0 < F.col("_cum")), F.col("_v"))).alias("_v0"),
-        F.min(F.when((start <= r1) & (r1 < F.col("_cum")), F.col("_v"))).alias("_v1"),
+        F.min(F.when(pick0, F.col("_key"))).alias("_v0"), F.min(F.when(pick1, F.col("_key"))).alias("_v1")
     )
-    res = info.join(picked, [*keys, "i"], "left")
+    res = brackets.join(picked, [*keys, "i"], "left")
+    ok = F.col("_v0").isNotNull() & F.col("_v1").isNotNull()
     q = F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))
-    res = res.withColumn("_qv", q).withColumn("_ok", F.col("_v0").isNotNull() & F.col("_v1").isNotNull())
-    good = res.groupBy(*keys).agg(
-        F.min("_ok").alias("_all_ok"), F.sort_array(F.collect_list(F.struct("i", "_qv"))).alias("_pairs")
-    )
-    if not fallback:
-        return good.select(*keys, F.transform("_pairs", lambda s: s["_qv"]).alias(out)).unionByName(exact_small)
-    ok = good.filter("_all_ok").select(*keys, F.transform("_pairs", lambda s: s["_qv"]).alias(out))
-    # groups whose bracket missed (outside the sketch's error bound): exact fallback
-    missed = good.filter(~F.col("_all_ok")).select(*keys)
-    redo = x.join(missed, keys, "left_semi").groupBy(*keys).agg(F.percentile("_v", probs).alias(out))
-    return ok.unionByName(redo).unionByName(exact_small)
+    q = F.when(ok, q).otherwise(F.raise_error(F.lit("quantile bracket missed an order statistic")).cast("double"))
+    res = res.withColumn("_qv", q)
+    pairs = res.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("i", "_qv"))).alias("_pairs"))
+    return pairs.select(*keys, F.transform("_pairs", lambda s: s["_qv"]).alias(out))

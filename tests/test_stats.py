@@ -20,7 +20,7 @@ def test_exact_quantiles_match_numpy(spark, data):
     rows = [(f"g{i}", v) for i, g in enumerate(groups) for v in g]
     df = spark.createDataFrame(rows, "k string, v double")
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = {r.k: r._q for r in exact_quantiles(df, ["k"], "v", probs, accuracy=50, fallback=False).collect()}
+    got = {r.k: r._q for r in exact_quantiles(df, ["k"], "v", probs, accuracy=50).collect()}
     for i, g in enumerate(groups):
         want = np.percentile(np.array(g), [p * 100 for p in probs])
         assert np.allclose(got[f"g{i}"], want, rtol=0, atol=1e-9), (g, got[f"g{i}"], want)
