@@ -19,7 +19,7 @@ from glissade.operators.clean import (
     drop_epoch_zero,
     nan_as_null,
 )
-from glissade.operators.series import BUCKET, DEFAULT_BUCKET_SECONDS, interpolate_time
+from glissade.operators.series import DEFAULT_BUCKET_SECONDS
 from glissade.session import use_utc
 from glissade.sources.tables import read_if_exists, read_table
 
