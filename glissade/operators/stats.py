@@ -29,8 +29,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group of ``keys``: array ``out`` of exact quantiles of non-null ``value``, one per prob.
 
-    Two passes over the input: a sketch per group, then one aggregation of
-    the values inside each bracket (with the count below it).  Groups of
+    Two passes over the input: a sketch per group, then one aggregation in
+    which each row contributes once, by its value when it lies inside a
+    bracket and by the bracket edge below it otherwise.  Groups of
     fewer than ``accuracy`` values are small by definition and take the whole
     group as their bracket.  For larger groups the sketch's rank error is at
     most n/accuracy and the interpolation positions lie within 2/n of p·n, so
@@ -72,19 +73,29 @@ def exact_quantiles(
     brackets = brackets.withColumn("_k0", F.floor(pos).cast("long")).withColumn("_k1", F.ceil(pos).cast("long"))
     brackets = brackets.withColumn("_frac", pos - F.col("_k0"))
 
-    # one aggregation: distinct values inside the bracket, and values below it under one key
-    j = x.join(brackets.select(*keys, "i", "lo", "hi"), keys)
-    key = F.when(F.col("_v") < F.col("lo"), F.lit(float("-inf"))).when(F.col("_v") <= F.col("hi"), F.col("_v"))
-    counts = j.select(*keys, "i", key.alias("_key")).filter(F.col("_key").isNotNull())
-    counts = counts.groupBy(*keys, "i", "_key").agg(F.count(F.lit(1)).alias("_c"))
+    # one row per input row: a value inside any bracket keeps its value; a
+    # value outside all brackets collapses onto the greatest bracket edge below
+    # it, which keeps every "count below a bracket" exact
+    edges = brackets.groupBy(*keys).agg(
+        F.collect_list(F.struct("lo", "hi")).alias("_br"),
+        F.array_sort(F.flatten(F.collect_list(F.array("lo", "hi")))).alias("_edges"),
+    )
+    v = F.col("_v")
+    in_band = F.exists("_br", lambda b: (b["lo"] <= v) & (v <= b["hi"]))
+    edge_below = F.coalesce(F.array_max(F.filter("_edges", lambda e: e <= v)), F.lit(float("-inf")))
+    y = x.join(edges, keys).select(*keys, in_band.alias("_band"), F.when(in_band, v).otherwise(edge_below).alias("_key"))
+    counts = y.groupBy(*keys, "_key", "_band").agg(F.count(F.lit(1)).alias("_c"))
+
+    per = counts.join(brackets.select(*keys, "i", "lo", "hi", "_k0", "_k1"), keys)
+    below = per.groupBy(*keys, "i").agg(F.sum(F.when(F.col("_key") < F.col("lo"), F.col("_c")).otherwise(0)).alias("_below"))
+    inside = per.filter(F.col("_band") & (F.col("_key") >= F.col("lo")) & (F.col("_key") <= F.col("hi")))
     w = Window.partitionBy(*keys, "i").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_cum", F.sum("_c").over(w))
-    c = counts.join(brackets.select(*keys, "i", "lo", "_k0", "_k1"), [*keys, "i"])
-    start = F.col("_cum") - F.col("_c")
-    inside = F.col("_key") >= F.col("lo")
-    pick0 = inside & (start <= F.col("_k0")) & (F.col("_k0") < F.col("_cum"))
-    pick1 = inside & (start <= F.col("_k1")) & (F.col("_k1") < F.col("_cum"))
-    picked = c.groupBy(*keys, "i").agg(
+    inside = inside.withColumn("_cum", F.sum("_c").over(w)).join(below, [*keys, "i"])
+    hi_rank = F.col("_below") + F.col("_cum")
+    lo_rank = hi_rank - F.col("_c")
+    pick0 = (lo_rank <= F.col("_k0")) & (F.col("_k0") < hi_rank)
+    pick1 = (lo_rank <= F.col("_k1")) & (F.col("_k1") < hi_rank)
+    picked = inside.groupBy(*keys, "i").agg(
         F.min(F.when(pick0, F.col("_key"))).alias("_v0"), F.min(F.when(pick1, F.col("_key"))).alias("_v1")
     )
     res = brackets.join(picked, [*keys, "i"], "left")
