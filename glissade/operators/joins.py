@@ -116,3 +116,25 @@ def earliest_match(df: DataFrame, row_keys: Sequence[str], order_col: str) -> Da
     return df.withColumn("_first", F.min(order_col).over(w)).filter(
         F.col(order_col) == F.col("_first")
     ).drop("_first")
+
+
+# Largest number of rows of a per-group table that is broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join per-group results (one row per group) back onto observation rows.
+
+    The small side is checkpointed in the shared folder (so it is computed
+    once and its lineage is cut) and counted; it is broadcast only when it
+    has at most ``max_rows`` rows, otherwise the join shuffles both sides and
+    adaptive execution splits skewed groups.  Broadcasting keeps the large
+    side from being shuffled by a handful of group keys.
+    """
+    from glissade.session import checkpoint_root
+
+    checkpoint_root(big.sparkSession)
+    small = small.checkpoint()
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

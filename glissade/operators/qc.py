@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glissade.operators.joins import join_small
 from glissade.operators.series import DEFAULT_CHUNK_ROWS, ordered_samples
 from glissade.operators.stats import exact_quantiles
 
@@ -58,7 +59,7 @@ def within(x: Column, lower: Column, upper: Column) -> Column:
 
 def apply_bounds(df: DataFrame, bounds: DataFrame, x: str, out: str, keys: Sequence[str] = KEYS) -> DataFrame:
     """Null ``x`` outside its group's [lower, upper] into column ``out``."""
-    j = df.join(bounds, list(keys), "left")
+    j = join_small(df, bounds, list(keys), "left")
     return j.withColumn(out, within(F.col(x), F.col("lower"), F.col("upper")))
 
 
@@ -262,7 +263,7 @@ def dark_count(
     rows = df.filter(F.col(x).isNotNull())
     in_band = rows.filter(F.col("depth").between(band[0], band[1]))
     dark = exact_quantiles(in_band, keys, x, [0.95]).select(*keys, F.col("_q")[0].alias("dark"))
-    j = rows.join(dark, keys, "left")
+    j = join_small(rows, dark, keys, "left")
     corr = F.when(F.col("dark").isNull(), F.col(x)).otherwise(F.greatest(F.col(x) - F.col("dark"), F.lit(0.0)))
     return j.select(*keys, "time", F.col(x).alias("x"), "depth", "dark", corr.alias("x_corr"))
 

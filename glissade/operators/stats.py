@@ -17,6 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glissade.operators.joins import join_small
+from glissade.session import checkpoint_root
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -26,6 +29,7 @@ def exact_quantiles(
     accuracy: int = 10000,
     band: float = 4.0,
     out: str = "_q",
+    extra_aggs: Sequence = (),
 ) -> DataFrame:
     """Per group of ``keys``: array ``out`` of exact quantiles of non-null ``value``, one per prob.
 
@@ -38,6 +42,8 @@ def exact_quantiles(
     a bracket of ``band`` (at least 4) rank errors on each side contains the
     order statistics; the job fails loudly rather than return a wrong value if
     that bound were ever broken.  Groups without a value are absent.
+    ``extra_aggs`` (aliased aggregate columns over ``_v``, the value) ride
+    along in the sketch pass and are returned next to ``out``.
     """
     if band < 4:
         raise ValueError("band must be at least 4 rank errors")
@@ -49,8 +55,12 @@ def exact_quantiles(
     hi_ps = [min(p + delta, 1.0) for p in probs]
     x = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     sketch = x.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("_a")
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("_a"), *extra_aggs
     )
+    extra = [c for c in sketch.columns if c not in (*keys, "_n", "_a")]
+    # one small row per group, used three times below: computed once, lineage cut
+    checkpoint_root(df.sparkSession)
+    sketch = sketch.checkpoint()
     whole = F.col("_n") < accuracy
     brackets = sketch.select(
         *keys,
@@ -76,14 +86,20 @@ def exact_quantiles(
     # one row per input row: a value inside any bracket keeps its value; a
     # value outside all brackets collapses onto the greatest bracket edge below
     # it, which keeps every "count below a bracket" exact
+    # the m brackets of a group as plain columns, so the per-row tests are
+    # ordinary (code-generated) comparisons
     edges = brackets.groupBy(*keys).agg(
-        F.collect_list(F.struct("lo", "hi")).alias("_br"),
-        F.array_sort(F.flatten(F.collect_list(F.array("lo", "hi")))).alias("_edges"),
+        *[F.max(F.when(F.col("i") == i, F.col("lo"))).alias(f"_lo{i}") for i in range(m)],
+        *[F.max(F.when(F.col("i") == i, F.col("hi"))).alias(f"_hi{i}") for i in range(m)],
     )
     v = F.col("_v")
-    in_band = F.exists("_br", lambda b: (b["lo"] <= v) & (v <= b["hi"]))
-    edge_below = F.coalesce(F.array_max(F.filter("_edges", lambda e: e <= v)), F.lit(float("-inf")))
-    y = x.join(edges, keys).select(*keys, in_band.alias("_band"), F.when(in_band, v).otherwise(edge_below).alias("_key"))
+    in_band = F.lit(False)
+    for i in range(m):
+        in_band = in_band | ((F.col(f"_lo{i}") <= v) & (v <= F.col(f"_hi{i}")))
+    bounds = [F.col(f"_lo{i}") for i in range(m)] + [F.col(f"_hi{i}") for i in range(m)]
+    below_edges = [F.when(b <= v, b) for b in bounds]
+    edge_below = F.coalesce(F.greatest(*below_edges) if len(below_edges) > 1 else below_edges[0], F.lit(float("-inf")))
+    y = join_small(x, edges, keys).select(*keys, in_band.alias("_band"), F.when(in_band, v).otherwise(edge_below).alias("_key"))
     counts = y.groupBy(*keys, "_key", "_band").agg(F.count(F.lit(1)).alias("_c"))
 
     per = counts.join(brackets.select(*keys, "i", "lo", "hi", "_k0", "_k1"), keys)
@@ -104,4 +120,7 @@ def exact_quantiles(
     q = F.when(ok, q).otherwise(F.raise_error(F.lit("quantile bracket missed an order statistic")).cast("double"))
     res = res.withColumn("_qv", q)
     pairs = res.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("i", "_qv"))).alias("_pairs"))
-    return pairs.select(*keys, F.transform("_pairs", lambda s: s["_qv"]).alias(out))
+    result = pairs.select(*keys, F.transform("_pairs", lambda s: s["_qv"]).alias(out))
+    if extra:
+        result = result.join(sketch.select(*keys, *extra), keys)
+    return result

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from glissade.functions.columns import SENSORS
 from glissade.operators import grid as G
 from glissade.operators import qc as Q
+from glissade.operators.joins import join_small
 from glissade.operators.series import DEFAULT_CHUNK_ROWS
 from glissade.operators.stats import exact_quantiles
 from glissade.plans.profiles import SERIES_WITH_DIVE_SQL, series_with_dive
 from glissade.plans.timeseries import CLEANED_SERIES_SQL, cleaned, deduplicated
 from glissade.session import checkpoint_root
+from glissade.sources.tables import read_table
 
 KEYS = ("deployment", "mode")
 
@@ -21,7 +23,7 @@ def _bounded(spark, root, variable, bounds_fn) -> DataFrame:
     rows = cleaned(spark, root, columns=[variable], interpolate={}).filter(F.col(variable).isNotNull())
     rows = rows.select(*KEYS, "time", F.col(variable).alias("x"))
     b = bounds_fn(rows)
-    j = rows.join(b, list(KEYS), "left")
+    j = join_small(rows, b, list(KEYS), "left")
     return j.select(*KEYS, "time", "x", "lower", "upper", Q.within(F.col("x"), F.col("lower"), F.col("upper")).alias("x_out"))
 
 
@@ -69,14 +71,23 @@ def describe_sensors(spark: SparkSession, root: str) -> DataFrame:
     columns, so the ordered pass is skipped.
     """
     long = _long_sensors(deduplicated(spark, root))
-    g = long.groupBy(*KEYS, "sensor").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    stats = exact_quantiles(
+        long,
+        [*KEYS, "sensor"],
+        "value",
+        [0.25, 0.5, 0.75],
+        extra_aggs=[
+            F.count("_v").alias("n"),
+            F.avg("_v").alias("mean"),
+            F.stddev_samp("_v").alias("std"),
+            F.min("_v").alias("min"),
+            F.max("_v").alias("max"),
+        ],
     )
-    g = g.join(exact_quantiles(long, [*KEYS, "sensor"], "value", [0.25, 0.5, 0.75]), [*KEYS, "sensor"], "left")
+    # every (deployment, mode) of the cleaned series gets all sensors, also those without values
+    valid = read_table(spark, root, "glider_obs").filter(F.col("time").isNotNull() & (F.unix_micros("time") != 0))
+    groups = valid.select(*KEYS).distinct().select(*KEYS, F.explode(F.array(*[F.lit(s) for s in SENSORS])).alias("sensor"))
+    g = groups.join(stats, [*KEYS, "sensor"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     return g.select(
         *KEYS,
         "sensor",
@@ -332,7 +343,7 @@ def mask_below_mld(spark: SparkSession, root: str) -> DataFrame:
     """Each observation with a dive marked inside or below that dive's mixed layer."""
     rows = series_with_dive(spark, root, columns=["density", "depth"], interpolate={})
     m = Q.mixed_layer_depth(rows).select(*KEYS, "dive", "mld")
-    j = rows.join(m, [*KEYS, "dive"], "left")
+    j = join_small(rows, m, [*KEYS, "dive"], "left")
     return j.select(*KEYS, "time", "dive", "depth", "mld", (F.col("depth") <= F.col("mld")).alias("in_mixed_layer"))
 
 
@@ -443,11 +454,11 @@ def qc_physics(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_R
     q1, q3 = F.col("_q")[0].cast("double"), F.col("_q")[1].cast("double")
     k = _per_variable("iqr")
     bounds = q.select(*keys, (q1 - k * (q3 - q1)).alias("lower"), (q3 + k * (q3 - q1)).alias("upper"))
-    x1 = base.join(bounds, keys, "left").withColumn("x1", Q.within(F.col("x_raw"), F.col("lower"), F.col("upper")))
+    x1 = join_small(base, bounds, keys, "left").withColumn("x1", Q.within(F.col("x_raw"), F.col("lower"), F.col("upper")))
     x1 = x1.drop("lower", "upper")
     bad = Q.horizontal_outliers(x1, "x1", 3.0, _per_variable("depth_threshold"), _per_variable("mask_frac"), keys)
     bad = bad.filter("bad").select(*keys, "dive", F.lit(True).alias("_bad"))
-    x2 = x1.join(bad, [*keys, "dive"], "left").withColumn("x2", F.when(F.col("_bad").isNull(), F.col("x1")))
+    x2 = join_small(x1, bad, [*keys, "dive"], "left").withColumn("x2", F.when(F.col("_bad").isNull(), F.col("x1")))
     med = Q.despike(x2, "x2", "median", 5, keys, chunk_rows).select(*keys, "time", F.col("baseline").alias("x3"))
     sg = Q.savitzky_golay(med, "x3", 11, 2, keys, chunk_rows).select(*keys, "time", F.col("smooth").alias("x_qc"))
     out = x2.join(sg, [*keys, "time"], "left")
@@ -469,7 +480,7 @@ def qc_par(
     p90 = exact_quantiles(night, KEYS, "par_raw", [0.9]).select(*KEYS, F.col("_q")[0].alias("_p90"))
     low = night.join(p90, list(KEYS)).filter(F.col("par_raw") <= F.col("_p90"))
     dark = exact_quantiles(low, KEYS, "par_raw", [0.5]).select(*KEYS, F.col("_q")[0].alias("_dark"))
-    x = rows.join(dark, list(KEYS), "left").withColumn(
+    x = join_small(rows, dark, list(KEYS), "left").withColumn(
         "par_dark", F.when(F.col("_dark").isNull(), F.col("par_raw")).otherwise(F.col("par_raw") - F.col("_dark"))
     )
     fit_rows = (F.col("par_dark") > 0) & (F.col("depth") >= 5) & (F.col("depth") <= max_curve_depth)
@@ -478,7 +489,7 @@ def qc_par(
     fits = x.groupBy(*KEYS, "dive").agg(
         F.regr_intercept(y, xd).alias("_a"), F.regr_slope(y, xd).alias("_b"), F.regr_count(y, xd).alias("_n")
     )
-    x = x.join(fits, [*KEYS, "dive"], "left")
+    x = join_small(x, fits, [*KEYS, "dive"], "left")
     filled = F.when(
         (F.col("depth") < 5) & (F.col("_n") >= 2), F.exp(F.col("_a") + F.col("_b") * F.col("depth"))
     ).otherwise(F.col("par_dark"))
