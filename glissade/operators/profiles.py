@@ -28,9 +28,15 @@ def distinct_profiles(profiles: DataFrame) -> DataFrame:
 def profile_positions(
     profiles: DataFrame, keys: Sequence[str] = KEYS, bucket_seconds: float = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """Position from 0 of each profile in (start_time, end_time, profile_time) order within keys."""
+    """Position from 0 of each profile in (start_time, end_time, profile_time) order within keys.
+
+    The remaining columns break any further tie, so positions are the same
+    whenever a task is recomputed.
+    """
     p = with_time_bucket(profiles, "start_time", bucket_seconds)
-    p = with_positions(p, keys, [F.col("start_time"), F.col("end_time"), F.col("profile_time")])
+    order = ["start_time", "end_time", "profile_time"]
+    rest = [c for c in profiles.columns if c not in (*keys, *order)]
+    p = with_positions(p, keys, [F.col(c) for c in (*order, *rest)])
     return p.drop(BUCKET, "_count")
 
 
