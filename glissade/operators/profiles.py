@@ -96,6 +96,8 @@ def detect_profiles(
     s = s.withColumn("run_start", F.col("run_prev")["t0"]).drop("run_prev", "run_next", "_sgn", "_start")
     if with_samples:
         return s
+    # offsets from the run start keep the mean time exact (integer sum, no rounding)
+    s = s.withColumn("_off", F.unix_micros("time") - F.unix_micros("run_start"))
     runs = s.groupBy(*keys, "run_start").agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
@@ -103,8 +105,11 @@ def detect_profiles(
         F.count(F.lit(1)).alias("n_samples"),
         F.min("depth").alias("depth_min"),
         F.max("depth").alias("depth_max"),
-        F.avg(F.unix_micros("time").cast("double")).alias("_mean_us"),
+        F.sum("_off").alias("_off_sum"),
     )
+    start_us = F.unix_micros("run_start")
+    runs = runs.withColumn("_mean_floor_us", start_us + F.expr("_off_sum div n_samples"))
+    runs = runs.withColumn("_mean_us", start_us + F.col("_off_sum") / F.col("n_samples"))
     dur = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / 1e6
     runs = runs.filter(
         ((F.col("depth_max") - F.col("depth_min")) >= min_depth_span) & (dur >= min_seconds)
@@ -118,4 +123,5 @@ def detect_profiles(
         "depth_min",
         "depth_max",
         "_mean_us",
+        "_mean_floor_us",
     )

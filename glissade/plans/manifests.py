@@ -351,7 +351,7 @@ def fileopen_time(head: Column) -> Column:
     """The header's fileopen_time (Www_Mmm_dd_HH:mm:ss_yyyy, UTC) as a timestamp; NULL if unparsable."""
     v = header_tag(head, "fileopen_time")
     no_weekday = F.regexp_replace(v, r"^[A-Za-z]{3}_", "")
-    ok = v.rlike(r"^[A-Za-z]{3}_[A-Za-z]{3}_\d{2}_\d{2}:\d{2}:\d{2}_\d{4}$")
+    ok = v.rlike(r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun)_[A-Za-z]{3}_\d{2}_\d{2}:\d{2}:\d{2}_\d{4}$")
     return F.when(ok, F.try_to_timestamp(no_weekday, F.lit("MMM_dd_HH:mm:ss_yyyy")))
 
 
@@ -434,3 +434,19 @@ def missing_cache_files(files: DataFrame) -> DataFrame:
 def missing_caches(spark: SparkSession, root: str) -> DataFrame:
     """Cache files that segment headers need and the listing lacks."""
     return missing_cache_files(listing(spark, root))
+
+
+FILE_LATENCY_REPORT_SQL = f"""
+WITH i AS ({_INCOMING_SQL}),
+f AS (SELECT DISTINCT ON (path) path, modification_time,
+             nullif(trim(regexp_extract(head, '(?m)^fileopen_time: ([^\\r\\n]*)', 1)), '') AS v
+      FROM file_listing),
+t AS (SELECT i.deployment, f.modification_time, try_strptime(f.v, '%a_%b_%d_%H:%M:%S_%Y') AS opened
+      FROM i JOIN f USING (path)
+      WHERE regexp_matches(f.v, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun)_[A-Za-z]{{3}}_[0-9]{{2}}_[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}_[0-9]{{4}}$')),
+l AS (SELECT deployment, (epoch_us(modification_time) - epoch_us(opened::TIMESTAMPTZ)) / 1e6 AS latency_s
+      FROM t WHERE opened IS NOT NULL)
+SELECT deployment, count(*) AS n_files, min(latency_s) AS min_latency_s,
+       quantile_cont(latency_s, 0.5) AS median_latency_s, max(latency_s) AS max_latency_s
+FROM l GROUP BY deployment
+"""

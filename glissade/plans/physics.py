@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from glissade.functions import seawater as SW
 from glissade.functions.columns import SENSORS
 from glissade.operators.series import Anchor, nearest_anchors, with_time_bucket
-from glissade.plans.timeseries import CLEANED_SERIES_SQL, cleaned, navigation_series
+from glissade.plans.timeseries import CLEANED_SERIES_SQL, INTERPOLATE_POSITION_SQL, cleaned, navigation_series
 from glissade.session import use_utc
 from glissade.sources.tables import read_table
 
@@ -283,3 +283,16 @@ SELECT d.deployment, coalesce(n_obs, 0) AS n_obs, first_time, last_time, coalesc
 FROM d LEFT JOIN o USING (deployment) LEFT JOIN p USING (deployment) LEFT JOIN i USING (deployment)
 LEFT JOIN c USING (deployment)
 """
+
+
+# Depth from CTD pressure (UNESCO 1983) at the interpolated latitude, 0 where unknown.
+DEPTH_FROM_PRESSURE_SQL = f"""
+WITH c AS ({CLEANED_SERIES_SQL}), p AS ({INTERPOLATE_POSITION_SQL}),
+j AS (SELECT c.deployment, c.mode, c.time, c.sci_water_pressure AS pr, coalesce(p.ilatitude, 0.0) AS lat
+      FROM c JOIN p USING (deployment, mode, time) WHERE c.sci_water_pressure IS NOT NULL)
+SELECT deployment, mode, time, pr AS pressure, lat AS lat_used,
+       ((((-1.82e-15 * pr + 2.279e-10) * pr - 2.2512e-5) * pr + 9.72659) * pr)
+       / (9.780318 * (1 + (5.2788e-3 + 2.36e-5 * sin(radians(lat)) ^ 2) * sin(radians(lat)) ^ 2) + 1.092e-6 * pr)
+         AS depth_m
+FROM j
+"""

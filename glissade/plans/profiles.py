@@ -15,7 +15,7 @@ from glissade.operators.profiles import (
     profile_positions,
 )
 from glissade.operators.series import BUCKET
-from glissade.plans.timeseries import CLEANED_SERIES_SQL, cleaned, navigation_series
+from glissade.plans.timeseries import CLEANED_SERIES_SQL, INTERPOLATE_POSITION_SQL, cleaned, navigation_series
 from glissade.session import use_utc
 from glissade.sources.tables import read_table
 
@@ -131,7 +131,7 @@ def detect_profiles(
 ) -> DataFrame:
     """Descents and ascents found in each cleaned depth series."""
     runs = detect_runs(cleaned(spark, root, columns=["depth"], interpolate={}), KEYS, min_depth_span, min_seconds)
-    return runs.drop("_mean_us")
+    return runs.drop("_mean_us", "_mean_floor_us")
 
 
 _STEPS_SQL = f"""
@@ -158,7 +158,8 @@ WITH s AS (
 )
 SELECT deployment, mode, run, min(time) AS start_time, max(time) AS end_time, max(dir) AS dir,
        count(*) AS n_samples, min(depth) AS depth_min, max(depth) AS depth_max,
-       avg(epoch_us(time)::DOUBLE) AS mean_us
+       sum(epoch_us(time)::HUGEINT)::DOUBLE / count(*) AS mean_us,
+       CAST(sum(epoch_us(time)::HUGEINT) // count(*) AS BIGINT) AS mean_floor_us
 FROM r GROUP BY deployment, mode, run
 HAVING max(depth) - min(depth) >= 10 AND (epoch_us(max(time)) - epoch_us(min(time))) / 1e6 >= 60
 """
@@ -185,7 +186,7 @@ def summarize_profiles(spark: SparkSession, root: str) -> DataFrame:
         "direction",
         ((F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / 1e6).alias("total_seconds"),
         (F.col("_mean_us") / 1e6).alias("profile_id"),
-        F.timestamp_micros(F.floor(F.col("_mean_us")).cast("long")).alias("profile_time"),
+        F.timestamp_micros(F.col("_mean_floor_us")).alias("profile_time"),
     )
     nav = navigation_series(spark, root, columns=[], interpolate={})
     m = asof_nearest(
@@ -222,3 +223,26 @@ def dive_summary(spark: SparkSession, root: str) -> DataFrame:
         F.avg("sci_water_temp").alias("mean_temp"),
         F.avg("salinity").alias("mean_salinity"),
     )
+
+
+# Detected profiles with mean-time id and the interpolated position of the
+# cleaned row nearest the mean time (ties to the earlier row).
+SUMMARIZE_PROFILES_SQL = f"""
+WITH r AS ({_STEPS_SQL}),
+p AS (SELECT deployment, mode, start_time, end_time,
+             CASE WHEN dir > 0 THEN 'd' WHEN dir < 0 THEN 'u' END AS direction,
+             (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS total_seconds,
+             mean_us / 1e6 AS profile_id, make_timestamp(mean_floor_us)::TIMESTAMPTZ AS profile_time
+      FROM r),
+nav AS ({INTERPOLATE_POSITION_SQL}),
+a AS (SELECT p.*, n.time AS pt, n.ilatitude AS plat, n.ilongitude AS plon
+      FROM p ASOF LEFT JOIN nav n ON p.deployment = n.deployment AND p.mode = n.mode AND p.profile_time >= n.time),
+b AS (SELECT a.*, n.time AS nt, n.ilatitude AS nlat, n.ilongitude AS nlon
+      FROM a ASOF LEFT JOIN nav n ON a.deployment = n.deployment AND a.mode = n.mode AND a.profile_time <= n.time)
+SELECT deployment, mode, start_time, end_time, direction, total_seconds, profile_id, profile_time,
+  CASE WHEN nt IS NULL OR (pt IS NOT NULL AND epoch_us(profile_time) - epoch_us(pt) <= epoch_us(nt) - epoch_us(profile_time))
+       THEN plat ELSE nlat END AS lat,
+  CASE WHEN nt IS NULL OR (pt IS NOT NULL AND epoch_us(profile_time) - epoch_us(pt) <= epoch_us(nt) - epoch_us(profile_time))
+       THEN plon ELSE nlon END AS lon
+FROM b
+"""

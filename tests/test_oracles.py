@@ -61,6 +61,9 @@ CASES = [
     ("products", "write_profile_products", "WRITE_PROFILE_PRODUCTS_SQL", ["deployment", "mode", "profile_time", "time"]),
     ("products", "profile_layer_means", "PROFILE_LAYER_MEANS_SQL", ["deployment", "mode", "profile_name", "layer_top"]),
     ("products", "acoustics_exports", "ACOUSTICS_EXPORTS_SQL", ["deployment", "mode", "time"]),
+    ("physics", "depth_from_pressure", "DEPTH_FROM_PRESSURE_SQL", ["deployment", "mode", "time"]),
+    ("manifests", "file_latency_report", "FILE_LATENCY_REPORT_SQL", ["deployment"]),
+    ("profiles", "summarize_profiles", "SUMMARIZE_PROFILES_SQL", ["deployment", "mode", "start_time"]),
 ]
 
 
