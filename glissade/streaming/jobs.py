@@ -19,11 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glissade.operators.clean import clean_series
+from glissade.operators.clean import INTERPOLATED, dedup_keep_last, drop_epoch_zero, nan_as_null
+from glissade.operators.series import BUCKET, interpolate_time, with_time_bucket
 from glissade.plans.imagery import jpg_images, preferred_modes, tag_images
 from glissade.plans.manifests import plan_segment_conversion
 from glissade.plans.timeseries import clean_navigation
 from glissade.sources.segments import decode_segments, latest_versions
+from glissade.session import checkpoint_root
 from glissade.sources.tables import read_if_exists
 
 
@@ -107,23 +109,84 @@ def ingest_segments(spark: SparkSession, source: str, out: str, max_files_per_tr
 def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the cleaned series current as observation rows arrive, late rows included.
 
-    Each batch's rows are stored under their batch id; every (deployment,
-    mode) the batch touched is recomputed from all stored rows and its output
-    partition replaced.  Returns the current cleaned series.
+    State, all partitioned by (deployment, mode, UTC day): the raw rows of
+    every batch, the deduplicated rows of each day, each day's first and last
+    non-null value of every interpolated source column, and the series.  A
+    batch re-deduplicates only the days it touched.  Interpolated values can
+    change only between the nearest untouched anchors on either side of the
+    touched days, so only the days in that span are recomputed, with the two
+    outside anchors of each column added as carry rows.  Returns the series.
     """
-    raw_path, series_path = f"{out}/raw", f"{out}/series"
+    raw_path, rows_path = f"{out}/raw", f"{out}/rows"
+    anchors_path, series_path = f"{out}/anchors", f"{out}/series"
+    checkpoint_root(spark)
+    keys = ["deployment", "mode"]
+    day_keys = [*keys, "day"]
+    sources = list(INTERPOLATED.values())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), raw_path, "batch_id")
-        touched = batch.select("deployment", "mode").distinct()
-        raw = s.read.parquet(raw_path).drop("batch_id").join(touched, ["deployment", "mode"], "left_semi")
-        _overwrite_partitions(clean_series(raw), series_path, "deployment", "mode")
+        new = drop_epoch_zero(batch).withColumn("day", F.to_date("time"))
+        _overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), raw_path, *day_keys, "batch_id")
+        touched = new.select(*day_keys).distinct()
+        raw = s.read.parquet(raw_path).drop("batch_id").join(touched, day_keys, "left_semi")
+        rows = dedup_keep_last(nan_as_null(raw.drop("day")), [*keys, "time"]).withColumn("day", F.to_date("time"))
+        _overwrite_partitions(rows, rows_path, *day_keys)
+        day_rows = s.read.parquet(rows_path).join(touched, day_keys, "left_semi")
+        marks = []
+        for c in sources:
+            t = F.when(F.col(c).isNotNull(), F.col("time"))
+            marks += [F.min(t).alias(f"_ft_{c}"), F.min_by(c, t).alias(f"_fv_{c}"),
+                      F.max(t).alias(f"_lt_{c}"), F.max_by(c, t).alias(f"_lv_{c}")]
+        _overwrite_partitions(day_rows.groupBy(*day_keys).agg(*marks), anchors_path, *day_keys)
+
+        # span of days whose interpolated values can change, per (deployment, mode)
+        span = touched.groupBy(*keys).agg(F.min("day").alias("_t0"), F.max("day").alias("_t1"))
+        anchors = s.read.parquet(anchors_path).join(span, keys)
+        bounds = []
+        for c in sources:
+            bounds.append(F.max(F.when((F.col("day") < F.col("_t0")) & F.col(f"_lt_{c}").isNotNull(), F.col("day"))).alias(f"_lo_{c}"))
+            bounds.append(F.min(F.when((F.col("day") > F.col("_t1")) & F.col(f"_ft_{c}").isNotNull(), F.col("day"))).alias(f"_hi_{c}"))
+        span = anchors.groupBy(*keys, "_t0", "_t1").agg(*bounds)
+        lo = F.least(*[F.coalesce(F.col(f"_lo_{c}"), F.col("_t0")) for c in sources])
+        hi = F.greatest(*[F.coalesce(F.col(f"_hi_{c}"), F.col("_t1")) for c in sources])
+        span = span.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
+        span = span.checkpoint()
+
+        # carry rows: last anchor before the span and first after it, per column
+        outside = s.read.parquet(anchors_path).join(span, keys)
+        carry_aggs = []
+        for c in sources:
+            before = F.when(F.col("day") < F.col("_lo"), F.col(f"_lt_{c}"))
+            after = F.when(F.col("day") > F.col("_hi"), F.col(f"_ft_{c}"))
+            carry_aggs += [F.max(before).alias(f"_pt_{c}"), F.max_by(F.col(f"_lv_{c}"), before).alias(f"_pv_{c}"),
+                           F.min(after).alias(f"_nt_{c}"), F.min_by(F.col(f"_fv_{c}"), after).alias(f"_nv_{c}")]
+        carry = outside.groupBy(*keys).agg(*carry_aggs)
+        carry_rows = None
+        for c in sources:
+            for t_col, v_col in ((f"_pt_{c}", f"_pv_{c}"), (f"_nt_{c}", f"_nv_{c}")):
+                part = carry.filter(F.col(t_col).isNotNull()).select(
+                    *keys, F.col(t_col).alias("time"), F.col(v_col).alias(c), F.lit(True).alias("_carry")
+                )
+                carry_rows = part if carry_rows is None else carry_rows.unionByName(part, allowMissingColumns=True)
+
+        rows_in_span = (
+            s.read.parquet(rows_path)
+            .join(span, keys)
+            .filter((F.col("day") >= F.col("_lo")) & (F.col("day") <= F.col("_hi")))
+            .drop("_lo", "_hi")
+            .withColumn("_carry", F.lit(False))
+        )
+        x = rows_in_span.unionByName(carry_rows, allowMissingColumns=True)
+        x = interpolate_time(with_time_bucket(x), INTERPOLATED, keys)
+        series = x.filter(~F.col("_carry")).drop("_carry", BUCKET)
+        _overwrite_partitions(series, series_path, *day_keys)
 
     run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger)
-    x = spark.read.parquet(series_path)
+    x = spark.read.parquet(series_path).drop("day")
     lead = ["deployment", "mode", "time"]
-    return x.select(*lead, *[c for c in x.columns if c not in lead])
+    order = lead + [c for c in spark.read.parquet(raw_path).columns if c not in (*lead, "day", "batch_id")]
+    return x.select(*order, *[c for c in x.columns if c not in order])
 
 
 # --- raw segment arrivals ------------------------------------------------------

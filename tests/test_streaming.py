@@ -84,3 +84,30 @@ def test_stream_images_equals_batch(spark, sf001, scratch):
     got = jobs.stream_images(spark, source, obs, out, max_files_per_trigger=1)
     want = image_metadata(spark, sf001)
     assert_frames_match(spark_pdf(got), spark_pdf(want), ["path"])
+
+
+def test_refresh_series_recomputes_only_affected_days_exactly(spark, odd, scratch):
+    from glissade.plans.timeseries import prepare_timeseries
+
+    table = spark.read.parquet(f"{odd}/glider_obs.parquet")
+    us = F.unix_micros("time")
+    median = table.select(F.percentile(us, 0.5)).first()[0]
+    early, later = table.filter(us < median), table.filter((us >= median) | F.col("time").isNull())
+    # a few early rows arrive last, after the later days were processed
+    late = early.filter(F.col("line_no") % 5 == 0)
+    on_time = early.filter(F.col("line_no") % 5 != 0)
+    folder = os.path.join(scratch, "parts")
+    paths = []
+    for i, part in enumerate((on_time, later, late)):
+        p = os.path.join(folder, f"part{i + 1}")
+        part.coalesce(1).write.parquet(p)
+        paths.append(p)
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _arrive(paths[:1], source)
+    jobs.refresh_series(spark, source, out)
+    _arrive(paths[1:2], source)
+    jobs.refresh_series(spark, source, out)
+    _arrive(paths[2:], source)
+    got = jobs.refresh_series(spark, source, out)
+    want = prepare_timeseries(spark, odd)
+    assert_frames_match(spark_pdf(got), spark_pdf(want), ["deployment", "mode", "time"])
