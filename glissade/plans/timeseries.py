@@ -325,9 +325,8 @@ def write_raw_checkpoint(obs: DataFrame, profiles: DataFrame, out: str, clobber:
             done = existing.select(*keys).distinct()
             obs = obs.join(done, keys, "left_anti")
             profiles = profiles.join(done, keys, "left_anti")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    obs.write.mode("overwrite").partitionBy(*keys).parquet(f"{out}/observations")
-    profiles.write.mode("overwrite").partitionBy(*keys).parquet(f"{out}/profiles")
+    for df, name in ((obs, "observations"), (profiles, "profiles")):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(f"{out}/{name}")
 
 
 def run_prepare_timeseries(spark: SparkSession, root: str, out: str, clobber: bool = False) -> DataFrame:
@@ -342,8 +341,8 @@ def run_prepare_timeseries(spark: SparkSession, root: str, out: str, clobber: bo
     raw = spark.read.parquet(f"{out}/observations")
     lead = ["deployment", "mode", "time"]
     raw = raw.select(*lead, *[c for c in raw.columns if c not in lead])
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    clean_series(raw).write.mode("overwrite").partitionBy(*SERIES_KEYS).parquet(f"{out}/series")
+    series = clean_series(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    series.partitionBy(*SERIES_KEYS).parquet(f"{out}/series")
     return cleaning_counts(raw)
 
 

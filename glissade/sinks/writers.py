@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 PRODUCT = "product"
 
 
-def _dynamic(df: DataFrame):
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    return df
-
-
 def write_parquet_products(df: DataFrame, out: str, product: F.Column, order: str = "time") -> None:
     """Parquet products partitioned by ``product``, rows sorted by ``order`` within each file."""
-    x = _dynamic(df).withColumn(PRODUCT, product)
-    x.sortWithinPartitions(PRODUCT, order).write.mode("overwrite").partitionBy(PRODUCT).parquet(out)
+    x = df.withColumn(PRODUCT, product)
+    x = x.sortWithinPartitions(PRODUCT, order)
+    x.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PRODUCT).parquet(out)
 
 
 def write_ordered_csv(
@@ -36,12 +32,13 @@ def write_ordered_csv(
 ) -> None:
     """CSV products with a header, in ``order`` within each product across its part files."""
     order = [order] if isinstance(order, str) else list(order)
-    x = _dynamic(df).withColumn(PRODUCT, product)
+    x = df.withColumn(PRODUCT, product)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     x = x.repartitionByRange(n, PRODUCT, *order).sortWithinPartitions(PRODUCT, *order)
     (
         x.select(PRODUCT, *columns)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -53,5 +50,6 @@ def write_ordered_csv(
 def write_ordered_text(df: DataFrame, out: str, partitions: int | None = None) -> None:
     """Text products from (product, section, time, line) rows, ordered by (section, time)."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    x = _dynamic(df).repartitionByRange(n, PRODUCT, "section", "time").sortWithinPartitions(PRODUCT, "section", "time")
-    x.select(PRODUCT, "line").write.mode("overwrite").partitionBy(PRODUCT).text(out)
+    x = df.repartitionByRange(n, PRODUCT, "section", "time").sortWithinPartitions(PRODUCT, "section", "time")
+    x = x.select(PRODUCT, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    x.partitionBy(PRODUCT).text(out)

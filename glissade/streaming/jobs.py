@@ -38,8 +38,7 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(*cols).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
 def run_stream(
