@@ -126,3 +126,60 @@ def test_trailing_mean_small_case(spark):
     got = [r.mld_mean for r in Q.trailing_mean(df, "mld").orderBy("dive").collect()]
     assert got[:3] == [None, None, None]
     assert abs(got[3] - 7 / 3) < 1e-12 and abs(got[4] - 3.0) < 1e-12
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.data())
+def test_asof_matches_brute_force(spark, data):
+    track_t = sorted(set(data.draw(st.lists(st.integers(0, 20000), min_size=1, max_size=40))))
+    probe_t = data.draw(st.lists(st.integers(-500, 21000), min_size=1, max_size=30))
+    width = data.draw(st.sampled_from([1, 37, 600, 86400]))
+    ties = data.draw(st.sampled_from(["later", "earlier"]))
+    track = spark.createDataFrame(
+        [("d", T0 + dt.timedelta(seconds=t), float(t)) for t in track_t], "deployment string, time timestamp, v double"
+    )
+    probes = spark.createDataFrame(
+        [("d", i, T0 + dt.timedelta(seconds=t)) for i, t in enumerate(probe_t)], "deployment string, id long, t timestamp"
+    )
+    got = {r.id: r.v for r in asof_nearest(probes, track, ["deployment"], "t", "time", ["v"], ties=ties, bucket_seconds=width).collect()}
+    for i, t in enumerate(probe_t):
+        best = min(track_t, key=lambda s: (abs(s - t), -s if ties == "later" else s))
+        assert got[i] == float(best), (t, got[i], best)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.data())
+def test_profile_detection_independent_of_bucket_width(spark, data):
+    from glissade.operators.profiles import detect_profiles
+
+    steps = data.draw(st.lists(st.integers(-3, 3), min_size=2, max_size=120))
+    depth, d = [], 50.0
+    for s in steps:
+        d += s * 2.0
+        depth.append(d)
+    rows = [("a", "rt", T0 + dt.timedelta(seconds=10 * i), v) for i, v in enumerate(depth)]
+    df = spark.createDataFrame(rows, "deployment string, mode string, time timestamp, depth double")
+    runs = [
+        sorted((r.start_time, r.end_time, r.direction, r.n_samples) for r in detect_profiles(df, min_depth_span=4, min_seconds=20, bucket_seconds=w).collect())
+        for w in (30, 3600)
+    ]
+    assert runs[0] == runs[1]
+    # brute force: signs with flat steps filled, maximal runs
+    sg = [None] + [int(np.sign(b - a)) for a, b in zip(depth, depth[1:])]
+    nz = [s for s in sg[1:] if s != 0]
+    fill, last = [], (nz[0] if nz else None)
+    for s in sg:
+        if s not in (None, 0):
+            last = s
+        fill.append(last)
+    fill[0] = nz[0] if nz else None
+    want, start = [], 0
+    for i in range(1, len(depth) + 1):
+        if i == len(depth) or fill[i] != fill[start]:
+            seg = depth[start:i]
+            if fill[start] is not None and max(seg) - min(seg) >= 4 and (i - 1 - start) * 10 >= 20:
+                want.append((rows[start][2], rows[i - 1][2], "d" if fill[start] > 0 else "u", i - start))
+            start = i
+    assert [(a.replace(tzinfo=None), b.replace(tzinfo=None), c, n) for a, b, c, n in runs[0]] == [
+        (a, b, c, n) for a, b, c, n in want
+    ]
