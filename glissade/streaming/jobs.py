@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from glissade.operators.clean import INTERPOLATED, dedup_keep_last, drop_epoch_zero, nan_as_null
 from glissade.operators.series import BUCKET, interpolate_time, with_time_bucket
 from glissade.plans.imagery import jpg_images, preferred_modes, tag_images
-from glissade.plans.manifests import plan_segment_conversion
+from glissade.plans.manifests import cache_of, header_tag, plan_segment_conversion
 from glissade.plans.timeseries import clean_navigation
 from glissade.sources.segments import decode_segments, latest_versions
 from glissade.session import checkpoint_root
@@ -196,22 +196,28 @@ def pair_late(spark: SparkSession, source: str, out: str, max_files_per_trigger:
 
     Flight files appear at once as flight-only (or failed) plans and are
     upgraded when their science file or cache file arrives; there is no limit
-    on the wait.  Folders touched by a batch are re-planned; a batch with a new
-    cache file re-plans every folder, since any segment may name it.
+    on the wait.  A batch re-plans only the folders it added files to and the
+    folders whose segment headers name a cache file that arrived in it.
     """
     listing_path, plan_path = f"{out}/listing", f"{out}/plan"
+    folder_of = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), listing_path, "batch_id")
-        files = s.read.parquet(listing_path).drop("batch_id").dropDuplicates(["path"])
-        plan = plan_segment_conversion(files).withColumn(
-            "folder", F.regexp_extract(F.col("flight_path"), r"^(.*)/[^/]*$", 1)
+        files = s.read.parquet(listing_path).drop("batch_id").dropDuplicates(["path"]).withColumn("_folder", folder_of)
+        arrived_caches = batch.filter(F.col("path").startswith("cache/")).select(F.col("path").alias("_cache"))
+        named = files.filter(F.col("head").isNotNull()).select(
+            "_folder", cache_of(header_tag(F.col("head"), "sensor_list_crc")).alias("_cache")
         )
-        has_cache = batch.filter(F.col("path").startswith("cache/")).limit(1).count() > 0
-        if not has_cache:
-            touched = batch.select(F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
-            plan = plan.join(touched, "folder", "left_semi")
+        touched = (
+            batch.select(folder_of.alias("_folder"))
+            .unionByName(named.join(arrived_caches, "_cache", "left_semi").select("_folder"))
+            .distinct()
+        )
+        scope = files.join(touched, "_folder", "left_semi").unionByName(files.filter(F.col("path").startswith("cache/")))
+        plan = plan_segment_conversion(scope.drop("_folder").dropDuplicates(["path"]))
+        plan = plan.withColumn("folder", F.regexp_extract(F.col("flight_path"), r"^(.*)/[^/]*$", 1))
         _overwrite_partitions(plan, plan_path, "folder")
 
     run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger)

@@ -111,3 +111,20 @@ def test_refresh_series_recomputes_only_affected_days_exactly(spark, odd, scratc
     got = jobs.refresh_series(spark, source, out)
     want = prepare_timeseries(spark, odd)
     assert_frames_match(spark_pdf(got), spark_pdf(want), ["deployment", "mode", "time"])
+
+
+def test_pair_late_upgrades_when_caches_arrive_last(spark, odd, scratch):
+    from glissade.plans.manifests import segment_conversion
+
+    table = spark.read.parquet(f"{odd}/file_listing.parquet")
+    is_cache = F.col("path").startswith("cache/")
+    p1, p2 = os.path.join(scratch, "segments"), os.path.join(scratch, "caches")
+    table.filter(~is_cache).coalesce(1).write.parquet(p1)
+    table.filter(is_cache).coalesce(1).write.parquet(p2)
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _arrive([p1], source)
+    before = {r.flight_path: r.status for r in jobs.pair_late(spark, source, out).collect()}
+    assert set(before.values()) <= {"failed"}
+    _arrive([p2], source)
+    got = jobs.pair_late(spark, source, out)
+    assert_frames_match(spark_pdf(got), spark_pdf(segment_conversion(spark, odd)), ["flight_path"])
