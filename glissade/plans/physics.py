@@ -240,9 +240,7 @@ FROM f GROUP BY deployment, mode
 
 def deployment_summary(spark: SparkSession, root: str) -> DataFrame:
     """One overview row per deployment: cleaned observations, time span, profiles, images and casts."""
-    from glissade.plans.timeseries import deduplicated
-
-    obs = deduplicated(spark, root).groupBy("deployment").agg(
+    obs = cleaned(spark, root, columns=[], interpolate={}).groupBy("deployment").agg(
         F.count(F.lit(1)).alias("n_obs"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
     deps = read_table(spark, root, "glider_obs").select("deployment").distinct()

@@ -226,7 +226,7 @@ def coverage_attributes(spark: SparkSession, root: str) -> DataFrame:
     The extent needs the deduplicated rows but not the interpolated columns, so
     it skips the ordered pass.
     """
-    return coverage_extent(deduplicated(spark, root))
+    return coverage_extent(cleaned(spark, root, columns=["latitude", "longitude", "depth"], interpolate={}))
 
 
 def clean_navigation(
