@@ -186,6 +186,36 @@ def savitzky_golay(
     return out.filter("_own").select(*keys, "time", "x", "smooth")
 
 
+def median_then_savgol(
+    df: DataFrame,
+    x: str,
+    median_window: int = 5,
+    sg_window: int = 11,
+    order: int = 2,
+    keys: Sequence[str] = KEYS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Rolling median followed by Savitzky-Golay smoothing, in one chunked pass.
+
+    The median is non-null exactly where the input is, so both filters run
+    over the same numbered samples; a halo covering both windows keeps every
+    row exact at chunk edges.  Same result as ``despike`` (median) then
+    ``savitzky_golay`` on its baseline.
+    """
+    h1, h2 = median_window // 2, sg_window // 2
+    weights = savgol_weights(sg_window, order)
+    s, win = _samples(df, keys, x, h1 + h2, chunk_rows)
+    s = s.withColumn("_med", F.percentile(F.col("x"), 0.5).over(win.rowsBetween(-h1, h1)))
+    smooth = None
+    for i, wt in enumerate(weights):
+        off = i - h2
+        v = F.col("_med") if off == 0 else (F.lead("_med", off).over(win) if off > 0 else F.lag("_med", -off).over(win))
+        smooth = F.lit(wt) * v if smooth is None else smooth + F.lit(wt) * v
+    complete = (F.col("_pos") >= h2) & (F.col("_pos") <= F.col("_count") - 1 - h2)
+    out = s.withColumn("smooth", F.when(complete, smooth).otherwise(F.col("_med")))
+    return out.filter("_own").select(*keys, "time", "x", F.col("_med").alias("baseline"), "smooth")
+
+
 def horizontal_outliers(
     df: DataFrame,
     x: str,

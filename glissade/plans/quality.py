@@ -459,8 +459,7 @@ def qc_physics(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_R
     bad = Q.horizontal_outliers(x1, "x1", 3.0, _per_variable("depth_threshold"), _per_variable("mask_frac"), keys)
     bad = bad.filter("bad").select(*keys, "dive", F.lit(True).alias("_bad"))
     x2 = join_small(x1, bad, [*keys, "dive"], "left").withColumn("x2", F.when(F.col("_bad").isNull(), F.col("x1")))
-    med = Q.despike(x2, "x2", "median", 5, keys, chunk_rows).select(*keys, "time", F.col("baseline").alias("x3"))
-    sg = Q.savitzky_golay(med, "x3", 11, 2, keys, chunk_rows).select(*keys, "time", F.col("smooth").alias("x_qc"))
+    sg = Q.median_then_savgol(x2, "x2", 5, 11, 2, keys, chunk_rows).select(*keys, "time", F.col("smooth").alias("x_qc"))
     out = x2.join(sg, [*keys, "time"], "left")
     return out.select(*KEYS, "time", "variable", "dive", "depth", "x_raw", "x_qc")
 
