@@ -183,3 +183,16 @@ def test_profile_detection_independent_of_bucket_width(spark, data):
     assert [(a.replace(tzinfo=None), b.replace(tzinfo=None), c, n) for a, b, c, n in runs[0]] == [
         (a, b, c, n) for a, b, c, n in want
     ]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.data())
+def test_fused_median_and_smoothing_equal_separate_filters(spark, data):
+    vals = data.draw(st.lists(st.one_of(st.none(), st.floats(-50, 50, allow_nan=False)), min_size=1, max_size=60))
+    steps = [1 + (i * 5) % 11 for i in range(len(vals))]
+    df = _series(spark, steps, vals)
+    chunk = data.draw(st.sampled_from([8, 9, 30]))
+    fused = Q.median_then_savgol(df, "x", 5, 11, 2, chunk_rows=chunk).orderBy("time").toPandas()
+    med = Q.despike(df, "x", "median", 5).select("deployment", "mode", "time", F.col("baseline").alias("m"))
+    sep = Q.savitzky_golay(med, "m", 11, 2).orderBy("time").toPandas()
+    assert np.allclose(fused["smooth"].to_numpy(), sep["smooth"].to_numpy(), rtol=1e-9, atol=1e-9)
