@@ -241,7 +241,8 @@ def stream_images(
     series_path, images_path = f"{out}/series", f"{out}/images"
     if not _exists(spark, series_path):
         obs = observations.join(preferred_modes(observations), ["deployment", "mode"], "left_semi")
-        clean_navigation(obs).write.mode("overwrite").parquet(series_path)
+        interp = {"idepth": "depth", "impitch": "m_pitch", "imroll": "m_roll"}
+        clean_navigation(obs, columns=[], interpolate=interp).write.mode("overwrite").parquet(series_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
