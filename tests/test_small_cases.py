@@ -134,3 +134,23 @@ def test_rolling_apply_matches_builtin_quantile(spark):
     a = Q.rolling_apply(df, "x", lambda s: np.percentile(s, 75), w=5, chunk_rows=3).orderBy("time").toPandas()
     b = Q.rolling_quantile(df, "x", w=5, q=0.75).orderBy("time").toPandas()
     assert np.allclose(a["roll_value"], b["roll_q"])
+
+
+def test_deployments_do_not_affect_each_other(spark, odd):
+    from helpers import assert_frames_match, spark_pdf
+
+    obs = spark.read.parquet(f"{odd}/glider_obs.parquet")
+    full = clean_series(obs)
+    for dep in [r.deployment for r in obs.select("deployment").distinct().collect()]:
+        alone = clean_series(obs.filter(F.col("deployment") == dep))
+        part = full.filter(F.col("deployment") == dep)
+        assert_frames_match(spark_pdf(alone), spark_pdf(part), ["deployment", "mode", "time"])
+
+
+def test_every_image_is_kept(spark, odd):
+    from glissade.plans.imagery import image_metadata
+
+    images = spark.read.parquet(f"{odd}/camera_images.parquet").filter(F.col("path").endswith(".jpg"))
+    got = image_metadata(spark, odd)
+    assert got.count() == images.count()
+    assert got.select("path").distinct().count() == images.select("path").distinct().count()
