@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from glissade.functions.columns import PROJECTS, basename
 from glissade.operators.joins import asof_nearest
 from glissade.plans.timeseries import CLEANED_SERIES_SQL, INTERPOLATE_POSITION_SQL, navigation_series
-from glissade.session import use_utc
+from glissade.session import checkpoint_root, use_utc
 from glissade.sources.tables import read_table
 
 CAM_TYPES = ("glidercam", "shadowgraph")
@@ -157,10 +157,28 @@ FROM pick
 
 def image_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Images counted by 10 m depth bin per deployment, with the median time offset."""
+    from glissade.operators.stats import exact_quantiles
+
     m = image_metadata(spark, root)
-    return m.groupBy("deployment", (F.floor(F.col("depth") / 10.0) * 10.0).cast("double").alias("depth_bin")).agg(
-        F.count(F.lit(1)).alias("n_images"),
-        F.percentile(F.col("diff_dt_seconds").cast("double"), 0.5).alias("median_offset_s"),
+    # images without depth form their own bin; a flag keeps the join keys non-null
+    m = m.select(
+        "deployment",
+        F.col("depth").isNull().alias("_no_depth"),
+        F.coalesce(F.floor(F.col("depth") / 10.0) * 10.0, F.lit(0.0)).cast("double").alias("_bin"),
+        F.col("diff_dt_seconds").cast("double").alias("_off"),
+    )
+    # read three times below (counts, sketch, refinement): tag the images once
+    checkpoint_root(spark)
+    m = m.checkpoint()
+    keys = ["deployment", "_no_depth", "_bin"]
+    counts = m.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_images"))
+    med = exact_quantiles(m, keys, "_off", [0.5])
+    j = counts.join(med, keys, "left")
+    return j.select(
+        "deployment",
+        F.when(~F.col("_no_depth"), F.col("_bin")).alias("depth_bin"),
+        "n_images",
+        F.col("_q")[0].alias("median_offset_s"),
     )
 
 
