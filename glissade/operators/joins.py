@@ -118,16 +118,26 @@ def earliest_match(df: DataFrame, row_keys: Sequence[str], order_col: str) -> Da
     ).drop("_first")
 
 
-# Largest number of rows of a per-group table that is broadcast to every task.
-BROADCAST_ROWS = 1_000_000
+# Largest table, in bytes of values, that is broadcast to every task.
+BROADCAST_BYTES = 32 << 20
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def value_bytes(df: DataFrame) -> int:
+    """Bytes that the values of a table take, text and nested values at their written length."""
+    fixed = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
+    widths = [8 + fixed.get(kind, 8) for _, kind in df.dtypes]
+    open_ended = [c for c, kind in df.dtypes if kind in ("string", "binary") or "<" in kind]
+    sizes = [F.coalesce(F.sum(F.octet_length(F.col(f"`{c}`").cast("string"))), F.lit(0)) for c in open_ended]
+    row = df.agg(F.count(F.lit(1)), *sizes).first()
+    return row[0] * sum(widths) + sum(row[1:])
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join per-group results (one row per group) back onto observation rows.
 
     The small side is checkpointed in the shared folder (so it is computed
-    once and its lineage is cut) and counted; it is broadcast only when it
-    has at most ``max_rows`` rows, otherwise the join shuffles both sides and
+    once and its lineage is cut) and measured; it is broadcast only when its
+    values take at most ``max_bytes``, otherwise the join shuffles both sides and
     adaptive execution splits skewed groups.  Broadcasting keeps the large
     side from being shuffled by a handful of group keys.
     """
@@ -135,6 +145,6 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
 
     checkpoint_root(big.sparkSession)
     small = small.checkpoint()
-    if small.count() <= max_rows:
+    if value_bytes(small) <= max_bytes:
         small = F.broadcast(small)
     return big.join(small, on, how)
