@@ -87,7 +87,7 @@ def plan_mixture(
     The table of sources (one row each) passes through the driver.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows, source = free_name(docs, "mixture_row"), free_name(docs, "mixture_source")
+    rows, place, source = (free_name(docs, f"mixture_{x}") for x in ("row", "place", "source"))
     sized = docs.withColumn(
         rows, F.struct(F.size(words(text)).cast("long").alias("size"), F.xxhash64(F.col("doc_id").cast("string"), F.lit(7)).alias("h"))
     )
@@ -104,22 +104,21 @@ def plan_mixture(
     )
     before = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     starts = sums.select("name", "part", (F.sum("n").over(before) - F.col("n")).alias("start"))
-    starts = join_small(starts, table.withColumnRenamed("name", "n2"), F.col("name").eqNullSafe(F.col("n2"))).select(
-        F.struct("name", "part", "start", "source_size", "target", "segments").alias(source)
-    )
-    placed = join_small(
-        sized, starts, F.col("source").cast("string").eqNullSafe(F.col(f"{source}.name")) & (part == F.col(f"{source}.part"))
-    )
+    starts = starts.select(F.struct("name", "part", "start").alias(place))
+    table = table.select(F.struct("name", "source_size", "target", "segments").alias(source))
+    name = F.col("source").cast("string")
+    placed = join_small(sized, starts, name.eqNullSafe(F.col(place)["name"]) & (part == F.col(place)["part"]))
+    placed = join_small(placed, table, name.eqNullSafe(F.col(source)["name"]))
     row, of = F.col(rows), F.col(source)
-    until = Window.partitionBy(of["name"], of["part"]).orderBy(row["h"], row["size"], F.xxhash64(text)).rowsBetween(
+    until = Window.partitionBy(f"{place}.name", f"{place}.part").orderBy(row["h"], row["size"], F.xxhash64(text)).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    placed = placed.withColumn(source, of.withField("start", of["start"] + F.sum(row["size"]).over(until) - row["size"]))
+    placed = placed.withColumn(place, F.col(place)["start"] + F.sum(row["size"]).over(until) - row["size"])
 
     def taken(number: Column) -> Column:
         asked = F.round(of["target"]).cast("long") - number * of["source_size"]
-        n = F.greatest(F.lit(0), F.least(row["size"], asked - of["start"]))
-        middle = (number * of["source_size"] + of["start"] + n / 2) / of["target"]
+        n = F.greatest(F.lit(0), F.least(row["size"], asked - F.col(place)))
+        middle = (number * of["source_size"] + F.col(place) + n / 2) / of["target"]
         return F.struct(number.alias("pass"), n.alias("words"), training_time(of["segments"], middle).alias("position"))
 
     passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1)), taken), lambda p: p["words"] > 0)
