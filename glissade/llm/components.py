@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     component's length. Each pass is checkpointed; only a count and a hash reach the driver.
     """
     checkpoint_root(links.sparkSession)
-    links = links.select("a", "b").where("a != b").distinct()
+    links = links.select("a", "b").where("a != b").distinct().checkpoint()
     seen = None
     while True:
         links = _towards_parent(_towards_smallest(links).distinct()).distinct().checkpoint()
