@@ -118,8 +118,8 @@ def plan_mixture(
     def taken(number: Column) -> Column:
         asked = F.round(of["target"]).cast("long") - number * of["source_size"]
         n = F.greatest(F.lit(0), F.least(row["size"], asked - F.col(place)))
-        middle = (number * of["source_size"] + F.col(place) + n / 2) / of["target"]
-        return F.struct(number.alias("pass"), n.alias("words"), training_time(of["segments"], middle).alias("position"))
+        middle = (number * of["source_size"] + F.col(place) + n / 2) / F.nullif(of["target"], F.lit(0.0))
+        return F.struct(number.alias("pass"), n.alias("words"), F.when(n > 0, training_time(of["segments"], middle)).alias("position"))
 
     passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1)), taken), lambda p: p["words"] > 0)
     mix = let(passes, lambda p: F.struct(
