@@ -67,11 +67,12 @@ def decimal_degrees(packed: Column | str, limit: float) -> Column:
 def season_label(project: Column, year: Column, month: Column, split_project: str = "FREEBYRD") -> Column:
     """Storage season: austral seasons ``YYYY-YY`` for ``split_project``, calendar year otherwise.
 
-    Months 1-7 belong to the season that began the year before.
+    Months 1-7 belong to the season that began the year before.  A year or month
+    that is no number gives NULL.
     """
-    y = year.cast("int")
+    y = year.try_cast("int")
     austral = F.when(
-        month.cast("int") <= 7,
+        month.try_cast("int") <= 7,
         F.format_string("%d-%02d", y - 1, y % 100),
     ).otherwise(F.format_string("%d-%02d", y, (y + 1) % 100))
     return F.when(project == F.lit(split_project), austral).otherwise(y.cast("string"))

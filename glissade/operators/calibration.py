@@ -14,39 +14,49 @@ def huber_objective(a: float, b: float, sigma: float, x, y, epsilon: float, alph
     return float(np.sum(sigma + h * sigma) + alpha * b * b)
 
 
-def huber_fit(x, y, epsilon: float = 1.5, alpha: float = 1e-4, iterations: int = 500, tol: float = 1e-13):
+def huber_scale(residuals: np.ndarray, epsilon: float) -> float:
+    """The scale minimising the Huber objective for fixed residuals.
+
+    The objective is convex in the scale; with the k smallest residuals as inliers its
+    minimum has a closed form, which holds for the k whose inliers it confirms.
+    """
+    r = np.sort(np.abs(residuals))
+    n = len(r)
+    k = np.arange(1, n + 1)
+    weight = n - epsilon**2 * (n - k)
+    scale = np.sqrt(np.cumsum(r**2) / np.where(weight > 0, weight, np.inf))
+    beyond = np.append(r[1:], np.inf)
+    fits = (weight > 0) & (r <= epsilon * scale) & (epsilon * scale <= beyond)
+    # without such a k the minimum lies where a residual changes sides
+    return max(float(scale[fits][0] if fits.any() else r[np.argmax(weight > 0)] / epsilon), 1e-12)
+
+
+def huber_fit(x, y, epsilon: float = 1.5, alpha: float = 1e-4, iterations: int = 20_000, tol: float = 1e-9):
     """Intercept, slope and scale minimising the Huber loss with jointly estimated scale.
 
     Alternates a reweighted least-squares step for (intercept, slope) at fixed
-    scale with the closed-form scale for a fixed fit; the objective is jointly
+    scale with the best scale for a fixed fit; the objective is jointly
     convex, so the alternation converges to its minimum.  A small ridge
-    ``alpha`` on the slope keeps the fit defined for constant ``x``.
+    ``alpha`` on the slope keeps the fit defined for constant ``x``.  Raises an
+    error if a step still moves a coefficient by over 1e-6 after ``iterations`` steps.
     """
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
-    n = len(x)
-    design = np.column_stack([np.ones(n), x])
-    a, b = np.linalg.lstsq(design, y, rcond=None)[0]
-    r = y - a - b * x
-    sigma = max(float(np.median(np.abs(r - np.median(r)))) * 1.4826, 1e-12) if n else 1.0
-    prev = huber_objective(a, b, sigma, x, y, epsilon, alpha)
+    design = np.column_stack([np.ones(len(x)), x])
+    fit = np.linalg.lstsq(design, y, rcond=None)[0]
     for _ in range(iterations):
-        r = y - a - b * x
-        inlier = np.abs(r) < epsilon * sigma
-        w = np.where(inlier, 1.0, epsilon * sigma / np.maximum(np.abs(r), 1e-300))
+        r = np.abs(y - design @ fit)
+        sigma = huber_scale(r, epsilon)
+        w = np.where(r < epsilon * sigma, 1.0, epsilon * sigma / np.maximum(r, 1e-300))
         wd = design * w[:, None]
-        lhs = design.T @ wd + np.diag([0.0, alpha * sigma])
-        a, b = np.linalg.solve(lhs, wd.T @ y)
-        r = y - a - b * x
-        inlier = np.abs(r) < epsilon * sigma
-        denom = n - (~inlier).sum() * epsilon**2
-        if denom > 0 and inlier.any():
-            sigma = max(float(np.sqrt(np.sum(r[inlier] ** 2) / denom)), 1e-12)
-        cur = huber_objective(a, b, sigma, x, y, epsilon, alpha)
-        if abs(prev - cur) <= tol * max(1.0, abs(cur)):
+        new = np.linalg.solve(design.T @ wd + np.diag([0.0, alpha * sigma]), wd.T @ y)
+        moved = np.max(np.abs(new - fit) / np.maximum(1.0, np.abs(new)))
+        fit = new
+        if moved <= tol or sigma <= 1e-12:
             break
-        prev = cur
-    return float(a), float(b), float(sigma)
+    if moved > 1e-6 and sigma > 1e-12:
+        raise RuntimeError("the robust fit did not converge")
+    return float(fit[0]), float(fit[1]), sigma
 
 
 def fit_groups(pairs: pd.DataFrame, epsilon: float = 1.5, alpha: float = 1e-4, min_pairs: int = 3) -> pd.DataFrame:

@@ -150,7 +150,7 @@ def catalog_cast_report(spark: SparkSession, root: str) -> DataFrame:
         F.lower("sensor").alias("_key"), F.coalesce(F.col("dtype"), F.col("type")).alias("store_type")
     )
     cat = cat.dropDuplicates(["_key"])
-    frac = F.col("value") != F.floor(F.col("value"))
+    frac = F.col("value") % 1 != 0
     lo1, hi1 = INT_RANGES["i1"]
     lo4, hi4 = INT_RANGES["i4"]
     agg = long.groupBy(*KEYS, "column_name").agg(

@@ -43,18 +43,17 @@ def scan_text_files(spark: SparkSession, folder: str, glob: str | None = None) -
     )
 
 
-def scan_segment_headers(spark: SparkSession, folder: str, glob: str | None = None, head_bytes: int = 4096) -> DataFrame:
+def scan_segment_headers(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Raw segment files with the text header at their start: path, length, modification_time, head.
 
-    Only the first ``head_bytes`` bytes are decoded; the header ends at the
-    first line that is not a 'key: value' tag.
+    The header ends at the first line that is not a 'key: value' tag, however long it is.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(folder)
-    text = F.decode(F.substring(F.col("content"), 1, head_bytes), "ISO-8859-1")
-    head = F.regexp_extract(text, r"^((?:[A-Za-z_]+: [^\r\n]*\r?\n)+)", 1)
+    text = F.decode(F.col("content"), "ISO-8859-1")
+    head = F.regexp_extract(text, r"^((?:[A-Za-z_]+: [^\r\n]*\r?\n)++)", 1)
     return df.select(
         "path",
         "length",
@@ -71,12 +70,9 @@ def scan_config_lines(spark: SparkSession, folder: str, deployment: str | None =
     """
     files = scan_text_files(spark, folder)
     dep = F.lit(deployment) if deployment else F.regexp_extract(F.col("path"), r"([^/]+)/[^/]+$", 1)
-    lines = F.split(F.regexp_replace(F.col("content"), "\r", ""), "\n")
-    x = files.select(dep.alias("deployment"), basename("path").alias("file_name"), F.posexplode(lines).alias("i", "line"))
-    n = files.select(basename("path").alias("file_name"), F.size(lines).alias("_n"), F.col("content").endswith("\n").alias("_nl"))
-    x = x.join(n, "file_name")
     # a final newline ends the last line rather than starting an empty one
-    x = x.filter(~(F.col("_nl") & (F.col("i") == F.col("_n") - 1)))
+    text = F.regexp_replace(F.regexp_replace(F.col("content"), "\r", ""), r"\n\z", "")
+    x = files.select(dep.alias("deployment"), basename("path").alias("file_name"), F.posexplode(F.split(text, "\n")).alias("i", "line"))
     return x.select("deployment", "file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")
 
 

@@ -128,7 +128,7 @@ def segment_file_report(files: DataFrame) -> DataFrame:
 
 
 def merge_flight_science(flight: DataFrame, science: DataFrame, keys: Sequence[str] = ("segment", "time")) -> DataFrame:
-    """Full outer merge of flight and science rows on (segment, exact time); flight wins a column clash."""
+    """Full outer merge of flight and science rows on (segment, exact time); a column of both takes the flight value, else the science value."""
     keys = list(keys)
     f_cols = [c for c in flight.columns if c not in keys]
     s_cols = [c for c in science.columns if c not in keys]
@@ -138,7 +138,7 @@ def merge_flight_science(flight: DataFrame, science: DataFrame, keys: Sequence[s
     out = []
     for c in dict.fromkeys(f_cols + s_cols):
         if c in f_cols and c in s_cols:
-            out.append(F.when(F.col("_in_f"), F.col(f"_f_{c}")).otherwise(F.col(f"_s_{c}")).alias(c))
+            out.append(F.coalesce(F.col(f"_f_{c}"), F.col(f"_s_{c}")).alias(c))
         elif c in f_cols:
             out.append(F.col(f"_f_{c}").alias(c))
         else:

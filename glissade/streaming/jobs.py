@@ -97,8 +97,12 @@ def ingest_segments(spark: SparkSession, source: str, out: str, max_files_per_tr
         latest.unpersist()
 
     run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger)
-    rows = spark.read.parquet(rows_path).drop("file_key")
-    versions = spark.read.parquet(versions_path).select("path", "modification_time")
+    versions = _read_if_exists(spark, versions_path)
+    rows = _read_if_exists(spark, rows_path)
+    if rows is None:  # no file has had a data row yet
+        source_files = spark.read.parquet(source).limit(0)
+        return decode_segments(source_files)
+    rows, versions = rows.drop("file_key"), versions.select("path", "modification_time")
     return rows.join(versions, ["path", "modification_time"], "left_semi").drop("modification_time")
 
 
@@ -126,6 +130,8 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         new = drop_epoch_zero(batch).withColumn("day", F.to_date("time"))
+        if new.isEmpty():
+            return
         _overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), raw_path, *day_keys, "batch_id")
         touched = new.select(*day_keys).distinct()
         raw = s.read.parquet(raw_path).drop("batch_id").join(touched, day_keys, "left_semi")
@@ -182,8 +188,13 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
         _overwrite_partitions(series, series_path, *day_keys)
 
     run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger)
-    x = spark.read.parquet(series_path).drop("day")
+    x = _read_if_exists(spark, series_path)
     lead = ["deployment", "mode", "time"]
+    if x is None:  # no row has had a valid time yet
+        rows = spark.read.parquet(source).limit(0)
+        rest = [c for c in rows.columns if c not in lead]
+        return rows.select(*lead, *rest, *[F.lit(None).cast("double").alias(c) for c in INTERPOLATED])
+    x = x.drop("day")
     order = lead + [c for c in spark.read.parquet(raw_path).columns if c not in (*lead, "day", "batch_id")]
     return x.select(*order, *[c for c in x.columns if c not in order])
 

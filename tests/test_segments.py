@@ -82,12 +82,12 @@ def test_sensor_selection_and_report(spark):
     assert rep["unit01_2022_298_2_1_sbd.dat"].header_only
 
 
-def test_merge_flight_wins(spark):
+def test_merge_keeps_values_of_both_sides(spark):
     f = spark.createDataFrame([("s", 1, 1.0, 9.0), ("s", 2, 2.0, None)], "segment string, time int, a double, b double")
-    s = spark.createDataFrame([("s", 2, 5.0), ("s", 3, 6.0)], "segment string, time int, b double")
+    s = spark.createDataFrame([("s", 1, 4.0), ("s", 2, 5.0), ("s", 3, 6.0)], "segment string, time int, b double")
     m = {r.time: r for r in S.merge_flight_science(f, s).collect()}
-    assert m[1].b == 9.0 and m[1].source == "flight"
-    assert m[2].b is None and m[2].source == "both"
+    assert m[1].b == 9.0 and m[1].source == "both"
+    assert m[2].a == 2.0 and m[2].b == 5.0 and m[2].source == "both"
     assert m[3].b == 6.0 and m[3].a is None and m[3].source == "science"
 
 

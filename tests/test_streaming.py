@@ -128,3 +128,22 @@ def test_pair_late_upgrades_when_caches_arrive_last(spark, odd, scratch):
     _arrive([p2], source)
     got = jobs.pair_late(spark, source, out)
     assert_frames_match(spark_pdf(got), spark_pdf(segment_conversion(spark, odd)), ["flight_path"])
+
+
+def test_first_batch_without_usable_rows(spark, sf001, scratch):
+    """Observations without a valid time, and header-only files, leave empty tables that later runs fill."""
+    from glissade.streaming.jobs import ingest_segments, refresh_series
+
+    obs = spark.read.parquet(f"{sf001}/glider_obs.parquet").limit(20)
+    obs.withColumn("time", F.lit(None).cast("timestamp")).write.parquet(f"{scratch}/obs")
+    first = refresh_series(spark, f"{scratch}/obs", f"{scratch}/series")
+    assert first.count() == 0
+    obs.withColumn("time", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("line_no"))).write.mode("append").parquet(f"{scratch}/obs")
+    later = refresh_series(spark, f"{scratch}/obs", f"{scratch}/series")
+    assert later.count() > 0 and set(later.columns) == set(first.columns)
+
+    # a made-up file with a header and no data rows
+    files = [("p/d/rt/s_2023_1_0_0_sbd.dat", "num_ascii_tags: 1\nm_present_time\ntimestamp\n8\n")]
+    table = spark.createDataFrame(files, "path string, content string").withColumn("modification_time", F.lit("2023-01-01").cast("timestamp"))
+    table.select("path", "modification_time", "content").write.parquet(f"{scratch}/files")
+    assert ingest_segments(spark, f"{scratch}/files", f"{scratch}/decoded").count() == 0
