@@ -5,8 +5,8 @@ meters: the volume scattering of seawater at angle theta and wavelength
 lambda is 1.38e-4 (lambda/500)^-4.32 (1 + 0.3 S/37)
 (1 + cos^2(theta) (1 - d)/(1 + d)) with depolarisation d = 0.09, and total
 scattering of seawater 0.0029308 (lambda/500)^-4.24.  It ignores the small
-temperature dependence of the fuller molecular-scattering models; pass a
-``beta_sw`` column to use another model.
+temperature dependence of the fuller molecular-scattering models; pass
+``beta_sw`` and ``b_sw`` columns to use another model.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ def b_seawater(wavelength_nm: float) -> float:
     return 0.0029308 * (wavelength_nm / 500.0) ** -4.24
 
 
-def particulate_backscatter(beta: Column, beta_sw: Column, xfactor: float = 1.076) -> Column:
-    """Particulate backscatter b_bp = 2 pi chi (beta - beta_sw)."""
-    return F.lit(2 * math.pi * xfactor) * (beta - beta_sw)
+def total_backscatter(beta: Column, beta_sw: Column, b_sw: Column, xfactor: float = 1.076) -> Column:
+    """Total backscatter: particles, 2 pi chi (beta - beta_sw), and seawater, half of its scattering b_sw."""
+    return F.lit(2 * math.pi * xfactor) * (beta - beta_sw) + b_sw / 2
 
 
 def scale_and_offset(counts: Column, dark: float, scale: float) -> Column:
@@ -42,6 +42,15 @@ def scale_and_offset(counts: Column, dark: float, scale: float) -> Column:
     return F.lit(scale) * (counts - F.lit(dark))
 
 
+def par_from_signal(volts: Column, responsivity: float = 6.202e-4, dark_millivolts: float = 10.8) -> Column:
+    """Light (umol m-2 s-1) from a light sensor's output, by its factory sheet.
+
+    ``responsivity`` is the output in volts per light unit under water and
+    ``dark_millivolts`` the output without light.
+    """
+    return scale_and_offset(volts, dark_millivolts / 1000.0, 1.0 / responsivity)
+
+
 def solar_elevation(time: Column, lat: Column, lon: Column) -> Column:
     """Solar elevation angle (degrees) from UTC time and position (NOAA approximation)."""
     doy = F.dayofyear(time)

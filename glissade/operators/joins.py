@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glissade.operators.series import BUCKET, DEFAULT_BUCKET_SECONDS, Anchor, nearest_anchors, with_time_bucket
@@ -20,46 +20,51 @@ def asof_nearest(
     ties: str = "later",
     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
     prefix: str = "",
+    each: Sequence[str] = (),
 ) -> DataFrame:
     """Attach to every left row the right row of the same keys nearest in time.
 
     No distance limit: rows before the first or after the last right row take
-    that row.  ``ties`` ('later' or 'earlier') decides equal distances.  The
+    that row.  ``ties`` decides equal distances ('later' or 'earlier'), or asks for
+    the latest right row at or before the left one ('before').  The
     matched row's values are taken even when NULL; ``{prefix}{right_time}`` is
-    the matched time.  Left rows with a NULL time, or whose keys have no right
+    the matched time.  Columns named in ``each`` come instead from the nearest row
+    where that column has a value.  Left rows with a NULL time, or whose keys have no right
     row, keep NULL match columns.  Both sides are tagged and unioned, so the
     work is one window pass per (key, time bucket) plus a small carry table.
     """
+    if ties not in ("later", "earlier", "before"):
+        raise ValueError("ties must be 'later', 'earlier' or 'before'")
     keys = list(keys)
     lcols = left.columns
     l_ = left.withColumn("_at", F.col(left_time)).withColumn("_side", F.lit(0))
     r_ = right.select(
         *keys,
         F.col(right_time).alias("_at"),
-        *[F.col(v).alias(f"_rv_{v}") for v in values],
+        *[F.col(v).alias(f"_rv_{v}") for v in (*values, *each)],
         F.lit(1).alias("_side"),
     )
     u = l_.unionByName(r_, allowMissingColumns=True)
     u = with_time_bucket(u, "_at", bucket_seconds)
-    fields = {"ts": F.col("_at"), **{v: F.col(f"_rv_{v}") for v in values}}
-    u = nearest_anchors(u, keys, {"m": Anchor(F.col("_side") == 1, fields)}, time_col="_at")
-    u = u.filter(F.col("_side") == 0)
-    t = F.unix_micros(F.col("_at"))
-    p, n = F.col("m_prev"), F.col("m_next")
-    dp, dn = t - p["t"], n["t"] - t
-    if ties == "later":
-        take_prev = n.isNull() | (p.isNotNull() & (dp < dn))
-    elif ties == "earlier":
-        take_prev = n.isNull() | (p.isNotNull() & (dp <= dn))
-    else:
-        raise ValueError("ties must be 'later' or 'earlier'")
-    m = F.when(F.col("_at").isNotNull(), F.when(take_prev, p).otherwise(n))
-    out = u.withColumn("_m", m).select(
+    on_right = F.col("_side") == 1
+    anchors = {"m": Anchor(on_right, {"ts": F.col("_at"), **{v: F.col(f"_rv_{v}") for v in values}})}
+    for v in each:
+        anchors[f"e_{v}"] = Anchor(on_right & F.col(f"_rv_{v}").isNotNull(), {v: F.col(f"_rv_{v}")})
+    u = nearest_anchors(u, keys, anchors, time_col="_at").filter(F.col("_side") == 0)
+
+    def match(name: str) -> Column:
+        p, n, t = F.col(f"{name}_prev"), F.col(f"{name}_next"), F.unix_micros(F.col("_at"))
+        dp, dn = t - p["t"], n["t"] - t
+        take_prev = n.isNull() | (p.isNotNull() & ((dp < dn) if ties == "later" else (dp <= dn)))
+        return F.when(F.col("_at").isNotNull(), p if ties == "before" else F.when(take_prev, p).otherwise(n))
+
+    found = u.select(*lcols, *[match(name).alias(f"_{name}") for name in anchors])
+    return found.select(
         *lcols,
         F.col("_m.ts").alias(f"{prefix}{right_time}"),
         *[F.col(f"_m.{v}").alias(f"{prefix}{v}") for v in values],
+        *[F.col(f"_e_{v}.{v}").alias(f"{prefix}{v}") for v in each],
     )
-    return out
 
 
 def profile_buckets(profiles: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glissade.functions.optics import solar_elevation
+from glissade.operators.joins import join_small
 
 KEYS = ("deployment", "mode")
 
@@ -33,15 +34,15 @@ def correct_quenching(
     keys: Sequence[str] = KEYS,
     night_day_group: bool = True,
     day_elevation: float = 10.0,
-    max_depth: float = 100.0,
+    max_depth: float | None = None,
     n_smallest: int = 5,
 ) -> DataFrame:
     """Correct daytime fluorescence quenching with the night-time fluorescence-to-backscatter ratio.
 
     ``rows`` has keys, time, dive, depth, flr, bbp, lat and lon.  Each day is
     paired with the preceding night (``night_day_group``) or the following one.
-    Per day dive, night-minus-day fluorescence is compared in 1 m bins down to
-    ``max_depth``; among the ``n_smallest`` smallest absolute differences and
+    Per day dive, night-minus-day fluorescence is compared in 1 m bins, down to
+    ``max_depth`` if given; among the ``n_smallest`` smallest absolute differences and
     the bins where the difference changes sign, the bin with the steepest
     change of the difference gives the quenching depth.  Above it, day values
     become max(flr, night ratio x bbp).  Groups without night rows (polar
@@ -55,7 +56,9 @@ def correct_quenching(
     night_bins = night.groupBy(*keys, F.col("period_date").alias("_night"), "_bin").agg(
         F.avg("flr").alias("_night_flr"), F.sum(ratio).alias("_rsum"), F.count(ratio).alias("_rn")
     )
-    day = x.filter(F.col("is_day") & F.col("flr").isNotNull() & (F.col("depth") <= max_depth))
+    day = x.filter(F.col("is_day") & F.col("flr").isNotNull())
+    if max_depth is not None:
+        day = day.filter(F.col("depth") <= max_depth)
     pair = F.col("period_date") if night_day_group else F.date_add(F.col("period_date"), 1)
     day_dives = day.groupBy(*keys, "dive").agg(F.min(pair).alias("_night"))
     day_bins = day.groupBy(*keys, "dive", "_bin").agg(F.avg("flr").alias("_day_flr"))
@@ -75,7 +78,7 @@ def correct_quenching(
     nr = nr.groupBy(*keys, "dive").agg((F.sum("_rsum") / F.sum("_rn")).alias("_night_ratio"))
     qd = qd.join(nr, [*keys, "dive"], "left")
     has_night = night.select(*keys).distinct().withColumn("_has_night", F.lit(True))
-    out = x.join(qd.drop("_night"), [*keys, "dive"], "left").join(has_night, keys, "left")
+    out = join_small(join_small(x, qd.drop("_night"), [*keys, "dive"], "left"), has_night, keys, "left")
     corr = F.when(
         F.col("is_day")
         & (F.col("depth") <= F.col("quench_depth"))

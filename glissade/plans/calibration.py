@@ -6,77 +6,96 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glissade.operators.calibration import fit_groups
-from glissade.operators.joins import asof_nearest
+from glissade.operators.joins import asof_nearest, join_small
 from glissade.plans.imagery import preferred_mode_series
 from glissade.plans.quality import qc_physics
+from glissade.plans.timeseries import cleaned
 from glissade.session import checkpoint_root, use_utc
 from glissade.sources.tables import read_table
 
 
-def parse_bottles(bottles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bottle rows with day-first times (dd/MM/yyyy HH:mm, UTC) and salinity; and the rows that do not parse."""
-    t = F.try_to_timestamp(F.col("datetime"), F.lit("dd/MM/yyyy HH:mm"))
-    x = bottles.distinct().withColumn("bottle_time", t)
-    good = x.filter(F.col("bottle_time").isNotNull() & F.col("sal").isNotNull())
-    bad = x.filter(F.col("bottle_time").isNull())
-    return good, bad
+BOTTLE_TIME = "dd/MM/yyyy HH:mm"
 
 
-def matched_pairs(
-    bottles: DataFrame, rows: DataFrame, max_minutes: float = 120.0, max_depth_diff: float = 5.0
+def nearest_level(bottles: DataFrame, rows: DataFrame) -> DataFrame:
+    """Attach to each bottle the row of its own dive nearest in ``level`` (``_m``); ties go to the earlier row.
+
+    Bottles and rows are ordered by level together within a dive, so the work grows with
+    their sum rather than their product, and only dives that have a bottle are shuffled.
+    """
+    keys = ["deployment", "mode", "dive"]
+    rows = join_small(rows, bottles.select(*keys).distinct(), keys, "left_semi")
+    found = F.struct(F.col("level").alias("level"), F.col("time"), F.col("depth"), F.col("x_qc"))
+    anchors = rows.select(*keys, "level", "time", found.alias("_a"), F.lit(0).alias("_bottle"))
+    u = anchors.unionByName(bottles.withColumn("_bottle", F.lit(1)), allowMissingColumns=True)
+    dive = Window.partitionBy(*keys)
+    above = dive.orderBy("level", "_bottle", F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
+    below = dive.orderBy(F.desc("level"), "_bottle", F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
+    u = u.withColumn("_p", F.last("_a", True).over(above)).withColumn("_n", F.last("_a", True).over(below))
+    up, down = F.col("level") - F.col("_p.level"), F.col("_n.level") - F.col("level")
+    earlier = F.col("_p.time") <= F.col("_n.time")
+    take_p = F.col("_n").isNull() | (F.col("_p").isNotNull() & ((up < down) | ((up == down) & earlier)))
+    u = u.withColumn("_m", F.when(take_p, F.col("_p")).otherwise(F.col("_n")))
+    return u.filter("_bottle = 1").drop("_a", "_bottle", "_p", "_n", "time")
+
+
+def match_bottles(
+    bottles: DataFrame, rows: DataFrame, by: str = "depth", max_diff: float = 5.0, max_minutes: float = 120.0
 ) -> DataFrame:
-    """Bottle-glider pairs: each cast to the nearest dive in time, each bottle to that dive's nearest depth.
+    """Every distinct bottle with the glider row it pairs with, or the reason why it has none.
 
-    Both lookups are nearest-neighbour passes (as-of in time; a window ordered
-    by depth inside one dive), so no cast meets every dive and no bottle every
-    row.
+    ``rows`` has deployment, mode, dive, time, depth, x_qc and the column ``by`` ('depth' or
+    'density').  A bottle belongs to the dive of the row nearest to it in time and pairs with
+    that dive's row nearest in ``by``.  ``status`` is the first that applies of unreadable (no
+    day-first time), no_value (no salinity), no_dive (no row within ``max_minutes``), too_far
+    (more than ``max_diff`` apart in ``by``) and matched.
     """
-    dives = rows.groupBy("deployment", "mode", "dive").agg(
-        F.timestamp_micros(F.avg(F.unix_micros("time")).cast("long")).alias("dive_time")
-    )
-    casts = bottles.groupBy("deployment", "cast_id").agg(
-        F.timestamp_micros(F.avg(F.unix_micros("bottle_time")).cast("long")).alias("cast_time")
+    if by not in ("depth", "density"):
+        raise ValueError(f"by must be 'depth' or 'density', got {by!r}")
+    rows = preferred_mode_series(rows.filter(F.col("x_qc").isNotNull() & F.col(by).isNotNull()))
+    rows = rows.withColumn("level", F.col(by))
+    b = bottles.select("deployment", "cast_id", "datetime", "depth", "density", "sal").distinct()
+    b = b.select(
+        "deployment", "cast_id", "datetime", F.col("depth").alias("bottle_depth"), F.col("density").alias("bottle_density"),
+        "sal", F.try_to_timestamp(F.col("datetime"), F.lit(BOTTLE_TIME)).alias("bottle_time"),
     )
-    m = asof_nearest(
-        casts, dives.withColumn("_dive", F.col("dive")), ["deployment"],
-        "cast_time", "dive_time", ["_dive"], ties="earlier", prefix="m",
+    # as-of values must have a fixed width: the mode travels as a flag
+    timed = rows.select("deployment", "time", "dive", (F.col("mode") == "delayed").alias("delayed"))
+    b = asof_nearest(b, timed, ["deployment"], "bottle_time", "time", ["dive", "delayed"], ties="earlier", prefix="_near_")
+    away = F.abs(F.unix_micros("bottle_time") - F.unix_micros("_near_time"))
+    early = (
+        F.when(F.col("bottle_time").isNull(), "unreadable")
+        .when(F.col("sal").isNull() | F.isnan("sal"), "no_value")
+        .when(away.isNull() | (away > int(max_minutes * 60_000_000)), "no_dive")
     )
-    m = m.filter(F.abs(F.unix_micros("cast_time") - F.unix_micros("mdive_time")) <= F.lit(int(max_minutes * 60e6)))
-    m = m.select("deployment", "cast_id", F.col("m_dive").alias("dive"))
-    b = bottles.join(m, ["deployment", "cast_id"]).join(
-        dives.select("deployment", "mode", "dive").dropDuplicates(["deployment", "dive"]), ["deployment", "dive"]
-    )
-    anchors = rows.select("deployment", "mode", "dive", "depth", "time", F.col("x_qc").alias("x"), F.lit(0).alias("_bottle"))
-    probes = b.select("deployment", "mode", "dive", F.col("depth"), F.lit(None).cast("timestamp").alias("time"),
-                      F.lit(None).cast("double").alias("x"), F.lit(1).alias("_bottle"), "cast_id", "sal",
-                      F.col("depth").alias("bottle_depth"))
-    u = anchors.unionByName(probes, allowMissingColumns=True)
-    a = F.when(F.col("_bottle") == 0, F.struct(F.col("depth").alias("d"), F.col("time").alias("t"), F.col("x").alias("x")))
-    wd = Window.partitionBy("deployment", "mode", "dive")
-    up = wd.orderBy(F.col("depth"), F.col("_bottle"), F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    down = wd.orderBy(F.col("depth").desc(), F.col("_bottle"), F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    u = u.withColumn("_p", F.last(a, True).over(up)).withColumn("_n", F.last(a, True).over(down))
-    u = u.filter(F.col("_bottle") == 1)
-    dp = F.col("bottle_depth") - F.col("_p.d")
-    dn = F.col("_n.d") - F.col("bottle_depth")
-    take_p = F.col("_n").isNull() | (
-        F.col("_p").isNotNull() & ((dp < dn) | ((dp == dn) & (F.col("_p.t") <= F.col("_n.t"))))
-    )
-    pick = F.when(take_p, F.col("_p")).otherwise(F.col("_n"))
-    u = u.withColumn("_m", pick).filter(F.abs(F.col("_m.d") - F.col("bottle_depth")) <= max_depth_diff)
-    return u.select(
-        "deployment", "mode", "dive", "cast_id", "bottle_depth", F.col("sal").alias("y"),
-        F.col("_m.t").alias("glider_time"), F.col("_m.d").alias("glider_depth"), F.col("_m.x").alias("x"),
+    b = b.select(
+        "deployment", "cast_id", "datetime", "bottle_depth", "bottle_density", "sal", early.alias("_early"),
+        F.when(F.col("_near_delayed"), "delayed").otherwise("rt").alias("mode"),
+        F.col("_near_dive").alias("dive"), F.col(f"bottle_{by}").alias("level"),
+    ).checkpoint()
+    near = nearest_level(b.filter(F.col("_early").isNull()), rows)
+    apart = F.abs(F.col("_m.level") - F.col("level"))
+    near = near.withColumn("status", F.when(apart <= max_diff, "matched").otherwise("too_far"))
+    out = near.unionByName(b.filter(F.col("_early").isNotNull()).withColumn("status", F.col("_early")), allowMissingColumns=True)
+    matched = F.col("status") == "matched"
+    return out.select(
+        "deployment", "cast_id", "datetime", "bottle_depth", "bottle_density", "sal", "status",
+        F.when(matched, F.col("mode")).alias("mode"),
+        F.when(matched, F.col("dive")).alias("dive"),
+        F.when(matched, F.col("_m.time")).alias("glider_time"),
+        F.when(matched, F.col("_m.depth")).alias("glider_depth"),
+        F.when(matched, F.col("_m.x_qc")).alias("glider_salinity"),
     )
 
 
 def calibrate(rows: DataFrame, pairs: DataFrame, epsilon: float = 1.5, alpha: float = 1e-4) -> DataFrame:
     """Fit sal = a + b·x per deployment (Huber, joint scale) and apply it to every glider row."""
-    fits = pairs.select("deployment", "x", "y").groupBy("deployment").applyInPandas(
+    pairs = pairs.filter("status = 'matched'").select("deployment", F.col("glider_salinity").alias("x"), F.col("sal").alias("y"))
+    fits = pairs.groupBy("deployment").applyInPandas(
         lambda pdf: fit_groups(pdf, epsilon, alpha),
         schema="deployment string, intercept double, slope double, n_pairs long",
     )
-    j = rows.join(fits, "deployment")
+    j = join_small(rows, fits, "deployment")
     return j.select(
         "deployment",
         "mode",
@@ -89,19 +108,37 @@ def calibrate(rows: DataFrame, pairs: DataFrame, epsilon: float = 1.5, alpha: fl
     )
 
 
-def glider_salinity(spark: SparkSession, root: str) -> DataFrame:
+def glider_salinity(spark: SparkSession, root: str, density: bool = False) -> DataFrame:
+    """Quality-controlled salinity of every glider row, stored once for the steps that follow.
+
+    ``density`` adds the recorded density of each row.
+    """
+    use_utc(spark)
+    checkpoint_root(spark)
     q = qc_physics(spark, root).filter(F.col("variable") == "salinity")
-    return q.select("deployment", "mode", "time", "dive", "depth", "x_qc")
+    q = q.select("deployment", "mode", "time", "dive", "depth", "x_qc")
+    if density:
+        recorded = cleaned(spark, root, columns=["density"], interpolate={}).select("deployment", "mode", "time", "density")
+        q = q.join(recorded, ["deployment", "mode", "time"], "left")
+    return q.checkpoint()
+
+
+def bottle_matchup(
+    spark: SparkSession, root: str, by: str = "depth", max_diff: float = 5.0, max_minutes: float = 120.0
+) -> DataFrame:
+    """Ship bottle samples with the glider rows they pair with, and why the others have none."""
+    rows = glider_salinity(spark, root, density=by == "density")
+    return match_bottles(read_table(spark, root, "bottle_samples"), rows, by, max_diff, max_minutes)
 
 
 def bottle_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Glider salinity calibrated per deployment against matched bottle samples."""
-    use_utc(spark)
-    checkpoint_root(spark)
-    bottles, _ = parse_bottles(read_table(spark, root, "bottle_samples"))
-    # quality-controlled rows feed both the matching and the output: cut their
-    # lineage once in the shared checkpoint folder instead of recomputing them
-    rows = glider_salinity(spark, root).checkpoint()
-    usable = preferred_mode_series(rows.filter(F.col("x_qc").isNotNull() & F.col("depth").isNotNull()))
-    pairs = matched_pairs(bottles, usable)
-    return calibrate(rows, pairs)
+    rows = glider_salinity(spark, root)
+    return calibrate(rows, match_bottles(read_table(spark, root, "bottle_samples"), rows))
+
+
+def write_bottle_calibration(spark: SparkSession, root: str, out: str) -> None:
+    """Write the calibrated series and, beside it, every bottle with its glider row or the reason it has none."""
+    rows = glider_salinity(spark, root)
+    match_bottles(read_table(spark, root, "bottle_samples"), rows).write.mode("overwrite").parquet(f"{out}/bottles")
+    calibrate(rows, spark.read.parquet(f"{out}/bottles")).write.mode("overwrite").parquet(f"{out}/series")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glissade.functions.columns import PROJECTS, basename
-from glissade.operators.joins import asof_nearest
-from glissade.plans.timeseries import CLEANED_SERIES_SQL, INTERPOLATE_POSITION_SQL, navigation_series
+from glissade.operators.joins import asof_nearest, join_small
+from glissade.plans.configs import CAMERA_SETTINGS_TIMELINE_SQL, settings_timeline
+from glissade.plans.timeseries import CLEANED_SERIES_SQL, INTERPOLATE_POSITION_SQL, NAVIGATION, missing_navigation, navigation_series
 from glissade.session import checkpoint_root, use_utc
 from glissade.sources.tables import read_table
 
@@ -52,8 +53,13 @@ def preferred_mode_series(series: DataFrame) -> DataFrame:
     return series.join(chosen, ["deployment", "mode"], "left_semi")
 
 
-def tag_images(images: DataFrame, series: DataFrame) -> DataFrame:
-    """Attach to each image the series row nearest its time (ties to the later row)."""
+def tag_images(images: DataFrame, series: DataFrame, sensors: dict[str, str] | None = None) -> DataFrame:
+    """Attach to each image the series row nearest its time (ties to the later row).
+
+    ``sensors`` maps further output columns to series columns; each comes from the
+    nearest row on which that sensor reported.
+    """
+    sensors = sensors or {}
     nav = series.select(
         "deployment",
         "time",
@@ -62,6 +68,7 @@ def tag_images(images: DataFrame, series: DataFrame) -> DataFrame:
         F.col("idepth").alias("depth"),
         F.col("impitch").alias("pitch"),
         F.col("imroll").alias("roll"),
+        *[F.col(c).alias(name) for name, c in sensors.items()],
     )
     m = asof_nearest(
         images,
@@ -72,6 +79,7 @@ def tag_images(images: DataFrame, series: DataFrame) -> DataFrame:
         ["latitude", "longitude", "depth", "pitch", "roll"],
         ties="later",
         prefix="_g_",
+        each=list(sensors),
     )
     diff = F.floor(
         (F.unix_micros("img_dt") - F.unix_micros("_g_time")).cast("double") / F.lit(1e6)
@@ -83,7 +91,7 @@ def tag_images(images: DataFrame, series: DataFrame) -> DataFrame:
         "img_dt",
         F.col("_g_time").alias("glider_dt"),
         diff.alias("diff_dt_seconds"),
-        *[F.col(f"_g_{c}").alias(c) for c in ("latitude", "longitude", "depth", "pitch", "roll")],
+        *[F.col(f"_g_{c}").alias(c) for c in ("latitude", "longitude", "depth", "pitch", "roll", *sensors)],
     )
 
 
@@ -98,14 +106,20 @@ def preferred_modes(obs: DataFrame) -> DataFrame:
     return g.select("deployment", F.when(F.col("_d") == 1, "delayed").otherwise("rt").alias("mode"))
 
 
-def image_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Every '.jpg' image tagged with the nearest glider state (position, depth, pitch, roll in radians)."""
+def tagged_images(spark: SparkSession, root: str, sensors: dict[str, str] | None = None) -> DataFrame:
+    """The '.jpg' images tagged from the series of each deployment's preferred mode (see ``tag_images``)."""
     use_utc(spark)
     images = jpg_images(read_table(spark, root, "camera_images")).select("deployment", "path", "img_file", "img_dt")
     obs = read_table(spark, root, "glider_obs")
     obs = obs.join(preferred_modes(obs), ["deployment", "mode"], "left_semi")
     interp = {"idepth": "depth", "impitch": "m_pitch", "imroll": "m_roll"}
-    return tag_images(images, navigation_series(spark, root, obs=obs, columns=[], interpolate=interp))
+    columns = list((sensors or {}).values())
+    return tag_images(images, navigation_series(spark, root, obs=obs, columns=columns, interpolate=interp), sensors)
+
+
+def image_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Every '.jpg' image tagged with the nearest glider state (position, depth, pitch, roll in radians)."""
+    return tagged_images(spark, root)
 
 
 # Navigation series (cleaned, interpolated depth, attitude and position) of each
@@ -155,6 +169,57 @@ FROM pick
 """
 
 
+# Water conditions shown beside an image, and the camera settings that annotators need.
+CONDITIONS = {"temperature": "sci_water_temp", "salinity": "salinity", "chlorophyll": "sci_flbbcd_chlor_units"}
+ANNOTATED_SETTINGS = ("resolution", "iso", "frame_rate", "shutter_duration", "lamp_pwm")
+
+
+def annotation_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every image with glider state, water conditions and the camera settings in force when it was taken.
+
+    Each condition comes from the nearest row on which its sensor reported; the settings are
+    those of the deployment's latest upload at or before the image.
+    """
+    images = tagged_images(spark, root, CONDITIONS)
+    settings = settings_timeline(read_table(spark, root, "camera_config_lines"))
+    uploaded = F.try_to_timestamp(F.concat("cfg_date", "cfg_time"), F.lit("yyyyMMddHHmmss"))
+    kept = F.struct(F.col("file_name").alias("cfg_file"), *ANNOTATED_SETTINGS)
+    settings = settings.withColumn("uploaded", uploaded).filter(F.col("uploaded").isNotNull())
+    settings = settings.groupBy("deployment", "uploaded").agg(F.max_by(kept, F.col("file_name")).alias("_cfg"))
+    images = asof_nearest(images, settings, ["deployment"], "img_dt", "uploaded", [], ties="before")
+    images = join_small(images, settings, ["deployment", "uploaded"], "left")
+    return images.select(
+        "deployment", "path", "img_file", "img_dt", "latitude", "longitude", "depth", *CONDITIONS,
+        *[F.col(f"_cfg.{c}").alias(c) for c in ("cfg_file", *ANNOTATED_SETTINGS)],
+    )
+
+
+def _annotation_sql() -> str:
+    nearest = ", ".join(
+        f"arg_min(c.{c}, (abs(epoch_us(c.time) - epoch_us(i.img_dt)), -epoch_us(c.time))) FILTER (c.{c} IS NOT NULL) AS {name}"
+        for name, c in CONDITIONS.items()
+    )
+    settings = ", ".join(f"s.{c}" for c in ANNOTATED_SETTINGS)
+    return f"""
+WITH i AS ({IMAGE_METADATA_SQL}),
+c AS (SELECT * FROM ({CLEANED_SERIES_SQL}) x
+      WHERE mode = (SELECT CASE WHEN bool_or(y.mode = 'delayed') THEN 'delayed' ELSE 'rt' END
+                    FROM ({CLEANED_SERIES_SQL}) y WHERE y.deployment = x.deployment)),
+w AS (SELECT i.path, {nearest} FROM i JOIN c USING (deployment) WHERE i.img_dt IS NOT NULL GROUP BY i.path),
+s AS (SELECT *, try_strptime(cfg_date || cfg_time, '%Y%m%d%H%M%S')::TIMESTAMPTZ AS uploaded
+      FROM ({CAMERA_SETTINGS_TIMELINE_SQL})),
+u AS (SELECT i.path, arg_max(s.file_name, (s.uploaded, s.file_name)) AS cfg_file
+      FROM i JOIN s ON s.deployment = i.deployment AND s.uploaded <= i.img_dt GROUP BY i.path)
+SELECT i.deployment, i.path, i.img_file, i.img_dt, i.latitude, i.longitude, i.depth,
+       w.temperature, w.salinity, w.chlorophyll, u.cfg_file, {settings}
+FROM i LEFT JOIN w USING (path) LEFT JOIN u USING (path)
+LEFT JOIN s ON s.deployment = i.deployment AND s.file_name = u.cfg_file
+"""
+
+
+ANNOTATION_TABLE_SQL = _annotation_sql()
+
+
 def image_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Images counted by 10 m depth bin per deployment, with the median time offset."""
     from glissade.operators.stats import exact_quantiles
@@ -317,25 +382,37 @@ FROM camera_images c LEFT JOIN p USING (deployment)
 """
 
 
-def write_image_metadata_files(spark: SparkSession, root: str, out: str) -> None:
-    """Write ``{deployment}-imagery-metadata.csv`` per deployment, ordered by image time."""
+def write_image_metadata_files(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write ``{deployment}-imagery-metadata.csv`` per deployment, ordered by image time.
+
+    Deployments that lack a navigation variable are refused: nothing is written for them,
+    and they are returned with the names of what is missing.
+    """
     from glissade.sinks.writers import write_ordered_csv
 
-    m = image_metadata(spark, root)
+    modes = preferred_modes(read_table(spark, root, "glider_obs"))
+    state = missing_navigation(spark, root).join(modes, ["deployment", "mode"], "left_semi").select("deployment", "missing", "ready")
+    m = join_small(image_metadata(spark, root), state.filter("ready"), "deployment", "left_semi")
     product = F.concat(F.col("deployment"), F.lit("-imagery-metadata.csv"))
     write_ordered_csv(m, out, product, list(IMAGE_COLUMNS), order=["img_dt", "path"])
+    pictured = read_table(spark, root, "camera_images").select("deployment").distinct().join(state, "deployment", "left")
+    everything = F.array(*[F.lit(c) for c in NAVIGATION])
+    refused = pictured.filter(~F.coalesce("ready", F.lit(False)))
+    return refused.select("deployment", F.coalesce("missing", everything).alias("missing"))
 
 
 def write_image_lists(spark: SparkSession, root: str, out: str, cam_type: str = "glidercam") -> DataFrame:
-    """Write ``images.csv`` (column img_file) per deployment and camera type; returns repeated names.
+    """Write an image list (column img_file) per deployment and camera type; returns repeated names.
 
-    Files whose deployment has no archived project have no image-list path and
-    are not written.
+    Lists lie in folders by project, year, deployment and camera type.  Files whose
+    deployment has no archived project have no image-list path and are not written.
     """
     from glissade.sinks.writers import write_ordered_csv
 
     rows = image_listing_export(spark, root, cam_type).filter(F.col("out_path").isNotNull())
-    write_ordered_csv(rows, out, F.col("out_path"), ["img_file"], order=["img_file", "path"])
+    rows = rows.withColumn("_path", F.split("out_path", "/"))
+    levels = {"project": F.col("_path")[0], "year": F.col("_path")[1], "deployment": F.col("deployment"), "cam_type": F.col("cam_type")}
+    write_ordered_csv(rows, out, levels, ["img_file"], order=["img_file", "path"])
     return rows.filter("duplicate_name").select("deployment", "img_file").distinct()
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glissade.functions.columns import PROJECTS, basename, dirname, season_label
+from glissade.operators.joins import join_small
+from glissade.operators.stats import exact_quantiles
 from glissade.session import use_utc
 from glissade.sources.tables import read_table
 
@@ -53,7 +55,6 @@ def plan_segment_conversion(files: DataFrame) -> DataFrame:
     for fl, sc in SEGMENT_PAIRS.items():
         sci_for = F.when(F.col("suffix") == fl, F.lit(sc)).when(F.col("suffix") == fl.upper(), F.lit(sc.upper())).otherwise(sci_for)
     flight = flight.withColumn("_sci_suffix", sci_for)
-    listed = files.select(F.col("path").alias("_listed"))
     science = f.select(
         F.col("path").alias("science_path"),
         F.col("folder").alias("_sfolder"),
@@ -72,9 +73,10 @@ def plan_segment_conversion(files: DataFrame) -> DataFrame:
         "sensor_list_crc", header_tag(F.col("head"), "sensor_list_crc")
     )
     j = j.withColumn("_cache", cache_of(F.col("sensor_list_crc")))
-    fc = listed.select(F.col("_listed").alias("_fc"))
-    sc = listed.select(F.col("_listed").alias("_sc"))
-    j = j.join(fc, j["_cache"] == fc["_fc"], "left").join(sc, j["_scache"] == sc["_sc"], "left")
+    # many segments share one cache file, so the few cache files go to the segments
+    caches = files.filter(F.col("path").startswith("cache/")).select("path").distinct()
+    j = join_small(j, caches.select(F.col("path").alias("_cache"), F.lit(True).alias("_fc")), "_cache", "left")
+    j = join_small(j, caches.select(F.col("path").alias("_scache"), F.lit(True).alias("_sc")), "_scache", "left")
     cache_found = F.col("_fc").isNotNull()
     failed = F.col("head").isNull() | F.col("full_filename").isNull() | F.col("sensor_list_crc").isNull() | ~cache_found
     status = F.when(failed, "failed").when(F.col("science_path").isNotNull() & F.col("_sc").isNotNull(), "merged").otherwise(
@@ -360,13 +362,10 @@ def file_latency_report(spark: SparkSession, root: str) -> DataFrame:
     inc = incoming_files(listing(spark, root))
     files = listing(spark, root).select("path", "head", "modification_time")
     x = inc.join(files, "path").withColumn("_open", fileopen_time(F.col("head"))).filter(F.col("_open").isNotNull())
-    lat = (F.unix_micros("modification_time") - F.unix_micros("_open")).cast("double") / 1e6
-    return x.groupBy("deployment").agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.min(lat).alias("min_latency_s"),
-        F.percentile(lat, 0.5).alias("median_latency_s"),
-        F.max(lat).alias("max_latency_s"),
-    )
+    x = x.withColumn("_lat", (F.unix_micros("modification_time") - F.unix_micros("_open")).cast("double") / 1e6)
+    counts = [F.count("_v").alias("n_files"), F.min("_v").alias("min_latency_s"), F.max("_v").alias("max_latency_s")]
+    g = exact_quantiles(x, ["deployment"], "_lat", [0.5], extra_aggs=counts)
+    return g.select("deployment", "n_files", "min_latency_s", F.col("_q")[0].alias("median_latency_s"), "max_latency_s")
 
 
 def validate_deployments(deployments: DataFrame) -> DataFrame:

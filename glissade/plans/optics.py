@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glissade.functions.optics import beta_seawater, particulate_backscatter, scale_and_offset
+from glissade.functions.optics import b_seawater, beta_seawater, par_from_signal, scale_and_offset, total_backscatter
 from glissade.operators import qc as Q
+from glissade.operators.joins import join_small
 from glissade.operators.optics import correct_quenching
 from glissade.operators.profiles import assign_dive
 from glissade.operators.series import BUCKET
@@ -48,27 +49,36 @@ def backscatter_chain(
     deep_method: str = "median",
     spike_window: int = 11,
     spike_method: str = "minmax",
+    beta_sw: Column | None = None,
+    b_sw: Column | None = None,
 ) -> DataFrame:
     """Raw backscatter to particulate backscatter baseline and spikes.
 
     Stages: interquartile fences, bad dives (deep values) removed, optional
-    factory scale and dark count (for raw counts), seawater scattering removed
-    (b_bp = 2 pi chi (beta - beta_sw)), in-situ dark count (95th percentile at
-    200-400 m) and despiking.  ``baseline + spikes`` equals ``bbp`` after the
-    dark count.
+    factory scale and dark count (for raw counts), total backscatter, in-situ
+    dark count (95th percentile at 200-400 m), which also takes away the constant
+    seawater part, and despiking.  ``baseline + spikes`` equals ``bbp`` after the
+    dark count.  ``beta_sw`` and ``b_sw`` replace the built-in seawater scattering by
+    expressions over the columns of ``rows``.  The built-in one needs
+    salinity; where none was recorded it takes 35 and marks the row in ``salinity_assumed``.
     """
     keys = list(KEYS)
-    base = rows.select(*keys, "time", "dive", "depth", "salinity", F.col(x).alias("bb_raw"))
+    assumed = F.col("salinity").isNull() if beta_sw is None else F.lit(False)
+    built_in = beta_seawater(theta, wavelength, F.coalesce(F.col("salinity"), F.lit(35.0)))
+    base = rows.select(
+        *keys, "time", "dive", "depth", F.col(x).alias("bb_raw"), assumed.alias("salinity_assumed"),
+        (built_in if beta_sw is None else beta_sw).alias("_beta_sw"),
+        (F.lit(b_seawater(wavelength)) if b_sw is None else b_sw).alias("_b_sw"),
+    )
     b = Q.iqr_bounds(base, "bb_raw", iqr, keys)
-    s1 = base.join(b, keys, "left").withColumn("_x1", Q.within(F.col("bb_raw"), F.col("lower"), F.col("upper")))
+    s1 = join_small(base, b, keys, "left").withColumn("_x1", Q.within(F.col("bb_raw"), F.col("lower"), F.col("upper")))
     bad = Q.find_bad_profiles(s1, "_x1", profiles_ref_depth, deep_multiplier, deep_method, keys)
     bad = bad.filter("bad").select(*keys, "dive", F.lit(True).alias("_bad"))
-    s2 = s1.join(bad, [*keys, "dive"], "left").withColumn("_x2", F.when(F.col("_bad").isNull(), F.col("_x1")))
+    s2 = join_small(s1, bad, [*keys, "dive"], "left").withColumn("_x2", F.when(F.col("_bad").isNull(), F.col("_x1")))
     beta = F.col("_x2") if dark is None or scale is None else scale_and_offset(F.col("_x2"), dark, scale)
-    sal = F.coalesce(F.col("salinity"), F.lit(35.0))
-    s3 = s2.withColumn("_bbp", particulate_backscatter(beta, beta_seawater(theta, wavelength, sal), xfactor))
+    s3 = s2.withColumn("_bbp", total_backscatter(beta, F.col("_beta_sw"), F.col("_b_sw"), xfactor))
     dk = Q.dark_count(s3, "_bbp", (200.0, 400.0), keys).select(*keys, "time", F.col("x_corr").alias("bbp"))
-    s4 = s3.select(*keys, "time", "dive", "depth", "bb_raw").join(dk, [*keys, "time"], "left")
+    s4 = s3.select(*keys, "time", "dive", "depth", "bb_raw", "salinity_assumed").join(dk, [*keys, "time"], "left")
     ds = Q.despike(s4, "bbp", spike_method, spike_window, keys).select(
         *keys, "time", F.col("baseline").alias("bbp_baseline"), F.col("spike").alias("bbp_spikes")
     )
@@ -82,7 +92,7 @@ def qc_backscatter(spark: SparkSession, root: str) -> DataFrame:
     scaling stage is skipped.
     """
     return backscatter_chain(optical_rows(spark, root)).select(
-        *KEYS, "time", "dive", "depth", "bb_raw", "bbp", "bbp_baseline", "bbp_spikes"
+        *KEYS, "time", "dive", "depth", "bb_raw", "bbp", "bbp_baseline", "bbp_spikes", "salinity_assumed"
     )
 
 
@@ -107,7 +117,7 @@ def fluorescence_baseline(
     base = rows.select(*keys, "time", "dive", "depth", "lat", "lon", F.col(x).alias("flr_raw"))
     bad = Q.find_bad_profiles(base, "flr_raw", profiles_ref_depth, deep_multiplier, deep_method, keys)
     bad = bad.filter("bad").select(*keys, "dive", F.lit(True).alias("_bad"))
-    s1 = base.join(bad, [*keys, "dive"], "left").withColumn("_x1", F.when(F.col("_bad").isNull(), F.col("flr_raw")))
+    s1 = join_small(base, bad, [*keys, "dive"], "left").withColumn("_x1", F.when(F.col("_bad").isNull(), F.col("flr_raw")))
     if dark is not None and scale is not None:
         s1 = s1.withColumn("_x1", scale_and_offset(F.col("_x1"), dark, scale))
     dk = Q.dark_count(s1, "_x1", (300.0, 400.0), keys).select(*keys, "time", F.col("x_corr").alias("_x2"))
@@ -130,3 +140,8 @@ def qc_fluorescence(spark: SparkSession, root: str, night_day_group: bool = Fals
     q = correct_quenching(flr.drop("flr_raw"), KEYS, night_day_group)
     out = flr.select(*KEYS, "time", "flr_raw").join(q, [*KEYS, "time"])
     return out.select(*KEYS, "time", "dive", "depth", "flr_raw", "flr", "flr_qnch", "quench_depth", "is_day", "no_night")
+
+
+def factory_light(signal: DataFrame, volts: str = "par_volts", responsivity: float = 6.202e-4, dark_millivolts: float = 10.8) -> DataFrame:
+    """Add ``par``, the light that a sensor's output stands for by its factory sheet (see ``par_from_signal``)."""
+    return signal.withColumn("par", par_from_signal(F.col(volts), responsivity, dark_millivolts))

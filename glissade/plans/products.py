@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glissade.functions.columns import SENSORS
-from glissade.operators.joins import interval_join
+from glissade.operators.joins import interval_join, join_small
 from glissade.operators.profiles import distinct_profiles
 from glissade.operators.series import BUCKET
-from glissade.plans.timeseries import cleaned, coverage_extent, navigation_series
+from glissade.plans.timeseries import cleaned, coverage_extent, missing_navigation, navigation_series
 from glissade.session import scratch_folder, use_utc
 from glissade.sinks.writers import write_ordered_csv, write_ordered_text, write_parquet_products
 from glissade.sources.tables import read_table
@@ -238,9 +238,15 @@ def acoustics_exports(spark: SparkSession, root: str) -> DataFrame:
     return acoustics_rows(navigation_series(spark, root, columns=[], interpolate=NAVIGATION_INTERPOLATED))
 
 
-def write_acoustics_files(spark: SparkSession, root: str, out: str) -> None:
-    """Write ``-pitch.csv``, ``-roll.csv``, ``-gps.csv`` and ``-depth.evl`` per deployment and mode."""
-    rows = acoustics_rows(navigation_series(spark, root)).persist()
+def write_acoustics_files(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write ``-pitch.csv``, ``-roll.csv``, ``-gps.csv`` and ``-depth.evl`` per deployment and mode.
+
+    A deployment and mode that lacks a navigation variable is refused: nothing is written
+    for it, and it is returned with the names of what is missing.
+    """
+    state = missing_navigation(spark, root)
+    series = navigation_series(spark, root, columns=[], interpolate=NAVIGATION_INTERPOLATED)
+    rows = acoustics_rows(join_small(series, state.filter("ready").select(*KEYS), list(KEYS), "left_semi")).persist()
     base = F.concat_ws("-", "deployment", "mode")
     write_ordered_csv(
         rows.select("deployment", "mode", "time", F.col("pitch_date").alias("Pitch_date"), F.col("hms").alias("Pitch_time"), F.col("pitch_angle").alias("Pitch_angle")),
@@ -271,6 +277,7 @@ def write_acoustics_files(spark: SparkSession, root: str, out: str) -> None:
     ).select("product", "h.section", F.lit(None).cast("timestamp").alias("time"), "h.line")
     write_ordered_text(header.unionByName(body), f"{out}/depth")
     rows.unpersist()
+    return state.filter(~F.col("ready")).select(*KEYS, "missing")
 
 
 def _trajectory_sql() -> str:

@@ -477,7 +477,7 @@ def qc_par(
     hour = F.hour("time")
     night = rows.filter((hour >= night_hours[0]) & (hour <= night_hours[1]))
     p90 = exact_quantiles(night, KEYS, "par_raw", [0.9]).select(*KEYS, F.col("_q")[0].alias("_p90"))
-    low = night.join(p90, list(KEYS)).filter(F.col("par_raw") <= F.col("_p90"))
+    low = join_small(night, p90, list(KEYS)).filter(F.col("par_raw") <= F.col("_p90"))
     dark = exact_quantiles(low, KEYS, "par_raw", [0.5]).select(*KEYS, F.col("_q")[0].alias("_dark"))
     x = join_small(rows, dark, list(KEYS), "left").withColumn(
         "par_dark", F.when(F.col("_dark").isNull(), F.col("par_raw")).otherwise(F.col("par_raw") - F.col("_dark"))
@@ -490,7 +490,7 @@ def qc_par(
     )
     x = join_small(x, fits, [*KEYS, "dive"], "left")
     filled = F.when(
-        (F.col("depth") < 5) & (F.col("_n") >= 2), F.exp(F.col("_a") + F.col("_b") * F.col("depth"))
+        (F.col("depth") < 5) & (F.col("_n") >= 2) & F.col("_b").isNotNull(), F.exp(F.col("_a") + F.col("_b") * F.col("depth"))
     ).otherwise(F.col("par_dark"))
     qc = F.when(filled.isNull(), filled).otherwise(F.greatest(filled, F.lit(0.0)))
     return x.select(*KEYS, "time", "dive", "depth", "par_raw", "par_dark", qc.alias("par_qc"))

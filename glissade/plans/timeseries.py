@@ -305,6 +305,40 @@ FROM n
 """
 
 
+# Navigation columns that image tagging and echosounder files need, and where each comes from.
+NAVIGATION = {"ilatitude": "lat_dec", "ilongitude": "lon_dec", "idepth": "depth", "impitch": "m_pitch", "imroll": "m_roll"}
+
+
+def missing_navigation(spark: SparkSession, root: str) -> DataFrame:
+    """Per deployment and mode, the navigation variables that have no value on any cleaned row.
+
+    An interpolated column has values exactly where its source has at least one, so
+    counting the sources answers without the ordered pass.
+    """
+    rows = cleaned(spark, root, columns=["m_gps_lat", "m_gps_lon", "depth", "m_pitch", "m_roll"], interpolate={})
+    rows = rows.withColumns({"lat_dec": decimal_degrees("m_gps_lat", 90.0), "lon_dec": decimal_degrees("m_gps_lon", 180.0)})
+    found = rows.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("n_obs"), *[F.count(source).alias(name) for name, source in NAVIGATION.items()]
+    )
+    groups = read_table(spark, root, "glider_obs").select(*SERIES_KEYS).distinct()
+    g = groups.join(found, list(SERIES_KEYS), "left").na.fill(0)
+    missing = F.array_compact(F.array(*[F.when(F.col(name) == 0, F.lit(name)) for name in NAVIGATION]))
+    return g.select(*SERIES_KEYS, "n_obs", missing.alias("missing"), (F.size(missing) == 0).alias("ready"))
+
+
+MISSING_NAVIGATION_SQL = f"""
+WITH c AS (SELECT deployment, mode, count(*) AS n_obs, count(idepth) AS d, count(impitch) AS p, count(imroll) AS r
+           FROM ({CLEANED_SERIES_SQL}) GROUP BY ALL),
+g AS (SELECT deployment, mode, count(ilatitude) AS la, count(ilongitude) AS lo FROM ({INTERPOLATE_POSITION_SQL}) GROUP BY ALL),
+m AS (SELECT k.deployment, k.mode, coalesce(n_obs, 0) AS n_obs,
+             list_filter([CASE WHEN coalesce(la, 0) = 0 THEN 'ilatitude' END, CASE WHEN coalesce(lo, 0) = 0 THEN 'ilongitude' END,
+                          CASE WHEN coalesce(d, 0) = 0 THEN 'idepth' END, CASE WHEN coalesce(p, 0) = 0 THEN 'impitch' END,
+                          CASE WHEN coalesce(r, 0) = 0 THEN 'imroll' END], lambda x: x IS NOT NULL) AS missing
+      FROM (SELECT DISTINCT deployment, mode FROM glider_obs) k LEFT JOIN c USING (deployment, mode) LEFT JOIN g USING (deployment, mode))
+SELECT *, len(missing) = 0 AS ready FROM m
+"""
+
+
 def raw_observations(spark: SparkSession, root: str) -> DataFrame:
     """The loader's observations with NaN as NULL, before any row is removed."""
     return nan_as_null(read_table(spark, root, "glider_obs"))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glissade.operators.joins import join_small
+
 # Sensors kept from decoded real-time files, in output order.
 SEGMENT_SENSORS = (
     "m_depth",
@@ -32,19 +34,26 @@ SEGMENT_SENSORS = (
     "sci_oxy4_oxygen",
 )
 
+# Suffixes of flight files and of their science partners.
+FLIGHT_SUFFIXES = ("sbd", "dbd", "mbd")
+SCIENCE_SUFFIXES = ("tbd", "ebd", "nbd")
+
+# Header line that names the segment.
+FULL_FILENAME = r"(?m)^full_filename:[ \t]*([^\r\n]*?)[ \t]*$"
+
 # Time sensors of flight and science rows (epoch seconds).
 FLIGHT_TIME = "m_present_time"
 SCIENCE_TIME = "sci_m_present_time"
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """The latest version (greatest modification_time) of each path.
+    """The latest version (greatest modification_time) of each path; a path has one version per time.
 
-    An aggregation rather than a window, so repeated versions of one path
-    combine map-side.
+    Versions are chosen by path and time alone, so texts are neither shuffled nor, when
+    outdated, parsed.
     """
-    best = F.max_by(F.struct("modification_time", "content"), F.col("modification_time"))
-    return files.groupBy("path").agg(best.alias("_v")).select("path", "_v.modification_time", "_v.content")
+    latest = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+    return join_small(files, latest, ["path", "modification_time"], "left_semi").select("path", "modification_time", "content")
 
 
 def _split_blanks(c: Column) -> Column:
@@ -59,7 +68,7 @@ def parse_layout(files: DataFrame) -> DataFrame:
     x = x.withColumn("_n", F.when(n != "", n.cast("int")))
     names = F.transform(_split_blanks(F.try_element_at(F.col("_lines"), F.col("_n") + 1)), lambda s: F.lower(s))
     units = _split_blanks(F.try_element_at(F.col("_lines"), F.col("_n") + 2))
-    full = F.regexp_extract(F.col("content"), r"(?m)^full_filename:[ \t]*([^\r\n]*?)[ \t]*$", 1)
+    full = F.regexp_extract(F.col("content"), FULL_FILENAME, 1)
     return x.withColumn("_names", names).withColumn("_units", units).withColumn(
         "segment", F.when(full != "", F.translate(F.lower(full), "-", "_"))
     )
@@ -127,21 +136,26 @@ def segment_file_report(files: DataFrame) -> DataFrame:
     return g.withColumn("header_only", F.col("n_rows") + F.col("n_truncated") == 0)
 
 
-def merge_flight_science(flight: DataFrame, science: DataFrame, keys: Sequence[str] = ("segment", "time")) -> DataFrame:
-    """Full outer merge of flight and science rows on (segment, exact time); a column of both takes the flight value, else the science value."""
-    keys = list(keys)
-    f_cols = [c for c in flight.columns if c not in keys]
-    s_cols = [c for c in science.columns if c not in keys]
-    f = flight.select(*keys, *[F.col(c).alias(f"_f_{c}") for c in f_cols], F.lit(True).alias("_in_f"))
-    s = science.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in s_cols], F.lit(True).alias("_in_s"))
-    j = f.join(s, keys, "full")
-    out = []
-    for c in dict.fromkeys(f_cols + s_cols):
-        if c in f_cols and c in s_cols:
-            out.append(F.coalesce(F.col(f"_f_{c}"), F.col(f"_s_{c}")).alias(c))
-        elif c in f_cols:
-            out.append(F.col(f"_f_{c}").alias(c))
-        else:
-            out.append(F.col(f"_s_{c}").alias(c))
-    source = F.when(F.col("_in_f") & F.col("_in_s"), "both").when(F.col("_in_f"), "flight").otherwise("science")
-    return j.select(*keys, *out, source.alias("source"))
+def merge_decoded_files(files: DataFrame, sensors: Sequence[str] = SEGMENT_SENSORS) -> DataFrame:
+    """Rows of separately decoded flight files merged with those of their science partners on exact time.
+
+    Partners share folder and base name in any case.  A sensor takes its last flight value at
+    that time, else its last science value, so neither file hides what the other recorded.
+    ``source`` tells which files had a row at that time.
+    """
+    files = files.withColumns({
+        "_pair": F.lower(F.regexp_extract("path", r"^(.*)\.[^./]*$", 1)), "_kind": F.lower(F.substring_index("path", ".", -1)),
+    }).filter(F.col("_kind").isin(*FLIGHT_SUFFIXES, *SCIENCE_SUFFIXES))
+    pairs = files.select("path", "_pair", F.col("_kind").isin(*FLIGHT_SUFFIXES).alias("_flight"))
+    rows = decode_segments(files.select("path", "modification_time", "content"), sensors).join(pairs, "path")
+    rank = F.struct("_flight", "path", "line_no")
+    merged = rows.groupBy("_pair", "time").agg(
+        F.max_by("segment", rank).alias("segment"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), rank)).alias(c) for c in sensors],
+        F.bool_or("_flight").alias("_f"),
+        F.bool_or(~F.col("_flight")).alias("_s"),
+    )
+    flown = files.filter(F.col("_kind").isin(*FLIGHT_SUFFIXES) & (F.col("content") != "")).select("_pair").distinct()
+    source = F.when(F.col("_f") & F.col("_s"), "both").when(F.col("_f"), "flight").otherwise("science")
+    merged = merged.join(flown, "_pair", "left_semi").withColumn("source", source)
+    return merged.select(F.col("_pair").alias("raw_file"), "segment", "time", *sensors, "source").orderBy("raw_file", "time")

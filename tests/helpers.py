@@ -18,6 +18,8 @@ TABLES = (
     "bottle_samples",
     "deployments",
     "sensor_defs",
+    "decoded_files",
+    "coast_obs",
 )
 
 
@@ -47,6 +49,8 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.map(lambda v: isinstance(v, (list, np.ndarray))).any():
+            out[c] = s.map(list)
     return out
 
 

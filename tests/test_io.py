@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -62,16 +63,16 @@ def test_config_lines_keep_whitespace(spark, scratch):
 
 
 def test_bottles_and_catalogue(spark, scratch):
-    from glissade.plans.calibration import parse_bottles
+    from glissade.plans.calibration import match_bottles
 
     with open(f"{scratch}/bottles.csv", "w") as f:
         f.write("deployment,cast_id,datetime,depth,density,sal\n")
         f.write("d,1,05/12/2023 13:45,10.0,1027.1,34.1\n")
         f.write("d,1,2023-12-05 13:45,20.0,1027.2,34.2\n")
-    good, bad = parse_bottles(FS.scan_bottles(spark, f"{scratch}/bottles.csv"))
-    g = good.collect()
-    assert len(g) == 1 and g[0].bottle_time.day == 5 and g[0].bottle_time.month == 12
-    assert bad.count() == 1
+    row = [("d", "rt", 1.0, dt.datetime(2023, 12, 5, 13, 45), 10.0, 34.0)]
+    rows = spark.createDataFrame(row, "deployment string, mode string, dive double, time timestamp, depth double, x_qc double")
+    found = match_bottles(FS.scan_bottles(spark, f"{scratch}/bottles.csv"), rows, max_minutes=0).collect()
+    assert {r.bottle_depth: r.status for r in found} == {10.0: "matched", 20.0: "unreadable"}
     cat = FS.catalog_from_yaml(
         spark,
         "sci_water_temp:\n  nc_var_name: temperature\n  dtype: f4\n  attrs:\n    units: Celsius\n    long_name: Temperature\n",
@@ -107,7 +108,10 @@ def test_image_and_config_writers(spark, sf001, scratch):
         assert len(lines) == meta.filter(F.col("deployment") == dep).count()
     repeats = imagery.write_image_lists(spark, sf001, f"{scratch}/lists")
     assert repeats.columns == ["deployment", "img_file"]
-    assert glob.glob(f"{scratch}/lists/product=*")
+    listed = imagery.image_listing_export(spark, sf001).filter("out_path is not null").select("out_path", "img_file")
+    back = spark.read.option("header", True).csv(f"{scratch}/lists")
+    path = F.concat_ws("/", "project", "year", "deployment", F.lit("sensors"), "cam_type", F.lit("images.csv"))
+    assert sorted(back.select(path, "img_file").collect()) == sorted(listed.collect())
     configs.write_config_timelines(spark, sf001, f"{scratch}/cfg")
     configs.write_settings_timelines(spark, sf001, f"{scratch}/settings")
     n = configs.camera_config_timeline(spark, sf001).count()
@@ -116,9 +120,21 @@ def test_image_and_config_writers(spark, sf001, scratch):
 
 
 def test_segment_writer_replaces_segments(spark, sf001, scratch):
-    from glissade.plans.segments import decode_segments, write_segment_files
+    from glissade.plans.segments import decode_segments, read_segment_files, write_segment_files
 
     write_segment_files(spark, sf001, f"{scratch}/seg")
     write_segment_files(spark, sf001, f"{scratch}/seg")
-    back = spark.read.parquet(f"{scratch}/seg")
-    assert back.count() == decode_segments(spark, sf001).count()
+    assert read_segment_files(spark, f"{scratch}/seg").count() == decode_segments(spark, sf001).count()
+
+
+def test_segment_rewritten_without_rows_loses_its_rows(spark, scratch):
+    from glissade.plans.segments import read_segment_files, write_segment_files
+
+    t = dt.datetime(2022, 12, 5)
+    first = [("a_sbd.dat", t, SEGMENT)]
+    header_only = [*first, ("a_sbd.dat", t + dt.timedelta(days=1), SEGMENT[: SEGMENT.index("1670247900.5")])]
+    for run, (versions, left) in enumerate([(first, 2), (header_only, 0)]):
+        table = spark.createDataFrame(versions, "path string, modification_time timestamp, content string")
+        table.write.parquet(f"{scratch}/{run}/ascii_segments.parquet")
+        write_segment_files(spark, f"{scratch}/{run}", f"{scratch}/out")
+        assert read_segment_files(spark, f"{scratch}/out").count() == left

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from glissade.functions.optics import solar_elevation
+from glissade.functions.optics import par_from_signal, solar_elevation, total_backscatter
 from glissade.operators.optics import correct_quenching
 
 
@@ -50,6 +50,14 @@ def test_solar_elevation_noon_and_midnight(spark):
     assert noon > 85 and midnight < -85
 
 
+def test_total_backscatter_and_factory_light(spark):
+    beta = total_backscatter(F.lit(0.002), F.lit(0.0001), F.lit(0.0007), 1.1)
+    light = par_from_signal(F.lit(1.2512), 6.202e-4, 10.8)
+    b, par = spark.range(1).select(beta, light).first()
+    assert abs(b - (2 * 3.141592653589793 * 1.1 * 0.0019 + 0.00035)) < 1e-15
+    assert abs(par - 2000.0) < 1e-9
+
+
 def test_backscatter_baseline_plus_spikes(spark, sf001):
     from glissade.plans.optics import qc_backscatter
 

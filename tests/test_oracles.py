@@ -63,6 +63,10 @@ CASES = [
     ("products", "acoustics_exports", "ACOUSTICS_EXPORTS_SQL", ["deployment", "mode", "time"]),
     ("physics", "depth_from_pressure", "DEPTH_FROM_PRESSURE_SQL", ["deployment", "mode", "time"]),
     ("manifests", "file_latency_report", "FILE_LATENCY_REPORT_SQL", ["deployment"]),
+    ("segments", "segment_gaps", "SEGMENT_GAPS_SQL", ["deployment", "mission", "first_missing"]),
+    ("segments", "realtime_agreement", "REALTIME_AGREEMENT_SQL", ["deployment", "mode", "segment", "copy_file"]),
+    ("timeseries", "missing_navigation", "MISSING_NAVIGATION_SQL", ["deployment", "mode"]),
+    ("imagery", "annotation_table", "ANNOTATION_TABLE_SQL", ["path"]),
     ("profiles", "summarize_profiles", "SUMMARIZE_PROFILES_SQL", ["deployment", "mode", "start_time"]),
 ]
 

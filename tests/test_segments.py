@@ -82,13 +82,31 @@ def test_sensor_selection_and_report(spark):
     assert rep["unit01_2022_298_2_1_sbd.dat"].header_only
 
 
-def test_merge_keeps_values_of_both_sides(spark):
-    f = spark.createDataFrame([("s", 1, 1.0, 9.0), ("s", 2, 2.0, None)], "segment string, time int, a double, b double")
-    s = spark.createDataFrame([("s", 1, 4.0), ("s", 2, 5.0), ("s", 3, 6.0)], "segment string, time int, b double")
-    m = {r.time: r for r in S.merge_flight_science(f, s).collect()}
-    assert m[1].b == 9.0 and m[1].source == "both"
-    assert m[2].a == 2.0 and m[2].b == 5.0 and m[2].source == "both"
-    assert m[3].b == 6.0 and m[3].a is None and m[3].source == "science"
+def _decoded(time: str, sensors: str, *rows: str) -> str:
+    """Made-up decoded file with two sensors beside the time."""
+    head = f"num_ascii_tags: 2\nfull_filename: unit01-2022-298-2-0\n{time} {sensors}\ns m degc\n8 4 4\n"
+    return head + "".join(f"{r}\n" for r in rows)
+
+
+def test_merge_keeps_values_of_both_files(spark):
+    t = dt.datetime(2022, 10, 25, tzinfo=UTC)
+    both = "m_depth sci_water_temp"
+    rows = [
+        ("cards/d/0001.dbd", t, _decoded("m_present_time", both, "1 1.0 9.0", "2 2.0 NaN", "2 2.5 NaN")),
+        ("cards/d/0001.EBD", t, _decoded("sci_m_present_time", both, "1 NaN 4.0", "2 7.0 5.0", "3 NaN 6.0")),
+        ("cards/d/0002.dbd", t, _decoded("m_present_time", both, "1 3.0 NaN")),
+        ("cards/d/0002.ebd", t, ""),
+        ("cards/d/0003.dbd", t, ""),
+        ("cards/d/0003.ebd", t, _decoded("sci_m_present_time", both, "1 NaN 4.0")),
+    ]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp, content string")
+    out = S.merge_decoded_files(files, ["m_depth", "sci_water_temp"]).collect()
+    assert [(r.raw_file[-1], r.time.second, r.m_depth, r.sci_water_temp, r.source) for r in out] == [
+        ("1", 1, 1.0, 9.0, "both"),
+        ("1", 2, 2.5, 5.0, "both"),  # the flight file logged this time twice: its last value counts
+        ("1", 3, None, 6.0, "science"),
+        ("2", 1, 3.0, None, "flight"),
+    ]
 
 
 def test_decode_real_tables(spark, sf001):
