@@ -16,6 +16,7 @@ from glissade.operators.series import BUCKET
 from glissade.plans.timeseries import cleaned, coverage_extent, missing_navigation, navigation_series
 from glissade.session import scratch_folder, use_utc
 from glissade.sinks.writers import write_ordered_csv, write_ordered_text, write_parquet_products
+from glissade.sources.files import agreed_attributes
 from glissade.sources.tables import read_table
 
 KEYS = ("deployment", "mode")
@@ -180,9 +181,8 @@ def write_profile_product_files(spark: SparkSession, root: str, out: str) -> Non
 def concat_profile_products(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Reopen written per-profile products and concatenate them along time.
 
-    Profile scalars (name, time, direction) repeat on every row.  Products are
-    read with schema merging, which keeps a column's metadata only where the
-    files agree, so conflicting attributes are dropped.  Without ``folder``
+    Profile scalars (name, time, direction) repeat on every row.  A column
+    attribute on which products differ is dropped.  Without ``folder``
     the products are first written to a new folder under the checkpoint root.
     """
     if folder is None:
@@ -191,7 +191,8 @@ def concat_profile_products(spark: SparkSession, root: str, folder: str | None =
     x = spark.read.option("mergeSchema", True).parquet(folder)
     x = x.drop("product")
     lead = ["deployment", "mode", "profile_name", "profile_time", "profile_direction", "time"]
-    return x.select(*lead, *[c for c in x.columns if c not in lead])
+    agreed = agreed_attributes(spark, folder)
+    return x.select(*[F.col(c).alias(c, metadata=agreed.get(c, {})) for c in [*lead, *[c for c in x.columns if c not in lead]]])
 
 
 def profile_layer_means(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Readers of files in storage: listings, segment text, configuration files, bottles, catalogue.
 
-Listings never read file contents: ``binaryFile`` is only asked for path,
-length and modification time, so Spark lists the folders in parallel and no
-bytes are transferred.  Text files are read whole per file and split into
+Listings never read file contents; folders are listed inside tasks.  Text files are read whole per file and split into
 lines inside the task holding the file.
 """
 
 from __future__ import annotations
 
+import fnmatch
+import json
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +21,45 @@ from glissade.functions.columns import basename
 BOTTLE_SCHEMA = "deployment string, cast_id long, datetime string, depth double, density double, sal double"
 
 
-def scan_manifest(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+LISTED = "path string, length long, modification_time timestamp, is_folder boolean"
+
+
+def open_storage(path: str) -> tuple[FileSystem, str, str]:
+    """The file system holding ``path``, the path inside it and the prefix that makes paths whole again."""
+    if "://" not in path:
+        return LocalFileSystem(), path.removeprefix("file:"), "file:"
+    scheme = path.split("://", 1)[0]
+    storage, inner = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    # object stores name the bucket inside the path; others name a host before it
+    return storage, inner, f"{scheme}://" if path.startswith(f"{scheme}://{inner}") else path[: path.index(inner)]
+
+
+def _list_folders(recursive: bool, glob: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for folder in (f for batch in batches for f in batch["path"]):
+            storage, inner, prefix = open_storage(folder)
+            found = storage.get_file_info(FileSelector(inner, recursive=recursive))
+            found = [f for f in found if f.type == FileType.Directory or fnmatch.fnmatchcase(f.base_name, glob)]
+            yield pd.DataFrame({
+                "path": [prefix + f.path for f in found],
+                "length": [f.size or 0 for f in found],
+                "modification_time": pd.to_datetime([f.mtime for f in found], utc=True),
+                "is_folder": [f.type == FileType.Directory for f in found],
+            })
+
+    return listed
+
+
+def scan_manifest(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Files under ``folder`` (recursively), optionally matching a name glob: path, length, modification_time.
 
-    Note that this listing skips empty files and names starting with '_' or
-    '.', as Spark's file sources do; every plan operator also accepts any
-    table of paths.
+    Every file is listed, also empty ones and names starting with '_' or '.', which
+    Spark's own file sources leave out.  The folders directly under ``folder`` are listed by separate tasks.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(folder)
-    return df.select("path", "length", F.col("modificationTime").alias("modification_time"))
+    top = spark.createDataFrame([(folder.rstrip("/"),)], "path string").mapInPandas(_list_folders(False, glob), LISTED)
+    folders = top.filter("is_folder").select("path").repartition("path")
+    files = top.unionByName(folders.mapInPandas(_list_folders(True, glob), LISTED)).filter(~F.col("is_folder"))
+    return files.drop("is_folder")
 
 
 def scan_text_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
@@ -76,6 +108,31 @@ def scan_config_lines(spark: SparkSession, folder: str, deployment: str | None =
     return x.select("deployment", "file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")
 
 
+SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+
+
+def _read_attributes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for path in (p for batch in batches for p in batch["path"]):
+        storage, inner, _ = open_storage(path)
+        schema = json.loads((pq.read_metadata(inner, filesystem=storage).metadata or {}).get(SPARK_SCHEMA, b'{"fields": []}'))
+        rows = [(f["name"], key, json.dumps(value)) for f in schema["fields"] for key, value in f["metadata"].items()]
+        yield pd.DataFrame(rows, columns=["column", "key", "value"])
+
+
+def agreed_attributes(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """Column attributes of the Parquet files under ``folder`` on which no two files differ, by column name.
+
+    Footers are read inside tasks; only one row per column and attribute comes back.
+    """
+    files = scan_manifest(spark, folder, "*.parquet").select("path").repartition("path")
+    found = files.mapInPandas(_read_attributes, "column string, key string, value string")
+    agreed = found.groupBy("column", "key").agg(F.min("value").alias("low"), F.max("value").alias("high")).filter("low = high")
+    out: dict[str, dict] = {}
+    for r in agreed.collect():
+        out.setdefault(r["column"], {})[r["key"]] = json.loads(r["low"])
+    return out
+
+
 def scan_bottles(spark: SparkSession, path: str) -> DataFrame:
     """Bottle sample CSV files with a header, read with a fixed schema (dates stay text)."""
     return spark.read.option("header", True).schema(BOTTLE_SCHEMA).csv(path)

@@ -30,9 +30,13 @@ def test_manifest_and_text_files(spark, scratch):
         f.write(SEGMENT)
     with open(f"{scratch}/a/other.txt", "w") as f:
         f.write("x\n")
+    for name in ("_empty.dat", "b/.hidden"):
+        open(f"{scratch}/a/{name}", "w").close()
     m = FS.scan_manifest(spark, f"{scratch}/a").collect()
-    assert sorted(os.path.basename(r.path) for r in m) == ["other.txt", "unit01_sbd.dat"]
-    assert {r.length for r in m} == {len(SEGMENT), 2}
+    sizes = {"_empty.dat": 0, "b/.hidden": 0, "other.txt": 2, "b/unit01_sbd.dat": len(SEGMENT)}
+    assert {r.path: r.length for r in m} == {f"file:{scratch}/a/{name}": n for name, n in sizes.items()}
+    assert all(abs(r.modification_time.timestamp() - os.path.getmtime(r.path[5:])) < 1 for r in m)
+    assert {os.path.basename(r.path) for r in FS.scan_manifest(spark, f"file:{scratch}/a", "*.dat").collect()} == {"_empty.dat", "unit01_sbd.dat"}
     t = FS.scan_text_files(spark, f"{scratch}/a", glob="*.dat")
     from glissade.sources.segments import decode_segments
 
@@ -40,6 +44,19 @@ def test_manifest_and_text_files(spark, scratch):
     assert [r.m_depth for r in sorted(rows, key=lambda r: r.line_no)] == [0.5, 1.5]
 
 
+def test_attributes_on_which_products_differ_are_dropped(spark, scratch):
+    from glissade.plans.products import concat_profile_products
+
+    columns = ["deployment", "mode", "profile_name", "profile_time", "profile_direction", "time"]
+    for name, units in (("a", "m"), ("b", "cm")):
+        scalars = [F.lit(name).alias(c) for c in columns]
+        depth = F.lit(1.0).alias("depth", metadata={"units": units, "long_name": "Depth"})
+        spark.range(2).select(*scalars, depth).write.parquet(f"{scratch}/out/product={name}")
+    x = concat_profile_products(spark, scratch, f"{scratch}/out")
+    assert x.count() == 4
+    assert x.schema["depth"].metadata == {"long_name": "Depth"}
+
+
 def test_segment_headers_from_binary(spark, scratch):
     os.makedirs(f"{scratch}/raw")
     # made-up raw segment: text header followed by binary payload
