@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from glissade.operators.joins import join_small
 from glissade.operators.series import DEFAULT_CHUNK_ROWS, ordered_samples
 from glissade.operators.stats import exact_quantiles
+from glissade.session import checkpoint_root
 
 KEYS = ("deployment", "mode")
 
@@ -78,9 +79,11 @@ def savgol_weights(window: int, order: int) -> tuple[float, ...]:
     return tuple(float(v) for v in np.linalg.pinv(vander)[0])
 
 
-def _samples(df, keys, x, halo, chunk_rows):
-    s, w = ordered_samples(df.select(*keys, "time", F.col(x).alias("x")), keys, "x", halo=halo, chunk_rows=chunk_rows)
-    return s, w
+def _samples(df, keys, x, halo, chunk_rows, carry=()):
+    """Numbered non-null samples; stored first, as they are read once to be counted and once to be numbered."""
+    checkpoint_root(df.sparkSession)
+    s = df.filter(F.col(x).isNotNull()).select(*keys, "time", F.col(x).alias("x"), *carry).checkpoint()
+    return ordered_samples(s, keys, "x", halo=halo, chunk_rows=chunk_rows)
 
 
 def rolling_stats(
@@ -194,17 +197,18 @@ def median_then_savgol(
     order: int = 2,
     keys: Sequence[str] = KEYS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Rolling median followed by Savitzky-Golay smoothing, in one chunked pass.
 
     The median is non-null exactly where the input is, so both filters run
     over the same numbered samples; a halo covering both windows keeps every
-    row exact at chunk edges.  Same result as ``despike`` (median) then
+    row exact at chunk edges.  Columns named in ``carry`` stay with their rows.  Same result as ``despike`` (median) then
     ``savitzky_golay`` on its baseline.
     """
     h1, h2 = median_window // 2, sg_window // 2
     weights = savgol_weights(sg_window, order)
-    s, win = _samples(df, keys, x, h1 + h2, chunk_rows)
+    s, win = _samples(df, keys, x, h1 + h2, chunk_rows, carry)
     s = s.withColumn("_med", F.percentile(F.col("x"), 0.5).over(win.rowsBetween(-h1, h1)))
     smooth = None
     for i, wt in enumerate(weights):
@@ -213,7 +217,7 @@ def median_then_savgol(
         smooth = F.lit(wt) * v if smooth is None else smooth + F.lit(wt) * v
     complete = (F.col("_pos") >= h2) & (F.col("_pos") <= F.col("_count") - 1 - h2)
     out = s.withColumn("smooth", F.when(complete, smooth).otherwise(F.col("_med")))
-    return out.filter("_own").select(*keys, "time", "x", F.col("_med").alias("baseline"), "smooth")
+    return out.filter("_own").select(*keys, "time", "x", F.col("_med").alias("baseline"), "smooth", *carry)
 
 
 def horizontal_outliers(

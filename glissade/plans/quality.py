@@ -68,9 +68,12 @@ def describe_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of every sensor per group.
 
     Reads the deduplicated rows: the statistics do not use the interpolated
-    columns, so the ordered pass is skipped.
+    columns, so the ordered pass is skipped.  They are stored, as exact quantiles
+    need two passes.
     """
-    long = _long_sensors(deduplicated(spark, root))
+    checkpoint_root(spark)
+    rows = deduplicated(spark, root).select(*KEYS, *SENSORS).checkpoint()
+    long = _long_sensors(rows)
     stats = exact_quantiles(
         long,
         [*KEYS, "sensor"],
@@ -85,8 +88,7 @@ def describe_sensors(spark: SparkSession, root: str) -> DataFrame:
         ],
     )
     # every (deployment, mode) of the cleaned series gets all sensors, also those without values
-    valid = read_table(spark, root, "glider_obs").filter(F.col("time").isNotNull() & (F.unix_micros("time") != 0))
-    groups = valid.select(*KEYS).distinct().select(*KEYS, F.explode(F.array(*[F.lit(s) for s in SENSORS])).alias("sensor"))
+    groups = rows.select(*KEYS).distinct().select(*KEYS, F.explode(F.array(*[F.lit(s) for s in SENSORS])).alias("sensor"))
     g = groups.join(stats, [*KEYS, "sensor"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     return g.select(
         *KEYS,
@@ -459,9 +461,10 @@ def qc_physics(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_R
     bad = Q.horizontal_outliers(x1, "x1", 3.0, _per_variable("depth_threshold"), _per_variable("mask_frac"), keys)
     bad = bad.filter("bad").select(*keys, "dive", F.lit(True).alias("_bad"))
     x2 = join_small(x1, bad, [*keys, "dive"], "left").withColumn("x2", F.when(F.col("_bad").isNull(), F.col("x1")))
-    sg = Q.median_then_savgol(x2, "x2", 5, 11, 2, keys, chunk_rows).select(*keys, "time", F.col("smooth").alias("x_qc"))
-    out = x2.join(sg, [*keys, "time"], "left")
-    return out.select(*KEYS, "time", "variable", "dive", "depth", "x_raw", "x_qc")
+    smooth = Q.median_then_savgol(x2, "x2", 5, 11, 2, keys, chunk_rows, carry=["dive", "depth", "x_raw"])
+    removed = x2.filter(F.col("x2").isNull()).withColumn("smooth", F.lit(None).cast("double"))
+    cols = [*KEYS, "time", "variable", "dive", "depth", "x_raw", F.col("smooth").alias("x_qc")]
+    return smooth.select(*cols).unionByName(removed.select(*cols))
 
 
 def qc_par(
