@@ -259,10 +259,12 @@ def horizontal_outliers(
     return Q.horizontal_outliers(rows, variable, multiplier, depth_threshold, mask_frac)
 
 
-def _horizontal_sql(col: str, multiplier: float, depth_threshold: float, mask_frac: float) -> str:
+def _horizontal_sql(
+    col: str, multiplier: float, depth_threshold: float, mask_frac: float, source: str = f"({SERIES_WITH_DIVE_SQL})"
+) -> str:
     return f"""
 WITH c AS (SELECT deployment, mode, dive, floor(depth) AS bin, avg({col}) AS cell
-           FROM ({SERIES_WITH_DIVE_SQL}) WHERE depth IS NOT NULL AND {col} IS NOT NULL GROUP BY ALL),
+           FROM {source} WHERE depth IS NOT NULL AND {col} IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, cell - avg(cell) OVER (PARTITION BY deployment, mode, bin ORDER BY dive
                                       ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS residual FROM c),
 s AS (SELECT deployment, mode, stddev_pop(residual) AS sd FROM r GROUP BY ALL),
@@ -467,6 +469,25 @@ def qc_physics(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_R
     return smooth.select(*cols).unionByName(removed.select(*cols))
 
 
+def _physics_sql(variable: str, iqr: float, depth_threshold: float, mask_frac: float) -> str:
+    return f"""
+WITH s AS (SELECT deployment, mode, time, dive, depth, {variable} AS x_raw FROM ({SERIES_WITH_DIVE_SQL}) WHERE depth IS NOT NULL),
+q AS (SELECT deployment, mode, quantile_cont(x_raw, 0.25) AS q1, quantile_cont(x_raw, 0.75) AS q3 FROM s GROUP BY ALL),
+s1 AS (SELECT s.*, CASE WHEN x_raw BETWEEN q1 - {iqr} * (q3 - q1) AND q3 + {iqr} * (q3 - q1) THEN x_raw END AS x1
+       FROM s JOIN q USING (deployment, mode)),
+h AS ({_horizontal_sql("x1", 3.0, depth_threshold, mask_frac, "s1")}),
+s2 AS (SELECT s1.* FROM s1 ANTI JOIN (SELECT * FROM h WHERE bad) USING (deployment, mode, dive) WHERE x1 IS NOT NULL),
+m AS (SELECT deployment, mode, time, quantile_cont(x1, 0.5) OVER
+             (PARTITION BY deployment, mode ORDER BY time ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS med FROM s2),
+g AS ({_savgol_sql("med", 11, 2, "SELECT * FROM m")})
+SELECT s.deployment, s.mode, s.time, '{variable}' AS variable, s.dive, s.depth, s.x_raw, g.smooth AS x_qc
+FROM s LEFT JOIN g USING (deployment, mode, time)
+"""
+
+
+QC_PHYSICS_SQL = " UNION ALL ".join(f"SELECT * FROM ({_physics_sql(v, **p)})" for v, p in PHYSICS_PARAMS.items())
+
+
 def qc_par(
     spark: SparkSession,
     root: str,
@@ -499,6 +520,32 @@ def qc_par(
     return x.select(*KEYS, "time", "dive", "depth", "par_raw", "par_dark", qc.alias("par_qc"))
 
 
+QC_PAR_SQL = f"""
+WITH r AS (SELECT deployment, mode, time, dive, depth, sci_satpar_par AS par_raw FROM ({SERIES_WITH_DIVE_SQL})
+           WHERE sci_satpar_par IS NOT NULL AND depth IS NOT NULL),
+n AS (SELECT * FROM r WHERE hour(time) BETWEEN 2 AND 5),
+p AS (SELECT deployment, mode, quantile_cont(par_raw, 0.9) AS p90 FROM n GROUP BY ALL),
+k AS (SELECT deployment, mode, quantile_cont(par_raw, 0.5) AS dark FROM n JOIN p USING (deployment, mode)
+      WHERE par_raw <= p90 GROUP BY ALL),
+d AS (SELECT r.*, par_raw - coalesce(dark, 0) AS par_dark FROM r LEFT JOIN k USING (deployment, mode)),
+f AS (SELECT deployment, mode, dive, count(*) AS n, CASE WHEN var_pop(depth) > 0 THEN regr_intercept(ln(par_dark), depth) END AS a,
+             CASE WHEN var_pop(depth) > 0 THEN regr_slope(ln(par_dark), depth) END AS b
+      FROM d WHERE par_dark > 0 AND depth BETWEEN 5 AND 80 GROUP BY ALL)
+SELECT d.*, greatest(CASE WHEN depth < 5 AND n >= 2 AND b IS NOT NULL THEN exp(a + b * depth) ELSE par_dark END, 0.0) AS par_qc
+FROM d LEFT JOIN f USING (deployment, mode, dive)
+"""
+
+PHOTIC_DEPTH_SQL = f"""
+WITH q AS ({QC_PAR_SQL}),
+f AS (SELECT deployment, mode, dive, count(*) FILTER (par_qc > 0) AS n,
+             CASE WHEN var_pop(depth) FILTER (par_qc > 0) > 0
+                  THEN -regr_slope(CASE WHEN par_qc > 0 THEN ln(par_qc) END, depth) END AS kd
+      FROM q GROUP BY ALL)
+SELECT deployment, mode, dive, n, CASE WHEN kd > 0 THEN kd END AS kd, CASE WHEN kd > 0 THEN ln(100) / kd END AS euphotic_depth
+FROM f
+"""
+
+
 def photic_depth(spark: SparkSession, root: str, ref_percentage: float = 1.0) -> DataFrame:
     """Light attenuation and euphotic depth per dive from corrected PAR."""
     p = qc_par(spark, root)

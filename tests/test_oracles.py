@@ -41,6 +41,9 @@ CASES = [
     ("quality", "mask_below_mld", "MASK_BELOW_MLD_SQL", ["deployment", "mode", "time"]),
     ("quality", "mld_trailing_mean", "MLD_TRAILING_MEAN_SQL", ["deployment", "mode", "dive"]),
     ("quality", "sampling_histogram", "SAMPLING_HISTOGRAM_SQL", ["deployment", "mode", "depth_bin", "spacing_bin"]),
+    ("quality", "qc_physics", "QC_PHYSICS_SQL", ["deployment", "mode", "time", "variable"]),
+    ("quality", "qc_par", "QC_PAR_SQL", ["deployment", "mode", "time"]),
+    ("quality", "photic_depth", "PHOTIC_DEPTH_SQL", ["deployment", "mode", "dive"]),
     ("quality", "section_grid", "SECTION_GRID_SQL", ["deployment", "mode", "dive", "depth_bin"]),
     ("quality", "section_grid_auto", "SECTION_GRID_AUTO_SQL", ["deployment", "mode", "dive", "depth_bin"]),
     ("physics", "oxygen_metrics", "OXYGEN_METRICS_SQL", ["deployment", "mode", "time"]),
