@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,26 +11,31 @@ from glissade.functions.optics import b_seawater, beta_seawater, par_from_signal
 from glissade.operators import qc as Q
 from glissade.operators.joins import join_small
 from glissade.operators.optics import correct_quenching
-from glissade.operators.profiles import assign_dive
+from glissade.operators.profiles import assign_dive, number_dives
 from glissade.operators.series import BUCKET
-from glissade.plans.profiles import dives
 from glissade.plans.timeseries import navigation_series
 from glissade.session import checkpoint_root
+from glissade.sources.tables import read_table
 
 KEYS = ("deployment", "mode")
 
 
-def optical_rows(spark: SparkSession, root: str) -> DataFrame:
+def optical_rows(spark: SparkSession, root: str, fleets: tuple[str, ...] = ("glider",)) -> DataFrame:
     """Cleaned rows with a dive, a depth and an interpolated position.
 
+    ``fleets`` names the pairs of tables to read: ``{fleet}_obs`` and ``{fleet}_profiles``.
+
     The chains below join several statistics back onto these rows; the rows
     are checkpointed in the shared checkpoint folder so that each stage starts
     from stored data instead of re-planning and recomputing the cleaning.
     """
     checkpoint_root(spark)
     sensors = ["depth", "salinity", "sci_flbbcd_bb_units", "sci_flbbcd_chlor_units"]
-    nav = navigation_series(spark, root, keep_bucket=True, columns=sensors, interpolate={})
-    rows = assign_dive(nav, dives(spark, root)).drop(BUCKET)
+    obs, profiles = (
+        reduce(DataFrame.unionByName, [read_table(spark, root, f"{fleet}_{kind}") for fleet in fleets]) for kind in ("obs", "profiles")
+    )
+    nav = navigation_series(spark, root, keep_bucket=True, obs=obs, columns=sensors, interpolate={})
+    rows = assign_dive(nav, number_dives(profiles)).drop(BUCKET)
     cols = [*KEYS, "time", "dive", "depth", "salinity", "sci_flbbcd_bb_units", "sci_flbbcd_chlor_units", "ilatitude", "ilongitude"]
     rows = rows.filter(F.col("depth").isNotNull()).select(*cols)
     rows = rows.withColumnRenamed("ilatitude", "lat").withColumnRenamed("ilongitude", "lon")
@@ -43,7 +50,7 @@ def backscatter_chain(
     xfactor: float = 1.076,
     dark: float | None = None,
     scale: float | None = None,
-    iqr: float = 2.0,
+    iqr: float | None = 2.0,
     profiles_ref_depth: float = 300.0,
     deep_multiplier: float = 1.0,
     deep_method: str = "median",
@@ -54,7 +61,7 @@ def backscatter_chain(
 ) -> DataFrame:
     """Raw backscatter to particulate backscatter baseline and spikes.
 
-    Stages: interquartile fences, bad dives (deep values) removed, optional
+    Stages: interquartile fences (none if ``iqr`` is None), bad dives (deep values) removed, optional
     factory scale and dark count (for raw counts), total backscatter, in-situ
     dark count (95th percentile at 200-400 m), which also takes away the constant
     seawater part, and despiking.  ``baseline + spikes`` equals ``bbp`` after the
@@ -70,8 +77,11 @@ def backscatter_chain(
         (built_in if beta_sw is None else beta_sw).alias("_beta_sw"),
         (F.lit(b_seawater(wavelength)) if b_sw is None else b_sw).alias("_b_sw"),
     )
-    b = Q.iqr_bounds(base, "bb_raw", iqr, keys)
-    s1 = join_small(base, b, keys, "left").withColumn("_x1", Q.within(F.col("bb_raw"), F.col("lower"), F.col("upper")))
+    if iqr is None:
+        s1 = base.withColumn("_x1", F.col("bb_raw"))
+    else:
+        b = Q.iqr_bounds(base, "bb_raw", iqr, keys)
+        s1 = join_small(base, b, keys, "left").withColumn("_x1", Q.within(F.col("bb_raw"), F.col("lower"), F.col("upper")))
     bad = Q.find_bad_profiles(s1, "_x1", profiles_ref_depth, deep_multiplier, deep_method, keys)
     bad = bad.filter("bad").select(*keys, "dive", F.lit(True).alias("_bad"))
     s2 = join_small(s1, bad, [*keys, "dive"], "left").withColumn("_x2", F.when(F.col("_bad").isNull(), F.col("_x1")))
@@ -131,11 +141,13 @@ def fluorescence_baseline(
 def qc_fluorescence(spark: SparkSession, root: str, night_day_group: bool = False) -> DataFrame:
     """Fluorescence corrected for dark count, spikes and daytime quenching, with the quenched layer depth.
 
-    Each stage's result is checkpointed in the shared folder before the next
+    Polar deployments often have no dark nights to compare with; coastal ones, which have
+    their own tables, do.  Each stage's result is checkpointed in the shared folder before the next
     stage joins statistics back onto it.
     """
-    rows = optical_rows(spark, root)
-    bb = backscatter_chain(rows).select(*KEYS, "time", "bbp_baseline").checkpoint()
+    rows = optical_rows(spark, root, ("glider", "coast"))
+    # fences over all depths would take a productive surface layer, where quenching happens, for outliers
+    bb = backscatter_chain(rows, iqr=None).select(*KEYS, "time", "bbp_baseline").checkpoint()
     flr = fluorescence_baseline(rows, bb).checkpoint()
     q = correct_quenching(flr.drop("flr_raw"), KEYS, night_day_group)
     out = flr.select(*KEYS, "time", "flr_raw").join(q, [*KEYS, "time"])

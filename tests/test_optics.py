@@ -65,3 +65,16 @@ def test_backscatter_baseline_plus_spikes(spark, sf001):
     assert len(pdf) > 0
     assert ((pdf.bbp_baseline + pdf.bbp_spikes - pdf.bbp).abs() < 1e-12).all()
     assert (pdf.bbp_spikes >= -1e-15).all()
+
+
+def test_coastal_days_are_corrected_with_their_nights(spark, sf001):
+    from glissade.plans.optics import qc_fluorescence
+
+    pdf = qc_fluorescence(spark, sf001).toPandas()
+    assert not pdf.duplicated(["deployment", "mode", "time"]).any()
+    assert pdf.quench_depth.notna().any()
+    corrected = pdf.dropna(subset=["flr"])
+    assert (corrected.flr_qnch >= corrected.flr).all()
+    shallow = corrected.is_day.eq(True) & (corrected.depth <= corrected.quench_depth)
+    assert (corrected.flr_qnch > corrected.flr)[shallow].any()
+    assert (corrected.flr_qnch == corrected.flr)[~shallow].all()
