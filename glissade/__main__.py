@@ -43,6 +43,7 @@ PUBLISHERS = {
     "config-timelines": ("configs", "write_config_timelines"),
     "settings-timelines": ("configs", "write_settings_timelines"),
     "segments": ("segments", "write_segment_files"),
+    "bottle-calibration": ("calibration", "write_bottle_calibration"),
 }
 
 
@@ -108,7 +109,9 @@ def main(argv: list[str] | None = None) -> int:
             writer.parquet(args.out)
         return 0
     mod_name, fn_name = PUBLISHERS[args.family]
-    getattr(importlib.import_module(f"glissade.plans.{mod_name}"), fn_name)(spark, args.tables, args.out)
+    report = getattr(importlib.import_module(f"glissade.plans.{mod_name}"), fn_name)(spark, args.tables, args.out)
+    if report is not None:  # counts, repeated names or refused deployments
+        report.show(truncate=False)
     return 0
 
 
