@@ -60,3 +60,16 @@ def test_acoustics_requires_navigation_columns(spark):
     df = spark.createDataFrame([("d", "rt", None)], "deployment string, mode string, time timestamp")
     with pytest.raises(ValueError, match="impitch"):
         P.acoustics_rows(df.withColumn("x", F.lit(1)))
+
+
+def test_exports_refuse_deployments_without_attitude(spark, sf001, scratch):
+    from glissade.plans.products import write_acoustics_files
+
+    obs = spark.read.parquet(f"{sf001}/glider_obs.parquet")
+    # a made-up second deployment whose pitch sensor never reported
+    silent = obs.withColumns({"deployment": F.lit("silent"), "m_pitch": F.lit(None).cast("double")})
+    obs.unionByName(silent).write.parquet(f"{scratch}/glider_obs.parquet")
+    refused = write_acoustics_files(spark, scratch, f"{scratch}/out").collect()
+    assert refused and all(r.deployment == "silent" and r.missing == ["impitch"] for r in refused)
+    written = [r["product"] for r in spark.read.csv(f"{scratch}/out/gps").select("product").distinct().collect()]
+    assert written and not any(name.startswith("silent") for name in written)
