@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pieces of documents with their token ids, sequence and offset."""
-    pieces = packing.pack_documents(docs, tokenizer_file())
+    """Pieces of documents with their token ids, sequence and offset. Sequences follow the documents' training order."""
+    pieces = packing.pack_documents(docs, tokenizer_file(), schedules=schedules_in_turn)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -7,13 +7,16 @@ the next ones (deficit round-robin). How much a queue has given after any number
 stream tokens has a closed form, so each document finds its own place in the stream from
 its position in its queue alone. The work is one tokenizing pass, a small table of
 queue lengths per task, and one cutting pass; tokens are never shuffled.
+
+Documents stored in training order keep it: their sources' shares follow weight schedules
+from window to window, and each queue holds its documents in stored order.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glissade.llm.source_mixture import Schedule
 from glissade.operators.joins import join_small
 from glissade.session import scratch_folder
 
@@ -138,11 +142,66 @@ class Dealing:
             here, after = self.at_window(k), self.at_window(k + 1)
             n = min(end, after[queue]) - begin
             if n > 0:
-                yield k * self.window + sum(after[:queue]) - sum(here[:queue]) + begin - here[queue], n
+                yield sum(here) + sum(after[:queue]) - sum(here[:queue]) + begin - here[queue], n
                 begin += n
             k += 1
 
 
+class Demand:
+    """A schedule's share of its whole weight at any time from 0 to ``END``, in whole numbers that never fall."""
+
+    END = 1 << 40
+
+    def __init__(self, schedule: Schedule):
+        points = [(round(t * self.END), max(0, round(w * 1_000_000))) for t, w in schedule]
+        self.lines, self.whole = [], 0
+        for (t0, w0), (t1, w1) in zip(points, points[1:]):
+            if t1 > t0:
+                self.lines.append((t0, t1 - t0, w0, w1, self.whole))
+                self.whole += (w0 + w1) * (t1 - t0)
+        self.starts = [line[0] for line in self.lines]
+
+    def until(self, time: int) -> tuple[int, int]:
+        """(part, whole) of the weight up to ``time``. A schedule without weight is due at the end."""
+        if time >= self.END or not self.whole:
+            return int(time >= self.END), 1
+        begin, span, w0, w1, done = self.lines[max(0, bisect_right(self.starts, time) - 1)]
+        at = min(max(time - begin, 0), span)
+        return done + at * (2 * w0 * span + (w1 - w0) * at) // span, self.whole
+
+
+class ScheduledDealing(Dealing):
+    """Dealing in shares that follow weight schedules over the stream.
+
+    ``queues`` holds the tokens of each queue by schedule. A window ends at the time by which all schedules
+    together ask for its last token; times are interpolated between ``KNOTS`` known ones, so windows
+    may be slightly longer or shorter than ``window``.
+    """
+
+    KNOTS = 1024
+
+    def __init__(self, queues: Sequence[Mapping[tuple, int]], window: int):
+        self.queues, self.window, self.known = queues, window, {}
+        self.lengths = [sum(q.values()) for q in queues]
+        self.total = sum(self.lengths)
+        self.windows = -(-self.total // window)
+        self.demands = {s: Demand(s) for q in queues for s in q}
+        self.step = Demand.END // self.KNOTS
+        self.reached = [sum(self.at_time(i * self.step)) for i in range(self.KNOTS + 1)]
+
+    def at_time(self, time: int) -> list[int]:
+        """Tokens that each queue has given by ``time``."""
+        due = {s: d.until(time) for s, d in self.demands.items()}
+        return [sum(n * due[s][0] // due[s][1] for s, n in q.items()) for q in self.queues]
+
+    def _at_window(self, k: int) -> list[int]:
+        n = k * self.window
+        if n >= self.total:
+            return self.lengths
+        i = bisect_right(self.reached, n) - 1
+        return self.at_time(i * self.step + (n - self.reached[i]) * self.step // (self.reached[i + 1] - self.reached[i]))
+
+
 class Sequences:
     """Sequence number and offset of a stream position.
 
@@ -171,31 +230,44 @@ class Sequences:
             position, n = position + size, n - size
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Each document's ids (with ``end_id`` after them) and its place in its source's queue within the task.
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int, stretch: int | None = None) -> DataFrame:
+    """Each document's ids (with ``end_id`` after them) and its place in its source's queue.
 
-    Columns: doc_id, source, task, before (tokens of that source earlier in the task), tokens, ids.
+    Columns: doc_id, source, file, first, before (tokens of that source earlier in the same stretch), tokens, ids.
+    A stretch is named by ``file`` and ``first``. It is all that a task reads; or, if ``stretch`` is given, at
+    most about so many tokens of successive rows of a Parquet file, so that stretches sort in stored order.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         known, before = word_tokens(tokenizer), {}
-        task, end = TaskContext.get().partitionId(), end_id.to_bytes(known.width, "little")
+        end = end_id.to_bytes(known.width, "little")
+        now, first, last, held = None, 0, 0, 0
         for batch in batches:
             ids = [known.encode(t or "") + end for t in batch["text"].to_pylist()]
-            tokens, starts = [len(b) // known.width for b in ids], []
-            for source, n in zip(batch["source"].to_pylist(), tokens):
+            tokens, starts, firsts = [len(b) // known.width for b in ids], [], []
+            for source, n, file, row in zip(batch["source"].to_pylist(), tokens, batch["file"].to_pylist(), batch["row"].to_pylist()):
+                if file != now or not last <= row <= last + 1 or stretch and held >= stretch:
+                    now, first, held, before = file, row, 0, {}
+                last, held = row, held + n
                 starts.append(before.get(source, 0))
                 before[source] = starts[-1] + n
+                firsts.append(first)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["source"], pa.array([task] * len(ids), pa.int32()), pa.array(starts, pa.int64()),
+                [batch["doc_id"], batch["source"], batch["file"], pa.array(firsts, pa.int64()), pa.array(starts, pa.int64()),
                  pa.array(tokens, pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "source", "task", "before", "tokens", "ids"],
+                ["doc_id", "source", "file", "first", "before", "tokens", "ids"],
             )
 
-    plain = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
-    return plain.mapInArrow(run, "doc_id long, source string, task int, before long, tokens long, ids binary")
+    if stretch:
+        # Writers number their files; numbers of over five digits are longer, so names alone do not sort.
+        name = F.col("_metadata.file_name")
+        file, row = F.concat(F.lpad(F.regexp_extract(name, r"^part-(\d+)", 1), 10, "0"), name), F.col("_metadata.row_index")
+    else:
+        file, row = F.lit(""), F.spark_partition_id().cast("long")
+    plain = docs.select(
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"), file.alias("file"), row.alias("row")
+    )
+    return plain.mapInArrow(run, "doc_id long, source string, file string, first long, before long, tokens long, ids binary")
 
 
 def pack_documents(
@@ -206,6 +278,7 @@ def pack_documents(
     weights: Mapping[str | None, float] | None = None,
     end_id: int = 1,
     max_queues: int = 1000,
+    schedules: Callable[[list[str | None]], list[Schedule]] | None = None,
 ) -> DataFrame:
     """Pack the documents of a table (doc_id, text, source) into sequences of ``length`` tokens.
 
@@ -215,41 +288,56 @@ def pack_documents(
     ``weights`` are token shares per source (a source without one waits for the others);
     by default every mixture window has the sources' overall shares.
 
+    ``schedules`` instead lets the shares change over the stream: it gives the sources' weight schedules,
+    as for ``source_mixture.plan_mixture``. ``docs`` must then be read straight from Parquet files that were
+    written in training order, which each source keeps.
+
     A NULL or empty text is its end id alone; a NULL doc_id or source is kept, NULL being a source
     of its own; repeated rows are packed each; an empty table gives no rows. Other columns are
     ignored. The ``max_queues`` longest sources have their own queues; all others share one.
     """
-    spark = docs.sparkSession
+    if weights is not None and schedules is not None:
+        raise ValueError("give weights or schedules, not both")
+    spark, window = docs.sparkSession, length * window_sequences
     folder = scratch_folder(spark, "tokens")
-    tokenize(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(folder)
+    tokenize(docs, tokenizer, end_id, window if schedules else None).write.option("compression", "zstd").parquet(folder)
     coded = spark.read.parquet(folder)
 
-    by_task = coded.groupBy("source", "task").agg(F.sum("tokens").alias("tokens"))
-    longest = (
-        by_task.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-        .orderBy(F.desc("tokens"), F.asc_nulls_last("source")).limit(max_queues + 1).collect()
-    )
+    stretches = coded.groupBy("source", "file", "first").agg(F.sum("tokens").alias("tokens"))
+    by_source = stretches.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), F.asc_nulls_last("source"))
+    longest = (by_source if schedules else by_source.limit(max_queues + 1)).collect()
     names = [r["source"] for r in longest[:max_queues]]
     shared = len(longest) > max_queues
-    total = by_task.agg(F.sum("tokens")).first()[0] or 0
+    total = stretches.agg(F.sum("tokens")).first()[0] or 0
     lengths = [r["tokens"] for r in longest[:max_queues]]
     if shared:
         lengths.append(total - sum(lengths))
-    given = None if weights is None else [weights.get(n, 0.0) for n in names] + [0.0] * shared
-    dealing, sequences = Dealing(lengths, given, length * window_sequences), Sequences(total, length)
-
-    # Where each task's part of each queue begins: a table of (tasks x sources) rows.
+    if schedules:
+        sources = sorted((r["source"] for r in longest), key=lambda n: (n is None, n or ""))
+        planned = {n: tuple(map(tuple, s)) for n, s in zip(sources, schedules(sources))}
+        by_schedule: list[dict[tuple, int]] = [{} for _ in lengths]
+        for i, r in enumerate(longest):
+            queue, schedule = by_schedule[min(i, max_queues)], planned[r["source"]]
+            queue[schedule] = queue.get(schedule, 0) + r["tokens"]
+        dealing = ScheduledDealing(by_schedule, window)
+    else:
+        given = None if weights is None else [weights.get(n, 0.0) for n in names] + [0.0] * shared
+        dealing = Dealing(lengths, given, window)
+    sequences = Sequences(total, length)
+
+    # Where each stretch's part of each queue begins: a table of (stretches x sources) rows.
     queues = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "source string, queue int")
-    parts = by_task.join(F.broadcast(queues), by_task["source"].eqNullSafe(queues["source"]), "left").select(
-        by_task["source"].alias("part_source"), F.col("task").alias("part_task"), "tokens",
+    parts = stretches.join(F.broadcast(queues), stretches["source"].eqNullSafe(queues["source"]), "left").select(
+        stretches["source"].alias("part_source"), F.col("file").alias("part_file"), F.col("first").alias("part_first"), "tokens",
         F.coalesce("queue", F.lit(len(names))).alias("queue"),
     )
-    in_queue = Window.partitionBy("queue").orderBy("part_task", "part_source").rowsBetween(Window.unboundedPreceding, 0)
+    in_queue = Window.partitionBy("queue").orderBy("part_file", "part_first", "part_source").rowsBetween(Window.unboundedPreceding, 0)
     parts = parts.select(
-        "part_source", "part_task", "queue", (F.sum("tokens").over(in_queue) - F.col("tokens")).alias("part_start")
+        "part_source", "part_file", "part_first", "queue", (F.sum("tokens").over(in_queue) - F.col("tokens")).alias("part_start")
     )
     placed = join_small(
-        coded, parts, coded["source"].eqNullSafe(parts["part_source"]) & (coded["task"] == parts["part_task"])
+        coded, parts,
+        coded["source"].eqNullSafe(parts["part_source"]) & (coded["file"] == parts["part_file"]) & (coded["first"] == parts["part_first"]),
     ).select("doc_id", "queue", (F.col("part_start") + F.col("before")).alias("at"), "ids")
     width = word_tokens(tokenizer).width
 

@@ -72,6 +72,27 @@ def test_windows_keep_source_shares():
         assert taken.sum() == 100 and np.abs(taken - [70, 20, 10]).max() <= 2
 
 
+@pytest.mark.parametrize("max_queues", [1000, 1])
+def test_packing_follows_schedules_and_stored_order(spark, scratch, tokenizer, max_queues):
+    """Source a falls from weight 3 to 1 while b rises from 1 to 3; the files' sizes are not in their order."""
+    schedules = lambda names: [((0, 3), (1, 1)), ((0, 1), (1, 3))][: len(names)]
+    rows = [(i, "sea " * (5 + 90 * (i % 600 > 500)), "ab"[i % 2]) for i in range(3000)]
+    docs = documents(spark, rows)
+    docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/docs")
+    stored = spark.read.parquet(f"{scratch}/docs")
+    pieces = packing.pack_documents(stored, tokenizer, 64, 4, max_queues=max_queues, schedules=schedules).collect()
+    pieces.sort(key=lambda r: (r.sequence_id, r.offset))
+    total = sum(r.length for r in pieces)
+    assert total == sum(len(t.split()) + 1 for _, t, _ in rows)
+    seen, early = {0: [], 1: []}, [0, 0]
+    for r in pieces:
+        seen[r.doc_id % 2].append(r.doc_id)
+        if r.sequence_id * 64 < total / 4:
+            early[r.doc_id % 2] += r.length
+    assert all(ids == sorted(ids) for ids in seen.values())
+    assert abs(early[0] / sum(early) - 0.6875) < 0.02
+
+
 def test_empty_tables(spark, tokenizer):
     docs, labels = documents(spark, []), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert packing.pack_documents(docs, tokenizer).count() == 0
