@@ -11,32 +11,49 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glissade.llm.text import let
+from glissade.llm.text import free_name, let
 from glissade.operators.joins import join_small
 from glissade.session import checkpoint_root
 
 WORD = re.compile(r"[^\W_]+")
 STEM = 4  # letters that a word shares with its family
+FAMILY = "*"  # stands before a family's letters in tables of terms; no word holds it
 DRIFT = -0.03  # log odds of a word that the model has nothing on
 SCORED = "doc_id long, score double, passages array<struct<start:int,end:int,score:double>>"
 
 
 @dataclass
 class ToxicModel:
-    """Log odds of words and word families, and the extreme-value parameters of clean text."""
+    """Log odds of words and word families, and the extreme-value parameters of clean text.
+
+    A vocabulary too large for memory is a table instead, ``terms`` (term, odds), and the dictionaries are empty.
+    """
 
     base_rate: float = 0.0
     words: dict[str, float] = field(default_factory=dict)
     stems: dict[str, float] = field(default_factory=dict)
     decay: float = 1.0
+    terms: DataFrame | None = None
+
+    def holding(self, terms: Iterable[tuple[str, float]]) -> ToxicModel:
+        """This model with the given terms in memory."""
+        words, stems = {}, {}
+        for term, odds in terms:
+            if term.startswith(FAMILY):
+                stems[term[len(FAMILY) :]] = odds
+            else:
+                words[term] = odds
+        for word in words:
+            stems.setdefault(word[:STEM], 0.0)
+        return replace(self, words=words, stems=stems, terms=None)
 
     def hits(self, found: Sequence[str]) -> list[tuple[int, float]]:
         """(place, log odds) of the words that speak for toxic text."""
@@ -96,11 +113,11 @@ def distinct_contexts(count: Column, mask: Column) -> Column:
     return F.when(bits > 56, count.cast("double")).otherwise(F.least(count, -64 * F.log(1 - F.least(bits, F.lit(56)) / 64)))
 
 
-def fit_toxic_model(docs: DataFrame, labels: DataFrame, prior: float = 3.0, least_odds: float = 2.5, max_terms: int = 50_000) -> ToxicModel:
+def fit_toxic_model(docs: DataFrame, labels: DataFrame, prior: float = 3.0, least_odds: float = 2.5, in_memory: int = 100_000) -> ToxicModel:
     """Learn word log odds from all documents that ``labels`` (doc_id, toxic) covers.
 
     ``prior`` is the weight, in occurrences, of a word's family and of a family's corpus rate. The model keeps
-    the ``max_terms`` words and families with the highest log odds of at least ``least_odds``.
+    all words and families with log odds of at least ``least_odds``: up to ``in_memory`` of them in memory, more as a table.
     """
     checkpoint_root(docs.sparkSession)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").alias("known_id")).agg(
@@ -131,19 +148,18 @@ def fit_toxic_model(docs: DataFrame, labels: DataFrame, prior: float = 3.0, leas
     stems = counts.groupBy("stem").agg(F.sum(F.col("e1") / each).alias("s1"), F.sum(F.col("e0") / each).alias("s0")).select(
         "stem", ((F.col("s1") + prior * rate) / (F.col("s1") + F.col("s0") + prior)).alias("share")
     )
-    top = lambda df: df.where(F.col("odds") >= least_odds).orderBy(F.desc("odds"), df.columns[0]).limit(max_terms).collect()
-    families = {r[0]: r["odds"] for r in top(stems.select("stem", odds(F.col("share")).alias("odds")))}
+    families = stems.select(F.concat(F.lit(FAMILY), "stem").alias("term"), odds(F.col("share")).alias("odds"), F.lit(0).cast("long").alias("n0"))
     share = (F.col("e1") + prior * F.col("share")) / (F.col("e1") + F.col("e0") + prior)
-    rows = top(counts.where("e1 > 0").join(stems, "stem").select("word", odds(share).alias("odds"), "n0"))
-    model = ToxicModel(words={r["word"]: r["odds"] for r in rows}, stems=families)
-    for word in model.words:
-        model.stems.setdefault(word[:STEM], 0.0)
-    by_label = known.agg(F.avg("toxic")).first()[0]
-    model.base_rate = min(max(by_label, 1e-6), 0.5)
+    known_words = counts.where("e1 > 0").join(stems, "stem").select(F.col("word").alias("term"), odds(share).alias("odds"), "n0")
+    terms = known_words.union(families).where(F.col("odds") >= least_odds).checkpoint()
     # Clean text holds these words at these rates; one more, of middling odds, stands for those not seen yet.
-    scores = [(r["odds"], r["n0"] / all_clean) for r in rows if r["n0"]] + [(least_odds + 1, 1 / all_clean)]
-    model.decay = decay_rate(scores)
-    return model
+    # Words of nearly equal odds count together, so there are few rows whatever the vocabulary.
+    step = F.round("odds", 3)
+    rates = terms.where("n0 > 0").groupBy(step.alias("step")).agg(F.avg("odds").alias("odds"), F.sum("n0").alias("n0")).orderBy("step").collect()
+    scores = [(r["odds"], r["n0"] / all_clean) for r in rates] + [(least_odds + 1, 1 / all_clean)]
+    by_label = known.agg(F.avg("toxic")).first()[0]
+    model = ToxicModel(base_rate=min(max(by_label, 1e-6), 0.5), decay=decay_rate(scores), terms=terms.select("term", "odds"))
+    return model.holding(map(tuple, model.terms.collect())) if terms.count() <= in_memory else model
 
 
 def decay_rate(scores: Sequence[tuple[float, float]], drift: float = DRIFT) -> float:
@@ -175,6 +191,28 @@ def score_text(model: ToxicModel, text: str) -> tuple[float, list[dict]]:
     return score, [{"start": spans[hits[a][0]][0], "end": spans[hits[b][0]][1], "score": s} for a, b, s in segments]
 
 
+def with_terms(docs: DataFrame, model: ToxicModel) -> DataFrame:
+    """``docs`` and, as last column, the model's terms in each text: a struct of terms and odds, NULL if there are none.
+
+    It is NULL throughout if the model holds its terms in memory.
+    """
+    name, key = free_name(docs, "toxic_terms"), free_name(docs, "toxic_text")
+    if model.terms is None:
+        return docs.withColumn(name, F.lit(None).cast("struct<terms:array<string>,odds:array<double>>"))
+
+    @F.pandas_udf("array<string>")
+    def terms_of(texts: pd.Series) -> pd.Series:
+        found = [set(WORD.findall((t or "").lower())) for t in texts]
+        return pd.Series([[*words, *{FAMILY + w[:STEM] for w in words}] for words in found], dtype=object)
+
+    # Texts that share a hash get the terms of both, which changes neither's score.
+    text = F.col("text").cast("string")
+    each = docs.select(F.xxhash64(text).alias(key), F.explode(terms_of(text)).alias("term"))
+    held = join_small(each, model.terms, "term").groupBy(key).agg(F.collect_set(F.struct("term", "odds")).alias("t"))
+    held = held.select(key, F.struct(F.col("t.term").alias("terms"), F.col("t.odds").alias("odds")).alias(name))
+    return docs.withColumn(key, F.xxhash64(text)).join(held, key, "left").select(*docs.columns, name)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
     """(doc_id, score, passages) of every document of a table (doc_id, text).
 
@@ -183,22 +221,33 @@ def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
     and have no passages; a NULL doc_id is kept; repeated rows score alike. Other columns are ignored.
     """
 
+    looked_up, model = with_terms(docs.select("doc_id", "text"), model), replace(model, terms=None)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
         for batch in batches:
-            scored = [score_text(model, t.as_py() or "") for t in batch["text"]]
+            scored = [
+                score_text(model.holding(zip(k["terms"], k["odds"])) if k else model, t.as_py() or "")
+                for t, k in zip(batch["text"], batch["known"].to_pylist())
+            ]
             columns = [batch["doc_id"], pa.array([s for s, _ in scored], pa.float64()), pa.array([p for _, p in scored], kind)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "passages"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SCORED)
+    plain = looked_up.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col(looked_up.columns[-1]).alias("known"))
+    return plain.mapInArrow(run, SCORED)
 
 
 def keep_civil(docs: DataFrame, model: ToxicModel, threshold: float = 0.7) -> DataFrame:
     """The documents whose toxicity score is under ``threshold``, with all their columns."""
 
+    looked_up, model = with_terms(docs, model), replace(model, terms=None)
+    known = F.col(looked_up.columns[-1])
+
     @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([score_text(model, t or "")[0] for t in batch], dtype="float64")
+    def score(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(
+                [score_text(model if k is None else model.holding(zip(k, odds)), t or "")[0] for t, k, odds in zip(*batch)], dtype="float64"
+            )
 
-    return docs.where(score(F.col("text").cast("string")) < threshold)
+    return looked_up.where(score(F.col("text").cast("string"), known["terms"], known["odds"]) < threshold).select(*docs.columns)

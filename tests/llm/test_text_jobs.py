@@ -194,6 +194,21 @@ def test_held_out_toxicity_and_quality(spark):
         assert np.mean([(r.score >= 0.7) == (r[label] == 1) for r in rows]) > 0.95
 
 
+def test_toxicity_knows_all_words_however_many(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    docs = docs.union(docs.limit(3)).checkpoint()
+    scores, kept = [], []
+    for in_memory in (100_000, 1):
+        model = toxic_segments.fit_toxic_model(docs, labels, in_memory=in_memory)
+        assert (model.terms is None) == (in_memory > 1)
+        rows = toxic_segments.score_toxicity(docs, model).collect()
+        scores.append(sorted((r.doc_id, round(r.score, 9), len(r.passages)) for r in rows))
+        kept.append(sorted(r.doc_id for r in toxic_segments.keep_civil(docs, model).collect()))
+    assert scores[0] == scores[1] and kept[0] == kept[1]
+    assert 0 < len(kept[0]) < docs.count()
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 1, (300, 5)).round(1)
