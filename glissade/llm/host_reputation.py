@@ -8,6 +8,8 @@ upper bound of its posterior share of good pages is low, so hosts with few label
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,23 @@ from pyspark.sql import functions as F
 from glissade.llm.text import lower_ascii
 from glissade.operators.joins import join_small
 
-# Suffixes of two labels under which names are registered.
-WIDE_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+SUFFIX_LIST = "public_suffix_list.dat"  # from https://publicsuffix.org/list/
+
+
+@lru_cache(maxsize=1)
+def suffix_rules() -> list[tuple[str, int, bool]]:
+    """(name, labels, exception) of the public suffix list: hosts under ``name`` have a public suffix of so many labels.
+
+    Names with letters beyond ASCII are given as written and as in DNS.
+    """
+    rules = []
+    for line in resources.files(__package__).joinpath(SUFFIX_LIST).read_text("utf-8").splitlines():
+        rule = line.split("//")[0].strip()
+        if rule:
+            name = rule.removeprefix("!").removeprefix("*.")
+            labels = rule.count(".") + (not rule.startswith("!"))
+            rules += [(n, labels, rule.startswith("!")) for n in {name, name.encode("idna").decode()}]
+    return rules
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -38,11 +55,21 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def domain_and_suffix(host: Column) -> tuple[Column, Column]:
-    """The registered domain and the public suffix of a host."""
-    last = lambda n: F.substring_index(host, ".", -n)
-    wide = last(2).isin(*WIDE_SUFFIXES)
-    return F.when(wide, last(3)).otherwise(last(2)), F.when(wide, last(2)).otherwise(last(1))
+def with_domains(hosts: DataFrame) -> DataFrame:
+    """``hosts`` (host and other columns, one row per host) with each host's registered domain and public suffix.
+
+    The longest rule that fits counts, but exceptions come first; without a rule the last label is the suffix.
+    """
+    rules = suffix_rules()
+    table = hosts.sparkSession.createDataFrame(rules, "name string, labels int, exception boolean")
+    parts, most = F.split("host", r"\."), max(name.count(".") + 1 for name, _, _ in rules)
+    size = F.size(parts)
+    last = lambda n: F.array_join(F.slice(parts, F.greatest(size - n + 1, F.lit(1)), size), ".")
+    ends = F.transform(F.sequence(F.lit(1), F.least(size, F.lit(most))), last)
+    fitting = F.max(F.when(F.col("labels") <= size, F.struct("exception", "labels")))["labels"]
+    found = hosts.withColumn("name", F.explode(ends)).join(F.broadcast(table), "name", "left")
+    found = found.groupBy(*hosts.columns).agg(F.coalesce(fitting, F.lit(1)).alias("labels"))
+    return found.select(*hosts.columns, last(F.col("labels") + 1).alias("domain"), last(F.col("labels")).alias("suffix"))
 
 
 def prior_weight(groups: DataFrame) -> float:
@@ -60,8 +87,7 @@ def prior_weight(groups: DataFrame) -> float:
 
 def host_shares(hosts: DataFrame) -> DataFrame:
     """(host, share, spread) from labelled outcomes (host, n, good): posterior mean and spread of the share of good pages."""
-    domain, suffix = domain_and_suffix(F.col("host"))
-    hosts = hosts.withColumns({"domain": domain, "suffix": suffix}).checkpoint()
+    hosts = with_domains(hosts).checkpoint()
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).checkpoint()
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).checkpoint()
     n, good = suffixes.agg(F.sum("n"), F.sum("good")).first()

@@ -235,6 +235,17 @@ def test_url_rules_and_reputation(spark):
     ]
 
 
+def test_registered_domains_follow_the_public_suffix_list(spark):
+    want = {
+        "www.shop.co.in": ("shop.co.in", "co.in"), "a.b.com.cn": ("b.com.cn", "com.cn"), "me.github.io": ("me.github.io", "github.io"),
+        "x.y.example.com": ("example.com", "com"), "co.uk": ("co.uk", "co.uk"), "a.b.any.ck": ("b.any.ck", "any.ck"), "a.www.ck": ("www.ck", "ck"),
+        "kawasaki.jp": ("kawasaki.jp", "jp"), "a.b.unlisted": ("b.unlisted", "unlisted"), "a.xn--55qx5d.cn": ("a.xn--55qx5d.cn", "xn--55qx5d.cn"),
+        "localhost": ("localhost", "localhost"), "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h, 1, 0) for h in want], "host string, n long, good long")
+    assert {r.host: (r.domain, r.suffix) for r in host_reputation.with_domains(hosts).collect()} == want
+
+
 def test_licences_match_whatever_their_wording(spark):
     mit = dict(license_digests.KNOWN_LICENSES[:1])["MIT"]
     rows = [
