@@ -7,14 +7,25 @@ it, consists of.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glissade.llm.text import let
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©|all rights reserved\b)[^\n]*$"
+# Words that go on after "copyright" or "(c)" where a licence's own sentences are wrapped or numbered; years and holders do not.
+_PROSE = (
+    "also|and|are|disclaimer|doctrines|holders?|if|in|including|interest|is|laws?|license|licence|like|line|more|notices?|of|on|or|owners?|"
+    "ownership|patent|permission|resulting|statement|the software|then|those|to|treaty"
+)
+_CLAUSE = "representations|the licenses|under|you"
+COPYRIGHT_LINE = (
+    rf"(?m)^[^\p{{L}}\n]*(?:copyright\b[^\p{{L}}\p{{N}}\n]*(?!(?:{_PROSE})\b)[\p{{L}}\p{{N}}]"
+    rf"|\(c\)[^\p{{L}}\p{{N}}\n]*(?!(?:{_CLAUSE})\b)[\p{{L}}\p{{N}}]|©|all rights reserved\b)[^\n]*$"
+)
 # Spellings that licences use for one another: pattern and the form that both get.
 SPELLINGS = (
     (r"\blicence(s|d)?\b", "license$1"),
@@ -62,10 +73,8 @@ _ISC_DISCLAIMER = (
     "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER "
     "TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 )
-KNOWN_LICENSES: Sequence[tuple[str, str]] = (
+_NOTICES = (
     ("MIT", _MIT),
-    ("MIT", "MIT License\n" + _MIT),
-    ("MIT", "The MIT License (MIT)\n" + _MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -73,7 +82,6 @@ KNOWN_LICENSES: Sequence[tuple[str, str]] = (
     ("BSD-3-Clause", _BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
      "products derived from this software without specific prior written permission.\n" + _DISCLAIMER),
     ("ISC", _ISC + _ISC_DISCLAIMER),
-    ("ISC", "ISC License\n" + _ISC + _ISC_DISCLAIMER),
     ("0BSD", _ISC.split(", provided")[0] + ".\n" + _ISC_DISCLAIMER),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -82,6 +90,36 @@ KNOWN_LICENSES: Sequence[tuple[str, str]] = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 )
+_HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "BSD 2-Clause \"Simplified\" License", "BSD License"),
+    "BSD-3-Clause": (
+        "BSD 3-Clause License", "The BSD 3-Clause License", "BSD 3-Clause \"New\" or \"Revised\" License", "New BSD License", "BSD License"
+    ),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"),
+}
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _known_licenses() -> Iterator[tuple[str, str]]:
+    """Notices, short licences with and without heading and list numbers, and the full texts in ``licenses``.
+
+    A full text is known with and without the advice on its use that follows its terms.
+    """
+    for name, text in _NOTICES:
+        yield name, text
+        if "\n" in text:
+            for body in {text, re.sub(r"(?m)^\d\. ", "", text)}:
+                yield name, body
+                yield from ((name, f"{heading}\n{body}") for heading in _HEADINGS.get(name, ()))
+    for file in sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(_END)
+        yield from ((file.name.removesuffix(".txt"), t) for t in {text, terms, terms + end})
+
+
+KNOWN_LICENSES: Sequence[tuple[str, str]] = tuple(_known_licenses())
 
 
 def canonical(text: Column) -> Column:

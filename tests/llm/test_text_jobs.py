@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -256,6 +257,24 @@ def test_licences_match_whatever_their_wording(spark):
     assert got == {(1, 0, "MIT"), (2, 2, "Apache-2.0")}
 
 
+def test_full_licences_match_however_wrapped(spark):
+    known = {}
+    for name, text in license_digests.KNOWN_LICENSES:
+        known[name] = max(known.get(name, ""), text, key=len)
+    full = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "Unlicense", "CC0-1.0", "CC-BY-SA-4.0"]
+    rows = [(i, known[name], "a") for i, name in enumerate(full)]
+    want = {(i, name) for i, name in enumerate(full)}
+    short = {"MIT": "MIT License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License", "ISC": "ISC License"}
+    bodies = {name: text for name, text in reversed(license_digests.KNOWN_LICENSES) if len(text) > 500}
+    for name, heading in short.items():
+        for width in range(40, 100):
+            lines = [textwrap.fill(x, width) for x in bodies[name].split("\n")]
+            want.add((len(rows), name))
+            rows.append((len(rows), "\n".join([heading, "", "Copyright (c) 2020, Nobody", "Copyright Nobody Else", "All rights reserved.", "", *lines]), "a"))
+    found = license_digests.find_licenses(documents(spark, rows)).where("line = 0")
+    assert {(r.doc_id, r.license) for r in found.collect()} == want
+
+
 def test_preferences_share_their_prompt(spark):
     said = [(True, 0, "user", "hi"), (True, 1, "assistant", "hello"), (True, 1, "assistant", "hello"), (True, 2, "user", "and?"), (True, 3, "assistant", "yes")]
     other = [(False, *t[1:]) for t in said[:2]] + [(False, 2, "user", "and?"), (False, 3, "assistant", None)]
