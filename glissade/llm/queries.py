@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glissade.llm import (
-    host_reputation, license_digests, line_quality, nearest_vectors, packing, quality_rules, simhash, source_mixture, toxic_segments,
+    host_reputation, license_digests, line_quality, nearest_vectors, packing, phrase_mining, quality_rules, simhash, source_divergence,
+    source_mixture, toxic_segments,
 )
 from glissade.sources.tables import read_table
 
@@ -98,3 +99,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates that it belongs to."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrase_mining.find_phrases(read_table(spark, folder, "documents").select("lang", "text"))
+
+
+def compared_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources, and which terms set it apart."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents").select("lang", "source", "text"))
