@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glissade.llm import (
-    host_reputation, license_digests, line_quality, nearest_vectors, packing, phrase_mining, quality_rules, simhash, source_divergence,
-    source_mixture, toxic_segments,
+    host_reputation, license_digests, line_quality, main_text, nearest_vectors, packing, phrase_mining, quality_rules, simhash,
+    source_divergence, source_mixture, toxic_segments,
 )
 from glissade.sources.tables import read_table
 
@@ -109,3 +109,9 @@ def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def compared_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's words are from those of the other sources, and which terms set it apart."""
     return source_divergence.audit_sources(read_table(spark, folder, "documents").select("lang", "source", "text"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
