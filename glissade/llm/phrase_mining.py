@@ -188,7 +188,7 @@ def count_phrases(docs: DataFrame, least: int, budget: int) -> DataFrame:
     return spark.read.parquet(f"{folder}/nodes")
 
 
-def find_phrases(docs: DataFrame, least: int = 10, top: int = 2000, inside_percent: int = 50, budget: int = 2_000_000) -> DataFrame:
+def find_phrases(docs: DataFrame, least: int = 10, top: int = 2000, inside_percent: int = 50, budget: int = 1_000_000) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score) of each language's ``top`` phrases of two or three words.
 
     Words are lower-cased (A to Z) and stand between blanks; punctuation and line ends part phrases. A phrase with ``a``

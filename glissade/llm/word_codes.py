@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20  # text that is turned into words at a time; a longer text stands alone
+SLICE_BYTES = 2 << 20  # text that is turned into words at a time; a longer text stands alone
 LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[ord("A") : ord("Z") + 1] += 32
 
