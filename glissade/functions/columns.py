@@ -70,11 +70,9 @@ def season_label(project: Column, year: Column, month: Column, split_project: st
     Months 1-7 belong to the season that began the year before.  A year or month
     that is no number gives NULL.
     """
-    y = year.try_cast("int")
-    austral = F.when(
-        month.try_cast("int") <= 7,
-        F.format_string("%d-%02d", y - 1, y % 100),
-    ).otherwise(F.format_string("%d-%02d", y, (y + 1) % 100))
+    y, m = year.try_cast("int"), month.try_cast("int")
+    first = F.when(m <= 7, y - 1).when(m > 7, y)
+    austral = F.when(first.isNotNull(), F.format_string("%d-%02d", first, (first + 1) % 100))
     return F.when(project == F.lit(split_project), austral).otherwise(y.cast("string"))
 
 

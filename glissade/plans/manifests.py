@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glissade.functions.columns import PROJECTS, basename, dirname, season_label
+from glissade.functions.columns import PROJECTS, basename, season_label
 from glissade.operators.joins import join_small
 from glissade.operators.stats import exact_quantiles
 from glissade.session import use_utc
@@ -40,53 +40,45 @@ def cache_of(crc: Column) -> Column:
     return F.concat(F.lit("cache/"), F.lower(crc), F.lit(".cac"))
 
 
-def plan_segment_conversion(files: DataFrame) -> DataFrame:
-    """Pair flight with science files, resolve header cache files and give each segment's status."""
-    name = basename("path")
-    stem = F.regexp_extract(name, r"^(.*)\.([^.]*)$", 1)
-    suffix = F.regexp_extract(name, r"^(.*)\.([^.]*)$", 2)
-    f = files.select(
-        "path", "head", dirname("path").alias("folder"), stem.alias("stem"), suffix.alias("suffix")
-    )
-    under = F.col("path").startswith("sfmc/") | F.col("path").startswith("cards/")
-    is_flight = F.col("suffix").isin(*SEGMENT_PAIRS) | F.col("suffix").isin(*[s.upper() for s in SEGMENT_PAIRS])
-    flight = f.filter(under & is_flight)
-    sci_for = F.lit(None).cast("string")
-    for fl, sc in SEGMENT_PAIRS.items():
-        sci_for = F.when(F.col("suffix") == fl, F.lit(sc)).when(F.col("suffix") == fl.upper(), F.lit(sc.upper())).otherwise(sci_for)
-    flight = flight.withColumn("_sci_suffix", sci_for)
-    science = f.select(
-        F.col("path").alias("science_path"),
-        F.col("folder").alias("_sfolder"),
-        F.col("stem").alias("_sstem"),
-        F.col("suffix").alias("_ssuffix"),
-        cache_of(header_tag(F.col("head"), "sensor_list_crc")).alias("_scache"),
-    )
-    j = flight.join(
-        science,
-        (flight["folder"] == science["_sfolder"])
-        & (flight["stem"] == science["_sstem"])
-        & (flight["_sci_suffix"] == science["_ssuffix"]),
-        "left",
-    )
-    j = j.withColumn("full_filename", header_tag(F.col("head"), "full_filename")).withColumn(
-        "sensor_list_crc", header_tag(F.col("head"), "sensor_list_crc")
+def conversion_files(files: DataFrame) -> DataFrame:
+    """What segment conversion needs of a listing: flight, science and cache files, by ``kind``, with their header tags.
+
+    ``flight_path`` is the path that the flight file of a science file has: same folder and stem, and the flight suffix in the
+    same case. Flight and cache files have their own path there.
+    """
+    partners = {science: flight for flight, science in SEGMENT_PAIRS.items()} | {flight: flight for flight in SEGMENT_PAIRS}
+    partners |= {s.upper(): f.upper() for s, f in partners.items()}
+    suffix = F.substring_index("path", ".", -1)
+    flight_suffix = F.element_at(F.create_map(*[F.lit(x) for pair in partners.items() for x in pair]), suffix)
+    segment = F.col("path").rlike(r"^(sfmc|cards)/(.*/)?[^/]*\.[^./]*$") & suffix.isin(*partners)
+    kind = F.when(F.col("path").startswith("cache/"), "cache").when(segment, F.when(suffix == flight_suffix, "flight").otherwise("science"))
+    stem = F.expr("left(path, length(path) - length(substring_index(path, '.', -1)))")
+    return files.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
+        F.when(F.col("kind") == "cache", F.col("path")).otherwise(F.concat(stem, flight_suffix)).alias("flight_path"),
+        "kind",
+        "path",
+        "modification_time",
+        header_tag(F.col("head"), "full_filename").alias("full_filename"),
+        header_tag(F.col("head"), "sensor_list_crc").alias("sensor_list_crc"),
     )
-    j = j.withColumn("_cache", cache_of(F.col("sensor_list_crc")))
+
+
+def conversion_status(segments: DataFrame, caches: DataFrame) -> DataFrame:
+    """Status and output name of segments (flight_path, science_path, full_filename, sensor_list_crc, science_crc), given the
+    paths of the cache files that exist."""
     # many segments share one cache file, so the few cache files go to the segments
-    caches = files.filter(F.col("path").startswith("cache/")).select("path").distinct()
+    j = segments.withColumns({"_cache": cache_of(F.col("sensor_list_crc")), "_scache": cache_of(F.col("science_crc"))})
     j = join_small(j, caches.select(F.col("path").alias("_cache"), F.lit(True).alias("_fc")), "_cache", "left")
     j = join_small(j, caches.select(F.col("path").alias("_scache"), F.lit(True).alias("_sc")), "_scache", "left")
     cache_found = F.col("_fc").isNotNull()
-    failed = F.col("head").isNull() | F.col("full_filename").isNull() | F.col("sensor_list_crc").isNull() | ~cache_found
+    failed = F.col("full_filename").isNull() | F.col("sensor_list_crc").isNull() | ~cache_found
     status = F.when(failed, "failed").when(F.col("science_path").isNotNull() & F.col("_sc").isNotNull(), "merged").otherwise(
         "flight_only"
     )
-    out_name = F.concat(
-        F.translate(F.lower(F.col("full_filename")), "-", "_"), F.lit("_"), F.lower(F.col("suffix")), F.lit(".dat")
-    )
+    suffix = F.substring_index(F.col("flight_path"), ".", -1)
+    out_name = F.concat(F.translate(F.lower(F.col("full_filename")), "-", "_"), F.lit("_"), F.lower(suffix), F.lit(".dat"))
     return j.select(
-        F.col("path").alias("flight_path"),
+        "flight_path",
         "science_path",
         "full_filename",
         "sensor_list_crc",
@@ -96,6 +88,16 @@ def plan_segment_conversion(files: DataFrame) -> DataFrame:
     )
 
 
+def plan_segment_conversion(files: DataFrame) -> DataFrame:
+    """Pair flight with science files, resolve header cache files and give each segment's status."""
+    found = conversion_files(files)
+    science = found.filter("kind = 'science'").select(
+        "flight_path", F.col("path").alias("science_path"), F.col("sensor_list_crc").alias("science_crc")
+    )
+    segments = found.filter("kind = 'flight'").select("flight_path", "full_filename", "sensor_list_crc").join(science, "flight_path", "left")
+    return conversion_status(segments, found.filter("kind = 'cache'").select("path").distinct())
+
+
 def segment_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Decoding plan of raw segment files: partner, header tags, cache lookup, output name and status."""
     return plan_segment_conversion(listing(spark, root))
@@ -218,7 +220,9 @@ def plan_archive_sync(files: DataFrame, deployments: DataFrame) -> DataFrame:
     inc = inc.join(proj, "deployment", "left")
     date = F.split_part(F.col("deployment"), F.lit("-"), F.lit(2))
     season = season_label(F.col("project"), F.substring(date, 1, 4), F.substring(date, 5, 2))
-    base = F.concat_ws("/", F.lit("archive"), F.col("project"), season, F.col("deployment"))
+    # files of deployments without a valid date have no archive folder
+    dated = F.when(date.rlike(r"^\d{8}$") & F.try_to_timestamp(date, F.lit("yyyyMMdd")).isNotNull(), season)
+    base = F.concat(F.lit("archive/"), F.col("project"), F.lit("/"), dated, F.lit("/"), F.col("deployment"))
     target = (
         F.when(F.col("kind") == "cache", F.concat(F.lit("cache/"), name))
         .when(F.col("kind") == "segment", F.concat(base, F.lit("/data/binary/rt/"), name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glissade.operators.clean import clean_series
 from glissade.operators.joins import asof_nearest, interval_join
 from glissade.operators.profiles import (
     KEYS,
@@ -14,9 +15,9 @@ from glissade.operators.profiles import (
     number_dives as number_profile_dives,
     profile_positions,
 )
-from glissade.operators.series import BUCKET
+from glissade.operators.series import BUCKET, with_time_bucket
 from glissade.plans.timeseries import CLEANED_SERIES_SQL, INTERPOLATE_POSITION_SQL, cleaned, navigation_series
-from glissade.session import use_utc
+from glissade.session import checkpoint_root, use_utc
 from glissade.sources.tables import read_table
 
 
@@ -66,10 +67,19 @@ def series_with_dive(
 
 
 def select_dive(spark: SparkSession, root: str, n: float = 10.0) -> DataFrame:
-    """Observations of dive ``n`` in every deployment and mode."""
+    """Observations of dive ``n`` in every deployment and mode.
+
+    The dive's times filter the scan, and each deployment's own times the rows, before anything is cleaned.
+    """
     cols = ["depth", "sci_water_temp", "salinity"]
-    x = series_with_dive(spark, root, columns=cols, interpolate={}).filter(F.col("dive") == F.lit(float(n)))
-    return x.select("deployment", "mode", "time", "dive", "depth", "sci_water_temp", "salinity")
+    checkpoint_root(spark)
+    numbered = dives(spark, root)
+    wanted = numbered.filter(F.col("dive") == F.lit(float(n))).select(*KEYS, "start_time", "end_time").checkpoint()
+    first, last = wanted.agg(F.min("start_time"), F.max("end_time")).first()
+    obs = read_table(spark, root, "glider_obs").filter(F.col("time").between(F.lit(first), F.lit(last)))
+    obs = interval_join(with_time_bucket(obs), wanted, KEYS, how="left_semi").drop(BUCKET)
+    x = assign_dive(clean_series(obs, columns=cols, interpolate={}, keep_bucket=True), numbered)
+    return x.filter(F.col("dive") == F.lit(float(n))).select(*KEYS, "time", "dive", *cols)
 
 
 SELECT_DIVE_SQL = f"""

@@ -7,7 +7,10 @@ deployment and mode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glissade.functions.columns import SENSORS, decimal_degrees
@@ -20,7 +23,7 @@ from glissade.operators.clean import (
     nan_as_null,
 )
 from glissade.operators.series import DEFAULT_BUCKET_SECONDS
-from glissade.session import use_utc
+from glissade.session import checkpoint_root, use_utc
 from glissade.sources.tables import read_if_exists, read_table
 
 _NAN_FREE = ",\n    ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in SENSORS)
@@ -174,13 +177,51 @@ def slice_time_rows(df: DataFrame, start: str, end: str, time_col: str = "time")
     return df.filter((t >= lo) & upper)
 
 
+def anchored_range(obs: DataFrame, start: str, end: str, margin_days: int = 1) -> DataFrame:
+    """The observations of a time range, with as many before and after it as interpolation inside the range needs.
+
+    An interpolated value rests on the nearest rows with a value, which may lie outside the range.  Each side is extended, at
+    first by ``margin_days`` and then twice as far each time, until every series with rows in
+    the range has such a row there for every column, or has none further out.  Only these
+    times are read, but for one pass that finds the first and last value of each column.
+    """
+    (lo, _), (hi, _) = parse_bound(start, False), parse_bound(end, True)
+    first, last = obs.sparkSession.range(1).select(lo, hi).first()
+    if first is None or last is None:
+        return obs.limit(0)
+    checkpoint_root(obs.sparkSession)
+    sources = list(INTERPOLATED.values())
+    narrow = drop_epoch_zero(nan_as_null(obs.select(*SERIES_KEYS, "time", "source_file", "line_no", *sources)))
+    known = [F.when(F.col(c).isNotNull(), F.col("time")) for c in sources]
+    spans = narrow.groupBy(*SERIES_KEYS).agg(
+        F.max(F.col("time").between(F.lit(first), F.lit(last))).alias("inside"),
+        *[f(t).alias(f"{side}_{c}") for c, t in zip(sources, known) for f, side in ((F.min, "from"), (F.max, "to"))],
+    ).filter("inside").checkpoint()
+
+    def bound(edge: datetime, step: int) -> datetime:
+        """How far out the rows must go on one side."""
+        side, days = ("from" if step < 0 else "to"), margin_days
+        while True:
+            out = edge + timedelta(days=step * days)
+            near = sorted((edge, out))
+            rows = dedup_keep_last(narrow.filter(F.col("time").between(*map(F.lit, near)) & (F.col("time") != F.lit(edge))), [*SERIES_KEYS, "time"])
+            found = rows.groupBy(*SERIES_KEYS).agg(*[F.count(c).alias(f"n_{c}") for c in sources])
+            beyond = lambda c: F.col(f"{side}_{c}") < F.lit(out) if step < 0 else F.col(f"{side}_{c}") > F.lit(out)
+            wanting = [beyond(c) & (F.coalesce(f"n_{c}", F.lit(0)) == 0) for c in sources]
+            if spans.join(found, list(SERIES_KEYS), "left").filter(reduce(Column.__or__, wanting)).isEmpty():
+                return out
+            days *= 2
+
+    return obs.filter(F.col("time").between(F.lit(bound(first, -1)), F.lit(bound(last, 1))))
+
+
 def slice_time(spark: SparkSession, root: str, start: str = "2023-12-01", end: str = "2023-12-03") -> DataFrame:
     """Cleaned rows inside an inclusive time range (a date end covers that whole day).
 
-    The range is applied after cleaning, since the interpolated columns depend
-    on neighbours outside it.
+    Only the range and the neighbours that its interpolated values rest on are cleaned.
     """
-    return slice_time_rows(cleaned(spark, root), start, end)
+    use_utc(spark)
+    return slice_time_rows(clean_series(anchored_range(read_table(spark, root, "glider_obs"), start, end)), start, end)
 
 
 SLICE_TIME_SQL = f"""
@@ -349,7 +390,8 @@ def write_raw_checkpoint(obs: DataFrame, profiles: DataFrame, out: str, clobber:
 
     One decision covers both tables: a (deployment, mode) already present in
     the stored observations is kept as it is unless ``clobber`` is set; new
-    ones are added.  Only the partitions written are replaced.
+    ones are added.  Only the partitions written are replaced.  Observations are written
+    last, so a run that ends early stores both again.
     """
     spark = obs.sparkSession
     keys = list(SERIES_KEYS)
@@ -359,7 +401,7 @@ def write_raw_checkpoint(obs: DataFrame, profiles: DataFrame, out: str, clobber:
             done = existing.select(*keys).distinct()
             obs = obs.join(done, keys, "left_anti")
             profiles = profiles.join(done, keys, "left_anti")
-    for df, name in ((obs, "observations"), (profiles, "profiles")):
+    for df, name in ((profiles, "profiles"), (obs, "observations")):
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(f"{out}/{name}")
 
 

@@ -3,10 +3,13 @@
 Each job reads a Parquet folder as a stream and handles every micro-batch in
 ``foreachBatch`` with idempotent, partition-scoped overwrites:
 
-* a batch's own input is stored under ``batch_id=N`` (a replay rewrites the
-  same partition, so nothing is stored twice);
-* only the keys the batch touched are recomputed and their output partitions
-  replaced (dynamic partition overwrite).
+* a batch's own results are stored under ``batch_id=N`` (a replay rewrites the
+  same partition, so nothing is stored twice), and the latest result of each
+  key counts;
+* what must be remembered between batches, such as a segment that waits for its
+  partner, is Spark's streaming state;
+* of tables that a batch changes, only the partitions it touched are read and
+  replaced.
 
 The stream checkpoint makes a restart resume where it stopped; running with
 ``availableNow`` processes everything present and then stops.
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from glissade.operators.clean import INTERPOLATED, dedup_keep_last, drop_epoch_zero, nan_as_null
 from glissade.operators.series import BUCKET, interpolate_time, with_time_bucket
 from glissade.plans.imagery import jpg_images, preferred_modes, tag_images
-from glissade.plans.manifests import cache_of, header_tag, plan_segment_conversion
+from glissade.plans.manifests import conversion_files, conversion_status
 from glissade.plans.timeseries import clean_navigation
 from glissade.sources.segments import decode_segments, latest_versions
 from glissade.session import checkpoint_root
@@ -33,6 +36,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return read_if_exists(spark, path) is not None
 
 
+def only_keys(df: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+    """The rows of a table partitioned by ``keys`` whose keys are in ``wanted``; no other partition is listed in the scan.
+
+    The wanted partitions are named in the filter. There are no more of them than partitions that a batch writes.
+    """
+    name = F.to_json(F.struct(*[F.col(k).cast("string").alias(k) for k in keys]))
+    names = [r[0] for r in wanted.select(name).distinct().collect()]
+    return df.filter(name.isin(names))
+
+
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return read_if_exists(spark, path)
 
@@ -47,8 +60,12 @@ def run_stream(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Process every file present under ``source`` with ``handle`` and stop (resumable)."""
+    """Process every file present under ``source`` with ``handle`` and stop (resumable).
+
+    ``prepare`` may aggregate the stream: ``handle`` then gets the groups that a batch changed, over all rows so far.
+    """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if source.endswith(".parquet"):
@@ -57,9 +74,11 @@ def run_stream(
         source = source[:-1] + "[t]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
     q = (
-        reader.parquet(source)
+        (prepare(stream) if prepare else stream)
         .writeStream.foreachBatch(handle)
+        .outputMode("update" if prepare else "append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -73,37 +92,27 @@ def run_stream(
 def ingest_segments(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the decoded observation table current as segment files are written or rewritten.
 
-    A file's rows live in the partition of its path key together with the
-    version they came from; a newer version replaces that partition, and the
-    current table keeps only rows of each path's latest version (so a rewrite
-    that lost all its data rows leaves none).  Returns the current table.
+    A batch decodes the files it brings and stores their rows and versions; it reads nothing older, and there is one folder per
+    batch however many files come. Of each path the latest version counts, so a
+    rewrite that lost all its data rows leaves none.  Returns the current table.
     """
     rows_path, versions_path = f"{out}/rows", f"{out}/versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        latest = latest_versions(batch)
-        current = _read_if_exists(s, versions_path)
-        if current is not None:
-            cur = current.select("path", F.col("modification_time").alias("_cur"))
-            latest = latest.join(cur, "path", "left").filter(
-                F.col("_cur").isNull() | (F.col("modification_time") > F.col("_cur"))
-            ).drop("_cur")
-        latest = latest.withColumn("file_key", F.sha1("path")).persist()
-        version = latest.select("path", "modification_time")
-        decoded = decode_segments(latest.drop("file_key")).join(version, "path").withColumn("file_key", F.sha1("path"))
-        _overwrite_partitions(decoded, rows_path, "file_key")
-        _overwrite_partitions(latest.select("path", "modification_time", "file_key"), versions_path, "file_key")
+        latest = latest_versions(batch).persist()
+        versions = latest.select("path", "modification_time")
+        decoded = decode_segments(latest).join(versions, "path")
+        _overwrite_partitions(decoded.withColumn("batch_id", F.lit(batch_id).cast("long")), rows_path, "batch_id")
+        _overwrite_partitions(versions.withColumn("batch_id", F.lit(batch_id).cast("long")), versions_path, "batch_id")
         latest.unpersist()
 
     run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger)
-    versions = _read_if_exists(spark, versions_path)
-    rows = _read_if_exists(spark, rows_path)
+    versions, rows = _read_if_exists(spark, versions_path), _read_if_exists(spark, rows_path)
     if rows is None:  # no file has had a data row yet
         source_files = spark.read.parquet(source).limit(0)
         return decode_segments(source_files)
-    rows, versions = rows.drop("file_key"), versions.select("path", "modification_time")
-    return rows.join(versions, ["path", "modification_time"], "left_semi").drop("modification_time")
+    current = versions.groupBy("path").agg(F.max(F.struct("modification_time", "batch_id")).alias("v")).select("path", "v.*")
+    return rows.join(current, ["path", "modification_time", "batch_id"], "left_semi").drop("modification_time", "batch_id")
 
 
 # --- observation rows ----------------------------------------------------------
@@ -133,11 +142,11 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
         if new.isEmpty():
             return
         _overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), raw_path, *day_keys, "batch_id")
-        touched = new.select(*day_keys).distinct()
-        raw = s.read.parquet(raw_path).drop("batch_id").join(touched, day_keys, "left_semi")
+        touched = new.select(*day_keys).distinct().checkpoint()
+        raw = only_keys(s.read.parquet(raw_path), day_keys, touched).drop("batch_id")
         rows = dedup_keep_last(nan_as_null(raw.drop("day")), [*keys, "time"]).withColumn("day", F.to_date("time"))
         _overwrite_partitions(rows, rows_path, *day_keys)
-        day_rows = s.read.parquet(rows_path).join(touched, day_keys, "left_semi")
+        day_rows = only_keys(s.read.parquet(rows_path), day_keys, touched)
         marks = []
         for c in sources:
             t = F.when(F.col(c).isNotNull(), F.col("time"))
@@ -147,7 +156,8 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
 
         # span of days whose interpolated values can change, per (deployment, mode)
         span = touched.groupBy(*keys).agg(F.min("day").alias("_t0"), F.max("day").alias("_t1"))
-        anchors = s.read.parquet(anchors_path).join(span, keys)
+        all_anchors = only_keys(s.read.parquet(anchors_path), keys, touched)
+        anchors = all_anchors.join(span, keys)
         bounds = []
         for c in sources:
             bounds.append(F.max(F.when((F.col("day") < F.col("_t0")) & F.col(f"_lt_{c}").isNotNull(), F.col("day"))).alias(f"_lo_{c}"))
@@ -159,7 +169,7 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
         span = span.checkpoint()
 
         # carry rows: last anchor before the span and first after it, per column
-        outside = s.read.parquet(anchors_path).join(span, keys)
+        outside = all_anchors.join(span, keys)
         carry_aggs = []
         for c in sources:
             before = F.when(F.col("day") < F.col("_lo"), F.col(f"_lt_{c}"))
@@ -175,13 +185,8 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
                 )
                 carry_rows = part if carry_rows is None else carry_rows.unionByName(part, allowMissingColumns=True)
 
-        rows_in_span = (
-            s.read.parquet(rows_path)
-            .join(span, keys)
-            .filter((F.col("day") >= F.col("_lo")) & (F.col("day") <= F.col("_hi")))
-            .drop("_lo", "_hi")
-            .withColumn("_carry", F.lit(False))
-        )
+        days = outside.filter((F.col("day") >= F.col("_lo")) & (F.col("day") <= F.col("_hi")))
+        rows_in_span = only_keys(s.read.parquet(rows_path), day_keys, days).withColumn("_carry", F.lit(False))
         x = rows_in_span.unionByName(carry_rows, allowMissingColumns=True)
         x = interpolate_time(with_time_bucket(x), INTERPOLATED, keys)
         series = x.filter(~F.col("_carry")).drop("_carry", BUCKET)
@@ -202,39 +207,38 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
 # --- raw segment arrivals ------------------------------------------------------
 
 
-def pair_late(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the segment conversion plan current as raw files arrive.
+def arrived_segments(files: DataFrame) -> DataFrame:
+    """What has arrived of each segment, by the path of its flight file: the latest flight and science file, or NULL.
 
-    Flight files appear at once as flight-only (or failed) plans and are
-    upgraded when their science file or cache file arrives; there is no limit
-    on the wait.  A batch re-plans only the folders it added files to and the
-    folders whose segment headers name a cache file that arrived in it.
+    On a stream this is the state that remembers segments whose partner is missing, for as long as it takes. A cache
+    file has a row of its own, with neither.
     """
-    listing_path, plan_path = f"{out}/listing", f"{out}/plan"
-    folder_of = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
+    part = lambda kind: F.max(F.when(F.col("kind") == kind, F.struct("modification_time", "path", "full_filename", "sensor_list_crc"))).alias(kind)
+    return conversion_files(files).groupBy("flight_path").agg(part("flight"), part("science"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), listing_path, "batch_id")
-        files = s.read.parquet(listing_path).drop("batch_id").dropDuplicates(["path"]).withColumn("_folder", folder_of)
-        arrived_caches = batch.filter(F.col("path").startswith("cache/")).select(F.col("path").alias("_cache"))
-        named = files.filter(F.col("head").isNotNull()).select(
-            "_folder", cache_of(header_tag(F.col("head"), "sensor_list_crc")).alias("_cache")
-        )
-        touched = (
-            batch.select(folder_of.alias("_folder"))
-            .unionByName(named.join(arrived_caches, "_cache", "left_semi").select("_folder"))
-            .distinct()
-        )
-        scope = files.join(touched, "_folder", "left_semi").unionByName(files.filter(F.col("path").startswith("cache/")))
-        plan = plan_segment_conversion(scope.drop("_folder").dropDuplicates(["path"]))
-        plan = plan.withColumn("folder", F.regexp_extract(F.col("flight_path"), r"^(.*)/[^/]*$", 1))
-        _overwrite_partitions(plan, plan_path, "folder")
 
-    run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger)
-    if not _exists(spark, plan_path):
-        return plan_segment_conversion(spark.read.parquet(source).limit(0))
-    return spark.read.parquet(plan_path).drop("folder")
+def pair_late(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the segment conversion plan current as raw files arrive.
+
+    Flight files appear at once as flight-only (or failed) plans and are upgraded when their science file or cache file
+    arrives; there is no limit on the wait.  A batch reads its own files and their segments' state, and stores the segments that
+    it changed. Which cache files exist is looked up when the plan is read, so that a cache file that thousands of segments wait for changes one row.
+    """
+    changes_path = f"{out}/changes"
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        _overwrite_partitions(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), changes_path, "batch_id")
+
+    run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger, prepare=arrived_segments)
+    changes = _read_if_exists(spark, changes_path)
+    if changes is None:
+        changes = arrived_segments(spark.read.parquet(source).limit(0)).withColumn("batch_id", F.lit(0).cast("long"))
+    latest = changes.groupBy("flight_path").agg(F.max_by(F.struct("flight", "science"), "batch_id").alias("s")).select("flight_path", "s.*")
+    segments = latest.filter(F.col("flight").isNotNull()).select(
+        "flight_path", F.col("science.path").alias("science_path"), "flight.full_filename", "flight.sensor_list_crc",
+        F.col("science.sensor_list_crc").alias("science_crc"),
+    )
+    return conversion_status(segments, latest.filter(F.col("flight_path").startswith("cache/")).select(F.col("flight_path").alias("path")))
 
 
 # --- camera images ------------------------------------------------------------
@@ -262,4 +266,8 @@ def stream_images(
         _overwrite_partitions(tagged, images_path, "batch_id")
 
     run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger)
-    return spark.read.parquet(images_path).drop("batch_id")
+    tagged = _read_if_exists(spark, images_path)
+    if tagged is None:  # no image has arrived yet
+        images = jpg_images(spark.read.parquet(source).limit(0)).select("deployment", "path", "img_file", "img_dt")
+        return tag_images(images, spark.read.parquet(series_path))
+    return tagged.drop("batch_id")

@@ -147,3 +147,45 @@ def test_first_batch_without_usable_rows(spark, sf001, scratch):
     table = spark.createDataFrame(files, "path string, content string").withColumn("modification_time", F.lit("2023-01-01").cast("timestamp"))
     table.select("path", "modification_time", "content").write.parquet(f"{scratch}/files")
     assert ingest_segments(spark, f"{scratch}/files", f"{scratch}/decoded").count() == 0
+
+
+def test_pair_late_in_any_order_with_restarts(spark, odd, scratch):
+    """Files arrive in random order over several runs; no batch but its own input is read again."""
+    from glissade.plans.manifests import segment_conversion
+
+    table = spark.read.parquet(f"{odd}/file_listing.parquet")
+    paths = _split(spark, table, F.xxhash64("path", F.lit(3)), os.path.join(scratch, "parts"), parts=5)
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for arrived in (paths[3:], paths[:1], paths[1:3]):
+        _arrive(arrived, source)
+        got = jobs.pair_late(spark, source, out, max_files_per_trigger=1)
+    assert_frames_match(spark_pdf(got), spark_pdf(segment_conversion(spark, odd)), ["flight_path"])
+    assert len([d for d in os.listdir(f"{out}/changes") if d.startswith("batch_id=")]) == 5
+
+
+def test_only_wanted_partitions_are_scanned(spark, scratch):
+    day = F.date_add(F.lit("2023-01-01"), (F.col("id") / 4).cast("int"))
+    days = spark.range(40).select((F.col("id") % 4).cast("string").alias("deployment"), day.alias("day"), "id")
+    days.write.partitionBy("deployment", "day").parquet(f"{scratch}/rows")
+    read = jobs.only_keys(spark.read.parquet(f"{scratch}/rows"), ["deployment", "day"], days.filter("id IN (5, 9)"))
+    assert sorted(r.id for r in read.collect()) == [5, 9]
+    scans = [n for n in _nodes(read._jdf.queryExecution().executedPlan()) if "FileSourceScan" in n.getClass().getSimpleName()]
+    assert [n.metrics().apply("numFiles").value() for n in scans] == [2]
+
+
+def _nodes(plan):
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return _nodes(plan.executedPlan())
+    children = plan.children()
+    return [plan] + [n for i in range(children.size()) for n in _nodes(children.apply(i))]
+
+
+def test_image_stream_without_images(spark, sf001, scratch):
+    listed = spark.read.parquet(f"{sf001}/camera_images.parquet")
+    listed.filter(~F.lower("path").endswith(".jpg")).limit(0).write.parquet(f"{scratch}/in")
+    obs = spark.read.parquet(f"{sf001}/glider_obs.parquet").limit(100)
+    first = jobs.stream_images(spark, f"{scratch}/in", obs, f"{scratch}/out")
+    assert first.count() == 0
+    listed.limit(50).write.mode("append").parquet(f"{scratch}/in")
+    later = jobs.stream_images(spark, f"{scratch}/in", obs, f"{scratch}/out")
+    assert later.count() > 0 and later.columns == first.columns
