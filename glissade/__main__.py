@@ -2,11 +2,13 @@
 
     python -m glissade query timeseries.prepare_timeseries --tables DIR --out PATH [--format parquet|csv]
     python -m glissade publish trajectory --tables DIR --out PATH
+    python -m glissade load --folder DIR --tables DIR
     python -m glissade list
 
 Queries are the ``(spark, tables)`` functions of ``glissade.plans``; their
 result is written with Spark (never collected).  Publishing jobs write the
-products of one family under ``--out``.  The session comes from
+products of one family under ``--out``.  ``load`` turns folders of files into the
+tables, and shows the files that it could not use.  The session comes from
 ``spark-submit`` (whose master and settings apply) or a new default session.
 """
 
@@ -19,6 +21,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from glissade.sources.folders import load_folders
+
 PLAN_MODULES = (
     "timeseries",
     "profiles",
@@ -90,6 +94,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("family", choices=sorted(PUBLISHERS))
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
+    f = sub.add_parser("load", help="load folders of files into tables")
+    f.add_argument("--folder", required=True, help="folder with decoded, raw, images, config, bottles and catalogue")
+    f.add_argument("--tables", required=True)
     sub.add_parser("list", help="list the available queries")
     args = parser.parse_args(argv)
 
@@ -97,6 +104,9 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(available_queries()))
         return 0
     spark = _session()
+    if args.command == "load":
+        load_folders(spark, args.folder, args.tables).filter("problem IS NOT NULL").show(truncate=False)
+        return 0
     if args.command == "query":
         if args.name not in available_queries():
             parser.error(f"unknown query {args.name!r}; see 'list'")

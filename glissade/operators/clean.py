@@ -74,6 +74,7 @@ def clean_series(
 ) -> DataFrame:
     """Loaded observations to the cleaned, deduplicated, interpolated series.
 
+    Sensor names are lower-cased first; names that then collide are an error.
     Order matters and follows the loader: NaN to NULL, drop NULL and epoch-zero
     times, keep the last row per (key, time) in source order, then add the
     interpolated columns.  ``derived`` adds row-level columns (name to Column)
@@ -89,6 +90,7 @@ def clean_series(
     interpolate = INTERPOLATED if interpolate is None else interpolate
     derived = derived or {}
     lead = [*keys, "time"]
+    obs = lowercase_columns(obs)
     if columns is not None:
         ident = [c for c in ("segment", "source_file", "line_no") if c in obs.columns]
         sources = [c for c in interpolate.values() if c in obs.columns]

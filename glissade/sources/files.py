@@ -8,15 +8,21 @@ from __future__ import annotations
 
 import fnmatch
 import json
+import os
+import re
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import islice
+from typing import BinaryIO
 
 import pandas as pd
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glissade.functions.columns import basename
+from glissade.session import checkpoint_root
 
 BOTTLE_SCHEMA = "deployment string, cast_id long, datetime string, depth double, density double, sal double"
 
@@ -34,18 +40,33 @@ def open_storage(path: str) -> tuple[FileSystem, str, str]:
     return storage, inner, f"{scheme}://" if path.startswith(f"{scheme}://{inner}") else path[: path.index(inner)]
 
 
-def _list_folders(recursive: bool, glob: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+LISTING_BATCH = 10_000  # names that a task holds at a time
+
+
+def _entries(storage: FileSystem, folder: str) -> Iterator[list[FileInfo]]:
+    """What stands directly in a folder, in batches. A local folder is read as a stream; object stores return a folder at once."""
+    if isinstance(storage, LocalFileSystem):
+        with os.scandir(folder) as names:
+            while batch := [e.path for e in islice(names, LISTING_BATCH)]:
+                yield storage.get_file_info(batch)
+    else:
+        found = storage.get_file_info(FileSelector(folder))
+        for i in range(0, len(found), LISTING_BATCH):
+            yield found[i : i + LISTING_BATCH]
+
+
+def _list_folders(glob: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for folder in (f for batch in batches for f in batch["path"]):
             storage, inner, prefix = open_storage(folder)
-            found = storage.get_file_info(FileSelector(inner, recursive=recursive))
-            found = [f for f in found if f.type == FileType.Directory or fnmatch.fnmatchcase(f.base_name, glob)]
-            yield pd.DataFrame({
-                "path": [prefix + f.path for f in found],
-                "length": [f.size or 0 for f in found],
-                "modification_time": pd.to_datetime([f.mtime for f in found], utc=True),
-                "is_folder": [f.type == FileType.Directory for f in found],
-            })
+            for found in _entries(storage, inner):
+                found = [f for f in found if f.type == FileType.Directory or fnmatch.fnmatchcase(f.base_name, glob)]
+                yield pd.DataFrame({
+                    "path": [prefix + f.path for f in found],
+                    "length": [f.size or 0 for f in found],
+                    "modification_time": pd.to_datetime([f.mtime for f in found], utc=True),
+                    "is_folder": [f.type == FileType.Directory for f in found],
+                })
 
     return listed
 
@@ -54,12 +75,15 @@ def scan_manifest(spark: SparkSession, folder: str, glob: str = "*") -> DataFram
     """Files under ``folder`` (recursively), optionally matching a name glob: path, length, modification_time.
 
     Every file is listed, also empty ones and names starting with '_' or '.', which
-    Spark's own file sources leave out.  The folders directly under ``folder`` are listed by separate tasks.
+    Spark's own file sources leave out.  Folders are listed level by level, the folders of one level by many tasks, and
+    each level is stored in the shared folder.
     """
-    top = spark.createDataFrame([(folder.rstrip("/"),)], "path string").mapInPandas(_list_folders(False, glob), LISTED)
-    folders = top.filter("is_folder").select("path").repartition("path")
-    files = top.unionByName(folders.mapInPandas(_list_folders(True, glob), LISTED)).filter(~F.col("is_folder"))
-    return files.drop("is_folder")
+    checkpoint_root(spark)
+    found, level = [], spark.createDataFrame([(folder.rstrip("/"),)], "path string")
+    while not found or not level.isEmpty():
+        found.append(level.repartition("path").mapInPandas(_list_folders(glob), LISTED).checkpoint())
+        level = found[-1].filter("is_folder").select("path")
+    return reduce(DataFrame.union, found).filter(~F.col("is_folder")).drop("is_folder")
 
 
 def scan_text_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
@@ -75,23 +99,38 @@ def scan_text_files(spark: SparkSession, folder: str, glob: str | None = None) -
     )
 
 
-def scan_segment_headers(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+TAG_LINES = re.compile(rb"(?:[A-Za-z_]+: [^\r\n]*\r?\n)*+")
+TAG_START = re.compile(rb"[A-Za-z_]*:?|[A-Za-z_]+: [^\r\n]*\r?")
+
+
+def read_header(stream: BinaryIO, piece: int = 4096) -> bytes:
+    """The 'key: value' lines at the start of a file, read in pieces until a line is none; however long the file goes on."""
+    data = b""
+    while more := stream.read(piece):
+        data += more
+        header = TAG_LINES.match(data).group()
+        if not TAG_START.fullmatch(data, len(header)):
+            return header
+    return TAG_LINES.match(data).group()
+
+
+def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        heads = []
+        for path in batch["path"]:
+            storage, inner, _ = open_storage(path)
+            with storage.open_input_stream(inner) as stream:
+                heads.append(read_header(stream).decode("ISO-8859-1") or None)
+        yield batch.assign(head=heads)
+
+
+def scan_segment_headers(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Raw segment files with the text header at their start: path, length, modification_time, head.
 
-    The header ends at the first line that is not a 'key: value' tag, however long it is.
+    The header ends at the first line that is not a 'key: value' tag, however long it is; what follows is not read.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(folder)
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    head = F.regexp_extract(text, r"^((?:[A-Za-z_]+: [^\r\n]*\r?\n)++)", 1)
-    return df.select(
-        "path",
-        "length",
-        F.col("modificationTime").alias("modification_time"),
-        F.when(head != "", head).alias("head"),
-    )
+    files = scan_manifest(spark, folder, glob).repartition("path")
+    return files.mapInPandas(_read_headers, "path string, length long, modification_time timestamp, head string")
 
 
 def scan_config_lines(spark: SparkSession, folder: str, deployment: str | None = None) -> DataFrame:

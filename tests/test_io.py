@@ -6,6 +6,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from helpers import assert_frames_match, spark_pdf
 from pyspark.sql import functions as F
 
@@ -155,3 +157,76 @@ def test_segment_rewritten_without_rows_loses_its_rows(spark, scratch):
         table.write.parquet(f"{scratch}/{run}/ascii_segments.parquet")
         write_segment_files(spark, f"{scratch}/{run}", f"{scratch}/out")
         assert read_segment_files(spark, f"{scratch}/out").count() == left
+
+
+def test_folders_become_tables(spark, scratch):
+    """Made-up files of every kind, one of them broken and one in no known root; then some are loaded again."""
+    from glissade.sources.folders import load_folders
+
+    def put(path, text):
+        os.makedirs(os.path.dirname(f"{scratch}/in/{path}"), exist_ok=True)
+        with open(f"{scratch}/in/{path}", "wb") as f:
+            f.write(text if isinstance(text, bytes) else text.encode())
+
+    put("decoded/cards/gl01-20240101/1.dbd", SEGMENT)
+    put("decoded/cards/gl01-20240101/2.dbd", "")
+    put("raw/cards/gl01-20240101/1.dbd", b"full_filename: a\nsensor_list_crc: 1A\n\x00\xff" + b"x" * 100_000)
+    put("raw/cache/1a.cac", b"\x00")
+    put("images/imagery/gl01-20240101/images/Dir0000/cam 1.jpg", b"\xff\xd8")
+    put("config/gl01-20240101/20240101_solocam.cfg", "one\n\n  three \n")
+    put("bottles/gl01-20240101.csv", "cast_id,datetime,depth,density,sal\n7,05/12/2023 13:45,10.5,1027.125,\n")
+    put("bottles/gl02-20240101.csv", "cast_id,datetime,depth,density,sal\nseven,,,,\n")
+    put("catalogue/sensor_defs.yml", "m_Depth:\n  nc_var_name: depth\n  dtype: f4\n  attrs: {units: m, valid_min: 0, comment: null}\n")
+    put("elsewhere/note.txt", "?")
+    report = {r.path: r for r in load_folders(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert len(report) == 10
+    assert {p for p, r in report.items() if r.problem} == {"elsewhere/note.txt", "bottles/gl02-20240101.csv"}
+    assert report["config/gl01-20240101/20240101_solocam.cfg"].n_rows == 3
+    table = lambda name: spark.read.parquet(f"{scratch}/out/{name}.parquet")
+    assert {r.path: r.content for r in table("decoded_files").collect()} == {"cards/gl01-20240101/1.dbd": SEGMENT, "cards/gl01-20240101/2.dbd": ""}
+    assert {r.path: r.head for r in table("file_listing").collect()} == {
+        "cards/gl01-20240101/1.dbd": "full_filename: a\nsensor_list_crc: 1A\n", "cache/1a.cac": None}
+    assert [r.deployment for r in table("camera_images").collect()] == ["gl01-20240101"]
+    assert [r.line for r in table("camera_config_lines").orderBy("line_no").collect()] == ["one", "", "  three "]
+    assert [tuple(r) for r in table("bottle_samples").collect()] == [("gl01-20240101", 7, "05/12/2023 13:45", 10.5, 1027.125, None)]
+    sensor = table("sensor_defs").first()
+    assert (sensor.sensor, sensor.units, sensor.valid_min, sensor.attrs[0].key) == ("m_Depth", "m", 0.0, "comment")
+
+    put("config/gl01-20240101/20240101_solocam.cfg", "only\n")
+    put("bottles/gl01-20240101.csv", "cast_id,datetime,depth,density,sal\n")
+    put("catalogue/sensor_defs.yml", "m_roll: {dtype: f4}\n")
+    load_folders(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [r.line for r in table("camera_config_lines").collect()] == ["only"]
+    assert table("bottle_samples").count() == 0 and table("decoded_files").count() == 2
+    assert [r.sensor for r in table("sensor_defs").collect()] == ["m_roll"]
+
+
+def test_headers_are_read_in_pieces():
+    import io
+
+    tags = b"".join(b"tag_%s: %d\n" % (b"x" * (i % 9), i) for i in range(1000))
+    for end in (b"", b"\x00\x01", b"no tag\n", b"9: x"):
+        stream = io.BytesIO(tags.replace(b"tag_xx", b"tag_") + end + b"\x00" * 3_000_000 * bool(end))
+        assert FS.read_header(stream, piece=64) == tags.replace(b"tag_xx", b"tag_")
+        assert stream.tell() < len(tags) + 200
+
+
+def test_colliding_sensor_names_are_refused(spark):
+    from glissade.operators.clean import lowercase_columns
+
+    assert lowercase_columns(spark.createDataFrame([(1, 2)], ["m_Depth", "Time"])).columns == ["m_depth", "time"]
+    with pytest.raises(ValueError, match="m_depth"):
+        lowercase_columns(spark.createDataFrame([(1, 2)], ["m_Depth", "m_depth"]))
+
+
+def test_raw_checkpoint_survives_an_early_end(spark, sf001, scratch):
+    """A run that fails while it writes observations leaves nothing that hides the profiles from the next."""
+    from glissade.plans.timeseries import scan_checkpoint, write_raw_checkpoint
+
+    obs, profiles = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("glider_obs", "glider_profiles"))
+    broken = obs.withColumn("line_no", F.when(F.rand() >= 0, F.raise_error(F.lit("lost"))).cast("long"))
+    with pytest.raises(Exception, match="lost"):
+        write_raw_checkpoint(broken, profiles, f"{scratch}/out")
+    write_raw_checkpoint(obs, profiles, f"{scratch}/out")
+    stored = scan_checkpoint(spark, f"{scratch}/out")
+    assert [t.count() for t in stored] == [obs.count(), profiles.count()]
