@@ -34,7 +34,9 @@ PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence
 # normalising and splitting equal lower() and PRETOKEN; any other text takes the tokenizer's full path.
 LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-ɏ"
 PRETOKEN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+")
-PLAIN = re.compile("[\t-\r\x20-\x7e\xa1-\xac\xae-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*").fullmatch
+# Capitals whose lower-case form lies further on, such as that of Ə, are not among them.
+NEAR = "".join(c for c in map(chr, range(0xBF, 0x250)) if len(c.lower()) == 1 and c.lower() <= "ɏ")
+PLAIN = re.compile(f"[\t-\r\x20-\x7e\xa1-\xac\xae-\xb1\xb4-\xb8\xba\xbb{NEAR}]*").fullmatch
 CACHED_WORDS = 300_000
 
 

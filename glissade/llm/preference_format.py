@@ -6,41 +6,19 @@ rendered once, as the prompt; what follows in each is a completion, of which onl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glissade.llm.text import let
-
-BLOCK = 64
-
-
-def render(turn: Column) -> Column:
-    """A turn as text: its role in markers, its words, an end marker."""
-    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("<|end|>\n"))
-
-
-def trained_spans(turns: Column) -> Column:
-    """(start, end) in the rendered turns of what the assistant says, end markers included."""
-
-    def spans(pieces: Column) -> Column:
-        before = lambda i: F.aggregate(F.slice(pieces, F.lit(1), i), F.lit(0), lambda n, p: n + F.length(p["all"]))
-        marked = F.transform(pieces, lambda p, i: F.struct(
-            (before(i) + F.length(p["head"])).alias("start"), (before(i + 1) - 1).alias("end"), p["role"].alias("role")
-        ))
-        own = F.filter(marked, lambda p: p["role"] == "assistant")
-        return F.transform(own, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
-
-    head = lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"))
-    return let(F.transform(turns, lambda t: F.struct(t["role"].alias("role"), head(t).alias("head"), render(t).alias("all"))), spans)
+PARTS = ("prompt", "chosen", "rejected")
 
 
 def format_preferences(turns: DataFrame) -> DataFrame:
     """Format pairs given as turns: pair_id, chosen (boolean: of the chosen conversation), turn (its number), role, text.
 
     The prompt is the longest common prefix: all turns before the first turn number at which the conversations
-    differ. Returns pair_id, block, prompt, chosen, chosen_trained, rejected, rejected_trained; the ``trained`` columns
-    are lists of (start, end) character spans. Conversations are rendered in blocks of 64 turn numbers, which
-    nearly always means one row per pair; the texts of longer ones follow one another by block.
+    differ. Returns one row per pair: pair_id, prompt, chosen, chosen_trained, rejected, rejected_trained. A turn is written as its role
+    in markers, its text and an end marker; the ``trained`` columns are lists of (start, end) character spans of what
+    the assistant says, end markers included. A pair of any length is one row, so a task holds one at least.
 
     A NULL role or text counts as empty; exact repeats of a turn count once, and different texts under one number
     follow one another by role and text; rows with a NULL pair_id, side or turn number belong to no pair and are left out. Equal
@@ -52,15 +30,21 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     differ = F.min(F.when(~(F.col("c") & F.col("r")), F.col("turn"))).alias("cut")
     cuts = sides.groupBy("pair_id").agg(differ).withColumnRenamed("pair_id", "cut_pair")
     shared = F.col("cut").isNull() | (F.col("turn") < F.col("cut"))
-    row = F.struct("turn", "role", "text")
-    part = lambda condition: F.sort_array(F.collect_list(F.when(condition, row)))
-    blocks = (
-        sides.join(cuts, F.col("pair_id") == F.col("cut_pair"))
-        .groupBy("pair_id", F.floor(F.col("turn") / BLOCK).alias("block"))
-        .agg(part(shared).alias("p"), part(~shared & F.col("c")).alias("c"), part(~shared & F.col("r")).alias("r"))
-    )
-    text = lambda c: F.array_join(F.transform(c, render), "")
-    return blocks.select(
-        "pair_id", "block", text("p").alias("prompt"), text("c").alias("chosen"), trained_spans(F.col("c")).alias("chosen_trained"),
-        text("r").alias("rejected"), trained_spans(F.col("r")).alias("rejected_trained"),
+    own = F.array_compact(F.array(F.when(F.col("c"), F.lit("chosen")), F.when(F.col("r"), F.lit("rejected"))))
+    parts = F.explode(F.when(shared, F.array(F.lit("prompt"))).otherwise(own)).alias("part")
+
+    head = F.concat(F.lit("<|"), "role", F.lit("|>\n"))
+    rows = sides.join(cuts, F.col("pair_id") == F.col("cut_pair")).select(
+        "pair_id", "turn", "role", "text", parts, head.alias("head"), F.concat(head, "text", F.lit("<|end|>\n")).alias("all")
     )
+    before = Window.partitionBy("pair_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("end", F.sum(F.length("all")).over(before).cast("int"))
+    span = F.struct((F.col("end") - F.length("all") + F.length("head")).alias("start"), (F.col("end") - 1).alias("end"))
+    columns = []
+    for part in PARTS:
+        here = F.col("part") == part
+        written = F.sort_array(F.collect_list(F.when(here, F.struct("end", "all"))))
+        columns.append(F.array_join(written["all"], "").alias(part))
+        if part != "prompt":
+            columns.append(F.sort_array(F.collect_list(F.when(here & (F.col("role") == "assistant"), span))).alias(f"{part}_trained"))
+    return rows.groupBy("pair_id").agg(*columns)

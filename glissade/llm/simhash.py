@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glissade.llm.components import connected_components
-from glissade.llm.text import LOWER, UPPER
+from glissade.llm.text import LOWER, UPPER, free_name
 from glissade.operators.joins import join_small
 from glissade.session import checkpoint_root
 
@@ -48,15 +48,20 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every document; the fingerprint is a long with the 64 bits."""
+    """(doc_id, digest, fingerprint) of every document: a hash of its text, and a long with the fingerprint's 64 bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], pa.array(found)], ["doc_id", "digest", "fingerprint"])
 
-    plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return plain.mapInArrow(run, "doc_id long, fingerprint long")
+    text = F.col("text").cast("string")
+    plain = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), text.alias("text"))
+    return plain.mapInArrow(run, "doc_id long, digest long, fingerprint long")
+
+
+def text_digest() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def block_masks(distance: int) -> list[int]:
@@ -128,6 +133,20 @@ def near_links(prints: DataFrame, distance: int = 3, bucket_rows: int = 4096) ->
     return buckets.mapInArrow(run, "a long, b long")
 
 
+def with_components(prints: DataFrame, distance: int) -> DataFrame:
+    """Fingerprints of documents with the ``component_id`` that they reach: the smallest doc_id, if any has one, and with
+    ``component``, a fingerprint that stands for all linked ones."""
+    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
+    linked = connected_components(near_links(groups.select("fingerprint"), distance))
+    linked = linked.union(linked.select("component", "component").distinct()).toDF("fingerprint", "component")
+    lowest = linked.join(groups, "fingerprint").groupBy("component").agg(F.min("low").alias("component_id"))
+    named = groups.join(linked.join(lowest, "component"), "fingerprint", "left").select(
+        F.col("fingerprint").alias("print"), F.coalesce("component", "fingerprint").alias("component"),
+        F.coalesce("component_id", "low").alias("component_id"),
+    )
+    return prints.join(named, prints["fingerprint"] == named["print"]).drop("print")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Group the documents of a table (doc_id, text) whose fingerprints are linked.
 
@@ -140,26 +159,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     and never names a component unless no member has an id. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle).checkpoint()
-    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
-    linked = connected_components(near_links(groups.select("fingerprint"), distance))
-    linked = linked.union(linked.select("component", "component").distinct()).toDF("fingerprint", "component")
-    lowest = linked.join(groups, "fingerprint").groupBy("component").agg(F.min("low").alias("component_id"))
-    named = groups.join(linked.join(lowest, "component"), "fingerprint", "left").select(
-        F.col("fingerprint").alias("print"), F.coalesce("component_id", "low").alias("component_id")
-    )
-    return prints.join(named, prints["fingerprint"] == named["print"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    found = with_components(fingerprints(docs, shingle).drop("digest").checkpoint(), distance)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id stays.
 
-    All columns are kept. Rows that repeat a doc_id are one document and give one row; documents
-    without a doc_id cannot be named in a group, and all stay.
+    All columns are kept. Every group keeps exactly one row, also if rows repeat, share a doc_id but not their text, or have
+    no doc_id; rows with one come first, and of different texts under one doc_id a hash decides.
     """
-    groups = near_duplicates(docs.where(F.col("doc_id").isNotNull()), shingle, distance)
-    stay = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where(F.col("doc_id").isNull()))
+    checkpoint_root(docs.sparkSession)
+    found = with_components(fingerprints(docs, shingle).checkpoint(), distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
+    stay_id, stay_digest = free_name(docs, "stay_id"), free_name(docs, "stay_digest")
+    stay = found.groupBy("component").agg(first).select(F.col("first.doc_id").alias(stay_id), F.col("first.digest").alias(stay_digest))
+    own = docs.withColumn(stay_id, F.col("doc_id").cast("long")).withColumn(stay_digest, text_digest())
+    same = own[stay_id].eqNullSafe(stay[stay_id]) & (own[stay_digest] == stay[stay_digest])
+    return own.join(stay, same, "left_semi").dropDuplicates([stay_id, stay_digest]).select(*docs.columns)

@@ -134,12 +134,10 @@ def mix_documents(
 ) -> DataFrame:
     """The documents in training order, with the columns of ``docs``: one row for each time a document is taken.
 
-    The one document per source that a target ends in is cut to the words taken, with single spaces.
+    The one document per source that a target ends in is taken whole, or not at all if less than half of it was wanted.
     See ``plan_mixture`` for the parameters and for NULLs, empty texts and repeated rows.
     """
     planned = plan_mixture(docs, schedules, share, most)
     mix, take = planned.columns[-1], free_name(planned, "take")
-    rows = planned.withColumn(take, F.explode(F.col(f"{mix}.passes"))).orderBy(f"{take}.position", "doc_id", f"{take}.pass")
-    cut = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col(f"{take}.words").cast("int")), " ")
-    whole = F.col(f"{take}.words") == F.col(f"{mix}.size")
-    return rows.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select(*docs.columns)
+    wanted = F.filter(F.col(f"{mix}.passes"), lambda p: 2 * p["words"] >= F.col(f"{mix}.size"))
+    return planned.withColumn(take, F.explode(wanted)).orderBy(f"{take}.position", "doc_id", f"{take}.pass").select(*docs.columns)

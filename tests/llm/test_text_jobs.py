@@ -66,6 +66,19 @@ def test_packing_holds_every_token_once(spark, odd_rows, tokenizer, weights):
         assert end <= 64 and end & (end - 1) == 0
 
 
+def test_every_letter_has_the_tokenizers_ids(tokenizer):
+    """Each character that is spelled without the tokenizer's own normalising, alone and within words."""
+    from tokenizers import Tokenizer
+
+    reference, tokens = Tokenizer.from_file(tokenizer), packing.WordTokens(tokenizer)
+    for c in map(chr, range(0x250)):
+        for word in (c, f"{c}liyev", f"a{c}B", f"x{c}{c}"):
+            if packing.PLAIN(word) and len(word.split()) == 1 and word == word.strip():
+                want = reference.encode(word, add_special_tokens=False).ids
+                assert np.frombuffer(tokens[word], f"<u{tokens.width}").tolist() == want, word
+    assert packing.PLAIN("Élan ŠKODA") and not packing.PLAIN("Əliyev")
+
+
 def test_windows_keep_source_shares():
     dealing = packing.Dealing([7000, 2000, 1000], None, 100)
     for k in range(100):
@@ -127,7 +140,16 @@ def test_near_duplicates_equal_all_pairs(spark, odd_rows):
     assert Counter(map(tuple, got)) == want
     kept = simhash.keep_one_of_each(documents(spark, rows))
     assert kept.columns == documents(spark, rows).columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(low.values()))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(low.values()))
+
+
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    """Different texts under one doc_id, repeated rows, and near copies without any doc_id."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.choice([f"w{i}" for i in range(500)], 80)) for _ in range(4)]
+    rows = [(1, texts[0], "a"), (1, texts[1], "a"), (1, texts[2], "b"), (1, texts[2], "b"), (None, texts[3], "a"), (None, texts[3], "a"), (None, texts[0], "c")]
+    kept = simhash.keep_one_of_each(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, texts.index(r.text)) for r in kept) == [(0, 3), (1, 0), (1, 1), (1, 2)]
 
 
 def test_large_buckets_are_divided_without_losing_links(spark):
@@ -165,7 +187,14 @@ def test_mixture_meets_targets(spark, odd_rows):
         assert own[0].target <= 2 * own[0].source_size and all(m.taken <= 2 * m.size for m in own)
     mixed = source_mixture.mix_documents(docs, schedules)
     assert mixed.columns == docs.columns
-    assert sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text)) for r in mixed.collect()) == sum(r.m.taken for r in rows)
+    # Each time a document is taken, it is taken whole; what a source gives misses its target by half a document at most.
+    given, texts = Counter(), {t for _, t, _ in odd_rows}
+    for r in mixed.collect():
+        assert r.text in texts
+        given[r.source] += len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
+    for source in {r.source for r in rows}:
+        own = [r.m for r in rows if r.source == source]
+        assert abs(given[source] - own[0].target) <= max(m.size for m in own) / 2 + 0.5
 
 
 def test_maximal_segments_equal_recursion():
@@ -283,3 +312,12 @@ def test_preferences_share_their_prompt(spark):
     assert row.prompt == "<|user|>\nhi<|end|>\n<|assistant|>\nhello<|end|>\n<|user|>\nand?<|end|>\n"
     assert [row.chosen[a:b] for a, b in row.chosen_trained] == ["yes<|end|>"]
     assert [row.rejected[a:b] for a, b in row.rejected_trained] == ["<|end|>"]
+
+
+def test_long_preferences_are_one_row(spark):
+    turns = [(True, i, ("user", "assistant")[i % 2], f"t{i}") for i in range(150)]
+    other = [(False, i, role, text if i < 100 else text + "?") for _, i, role, text in turns]
+    table = spark.createDataFrame([(1, *t) for t in turns + other], "pair_id long, chosen boolean, turn long, role string, text string")
+    (row,) = preference_format.format_preferences(table).collect()
+    assert row.prompt.count("<|end|>") == 100 and row.chosen.count("<|end|>") == 50
+    assert [row.rejected[a:b] for a, b in row.rejected_trained] == [f"t{i}?<|end|>" for i in range(101, 150, 2)]
