@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from glissade.functions.optics import b_seawater, beta_seawater, par_from_signal, scale_and_offset, total_backscatter
 from glissade.operators import qc as Q
+from glissade.operators.clean import dedup_keep_last, drop_epoch_zero, nan_as_null
 from glissade.operators.joins import join_small
 from glissade.operators.optics import correct_quenching
 from glissade.operators.profiles import assign_dive, number_dives
 from glissade.operators.series import BUCKET
 from glissade.plans.timeseries import navigation_series
-from glissade.session import checkpoint_root
+from glissade.session import checkpoint_root, use_utc
 from glissade.sources.tables import read_table
 
 KEYS = ("deployment", "mode")
@@ -157,3 +158,13 @@ def qc_fluorescence(spark: SparkSession, root: str, night_day_group: bool = Fals
 def factory_light(signal: DataFrame, volts: str = "par_volts", responsivity: float = 6.202e-4, dark_millivolts: float = 10.8) -> DataFrame:
     """Add ``par``, the light that a sensor's output stands for by its factory sheet (see ``par_from_signal``)."""
     return signal.withColumn("par", par_from_signal(F.col(volts), responsivity, dark_millivolts))
+
+
+def par_factory_scaling(spark: SparkSession, root: str) -> DataFrame:
+    """Light of every reading of sensors that log volts, by their factory calibration.
+
+    Lines without a time or reading give no row; of lines at one time the last in source order counts.
+    """
+    use_utc(spark)
+    signal = dedup_keep_last(drop_epoch_zero(nan_as_null(read_table(spark, root, "light_signal"))))
+    return factory_light(signal.filter(F.col("sci_satpar_volts").isNotNull()), volts="sci_satpar_volts")

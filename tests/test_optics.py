@@ -58,6 +58,18 @@ def test_total_backscatter_and_factory_light(spark):
     assert abs(par - 2000.0) < 1e-9
 
 
+def test_every_light_reading_is_scaled_once(spark, odd):
+    from glissade.plans.optics import par_factory_scaling
+
+    raw = spark.read.parquet(f"{odd}/light_signal.parquet").toPandas()
+    raw = raw[raw.time.notna() & (raw.time != raw.time.dt.floor("D").where(raw.time.dt.year == 1970))]
+    last = raw.sort_values(["source_file", "line_no"]).drop_duplicates(["deployment", "mode", "time"], keep="last")
+    want = last.dropna(subset=["sci_satpar_volts"])
+    got = par_factory_scaling(spark, odd).toPandas()
+    assert len(got) == len(want) > 0
+    assert abs(got.par.sum() - ((want.sci_satpar_volts - 0.0108) / 6.202e-4).sum()) < 1e-6 * len(want)
+
+
 def test_backscatter_baseline_plus_spikes(spark, sf001):
     from glissade.plans.optics import qc_backscatter
 
