@@ -36,6 +36,7 @@ def correct_quenching(
     day_elevation: float = 10.0,
     max_depth: float | None = None,
     n_smallest: int = 5,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Correct daytime fluorescence quenching with the night-time fluorescence-to-backscatter ratio.
 
@@ -46,7 +47,7 @@ def correct_quenching(
     the bins where the difference changes sign, the bin with the steepest
     change of the difference gives the quenching depth.  Above it, day values
     become max(flr, night ratio x bbp).  Groups without night rows (polar
-    day) are returned unchanged with ``no_night`` true.
+    day) are returned unchanged with ``no_night`` true.  Columns named in ``carry`` are returned too.
     """
     keys = list(keys)
     x = day_night(rows, day_elevation)
@@ -96,4 +97,5 @@ def correct_quenching(
         F.when(F.col("is_day"), F.col("quench_depth")).alias("quench_depth"),
         "is_day",
         F.col("_has_night").isNull().alias("no_night"),
+        *carry,
     )

@@ -79,11 +79,14 @@ def savgol_weights(window: int, order: int) -> tuple[float, ...]:
     return tuple(float(v) for v in np.linalg.pinv(vander)[0])
 
 
+def _stored(df, keys, x, carry=()):
+    checkpoint_root(df.sparkSession)
+    return df.select(*keys, "time", F.col(x).alias("x"), *carry).checkpoint()
+
+
 def _samples(df, keys, x, halo, chunk_rows, carry=()):
     """Numbered non-null samples; stored first, as they are read once to be counted and once to be numbered."""
-    checkpoint_root(df.sparkSession)
-    s = df.filter(F.col(x).isNotNull()).select(*keys, "time", F.col(x).alias("x"), *carry).checkpoint()
-    return ordered_samples(s, keys, "x", halo=halo, chunk_rows=chunk_rows)
+    return ordered_samples(_stored(df.filter(F.col(x).isNotNull()), keys, x, carry), keys, "x", halo=halo, chunk_rows=chunk_rows)
 
 
 def rolling_stats(
@@ -148,20 +151,28 @@ def despike(
     w: int = 7,
     keys: Sequence[str] = KEYS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    carry: Sequence[str] = (),
+    keep_nulls: bool = False,
 ) -> DataFrame:
-    """Baseline and spikes: rolling median, or rolling min then rolling max; spike = x - baseline."""
+    """Baseline and spikes: rolling median, or rolling min then rolling max; spike = x - baseline.
+
+    Columns named in ``carry`` stay with their rows. Rows without a value have no part in the windows; they are
+    returned only if ``keep_nulls`` is set.
+    """
     h = w // 2
+    stored = _stored(df if keep_nulls else df.filter(F.col(x).isNotNull()), keys, x, carry)
+    samples = stored.filter(F.col("x").isNotNull())
     if method == "median":
-        s, win = _samples(df, keys, x, h, chunk_rows)
+        s, win = ordered_samples(samples, keys, "x", halo=h, chunk_rows=chunk_rows)
         base = s.withColumn("baseline", F.percentile(F.col("x"), 0.5).over(win.rowsBetween(-h, h)))
     elif method == "minmax":
-        s, win = _samples(df, keys, x, 2 * h, chunk_rows)
+        s, win = ordered_samples(samples, keys, "x", halo=2 * h, chunk_rows=chunk_rows)
         fr = win.rowsBetween(-h, h)
         base = s.withColumn("_m", F.min("x").over(fr)).withColumn("baseline", F.max("_m").over(fr)).drop("_m")
     else:
         raise ValueError("method must be 'median' or 'minmax'")
-    out = base.filter("_own").select(*keys, "time", "x", "baseline", (F.col("x") - F.col("baseline")).alias("spike"))
-    return out
+    out = base.filter("_own").select(*keys, "time", "x", "baseline", (F.col("x") - F.col("baseline")).alias("spike"), *carry)
+    return out.unionByName(stored.filter(F.col("x").isNull()), allowMissingColumns=True) if keep_nulls else out
 
 
 def savitzky_golay(
@@ -289,17 +300,24 @@ def find_bad_profiles(
     return j.select(*keys, "dive", "deep_mean", "centre", "s", bad.alias("bad"))
 
 
+def subtract_dark(df: DataFrame, x: str, band: tuple[float, float], out: str, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Add ``dark``, the 95th percentile of ``x`` in the group's depth band, and ``out``, ``x`` less it and at least 0.
+
+    Without values in the band ``out`` is ``x``; all rows and columns stay.
+    """
+    keys = list(keys)
+    in_band = df.filter(F.col(x).isNotNull() & F.col("depth").between(band[0], band[1]))
+    dark = exact_quantiles(in_band, keys, x, [0.95]).select(*keys, F.col("_q")[0].alias("dark"))
+    less = F.greatest(F.col(x) - F.col("dark"), F.lit(0.0))
+    return join_small(df, dark, keys, "left").withColumn(out, F.when(F.col("dark").isNull() | F.col(x).isNull(), F.col(x)).otherwise(less))
+
+
 def dark_count(
     df: DataFrame, x: str, band: tuple[float, float], keys: Sequence[str] = KEYS
 ) -> DataFrame:
     """Subtract the 95th percentile of values in the depth band, floored at 0; unchanged when the band is empty."""
-    keys = list(keys)
-    rows = df.filter(F.col(x).isNotNull())
-    in_band = rows.filter(F.col("depth").between(band[0], band[1]))
-    dark = exact_quantiles(in_band, keys, x, [0.95]).select(*keys, F.col("_q")[0].alias("dark"))
-    j = join_small(rows, dark, keys, "left")
-    corr = F.when(F.col("dark").isNull(), F.col(x)).otherwise(F.greatest(F.col(x) - F.col("dark"), F.lit(0.0)))
-    return j.select(*keys, "time", F.col(x).alias("x"), "depth", "dark", corr.alias("x_corr"))
+    j = subtract_dark(df.filter(F.col(x).isNotNull()), x, band, "x_corr", keys)
+    return j.select(*keys, "time", F.col(x).alias("x"), "depth", "dark", "x_corr")
 
 
 def mixed_layer_depth(

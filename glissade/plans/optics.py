@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +27,7 @@ def optical_rows(spark: SparkSession, root: str, fleets: tuple[str, ...] = ("gli
 
     ``fleets`` names the pairs of tables to read: ``{fleet}_obs`` and ``{fleet}_profiles``.
 
-    The chains below join several statistics back onto these rows; the rows
-    are checkpointed in the shared checkpoint folder so that each stage starts
-    from stored data instead of re-planning and recomputing the cleaning.
+    The chains below read these rows several times, so they are checkpointed in the shared checkpoint folder.
     """
     checkpoint_root(spark)
     sensors = ["depth", "salinity", "sci_flbbcd_bb_units", "sci_flbbcd_chlor_units"]
@@ -59,6 +58,7 @@ def backscatter_chain(
     spike_method: str = "minmax",
     beta_sw: Column | None = None,
     b_sw: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Raw backscatter to particulate backscatter baseline and spikes.
 
@@ -69,6 +69,7 @@ def backscatter_chain(
     dark count.  ``beta_sw`` and ``b_sw`` replace the built-in seawater scattering by
     expressions over the columns of ``rows``.  The built-in one needs
     salinity; where none was recorded it takes 35 and marks the row in ``salinity_assumed``.
+    Every row is returned, with the columns named in ``carry``.
     """
     keys = list(KEYS)
     assumed = F.col("salinity").isNull() if beta_sw is None else F.lit(False)
@@ -76,7 +77,7 @@ def backscatter_chain(
     base = rows.select(
         *keys, "time", "dive", "depth", F.col(x).alias("bb_raw"), assumed.alias("salinity_assumed"),
         (built_in if beta_sw is None else beta_sw).alias("_beta_sw"),
-        (F.lit(b_seawater(wavelength)) if b_sw is None else b_sw).alias("_b_sw"),
+        (F.lit(b_seawater(wavelength)) if b_sw is None else b_sw).alias("_b_sw"), *carry,
     )
     if iqr is None:
         s1 = base.withColumn("_x1", F.col("bb_raw"))
@@ -88,12 +89,9 @@ def backscatter_chain(
     s2 = join_small(s1, bad, [*keys, "dive"], "left").withColumn("_x2", F.when(F.col("_bad").isNull(), F.col("_x1")))
     beta = F.col("_x2") if dark is None or scale is None else scale_and_offset(F.col("_x2"), dark, scale)
     s3 = s2.withColumn("_bbp", total_backscatter(beta, F.col("_beta_sw"), F.col("_b_sw"), xfactor))
-    dk = Q.dark_count(s3, "_bbp", (200.0, 400.0), keys).select(*keys, "time", F.col("x_corr").alias("bbp"))
-    s4 = s3.select(*keys, "time", "dive", "depth", "bb_raw", "salinity_assumed").join(dk, [*keys, "time"], "left")
-    ds = Q.despike(s4, "bbp", spike_method, spike_window, keys).select(
-        *keys, "time", F.col("baseline").alias("bbp_baseline"), F.col("spike").alias("bbp_spikes")
-    )
-    return s4.join(ds, [*keys, "time"], "left")
+    s4 = Q.subtract_dark(s3, "_bbp", (200.0, 400.0), "bbp", keys)
+    ds = Q.despike(s4, "bbp", spike_method, spike_window, keys, carry=["dive", "depth", "bb_raw", "salinity_assumed", *carry], keep_nulls=True)
+    return ds.withColumnsRenamed({"x": "bbp", "baseline": "bbp_baseline", "spike": "bbp_spikes"})
 
 
 def qc_backscatter(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +107,6 @@ def qc_backscatter(spark: SparkSession, root: str) -> DataFrame:
 
 def fluorescence_baseline(
     rows: DataFrame,
-    bbp: DataFrame,
     x: str = "sci_flbbcd_chlor_units",
     dark: float | None = None,
     scale: float | None = None,
@@ -121,38 +118,33 @@ def fluorescence_baseline(
 ) -> DataFrame:
     """Chlorophyll fluorescence with bad dives removed, dark count subtracted and spikes removed.
 
-    Returns the rows with ``flr_raw``, the despiked ``flr`` and the matching
-    backscatter baseline ``bbp``, ready for the quenching correction.
+    ``rows`` hold the backscatter baseline of their time as ``bbp_baseline``. Returns every row with ``flr_raw``, the despiked
+    ``flr`` and that baseline as ``bbp``, ready for the quenching correction.
     """
     keys = list(KEYS)
-    base = rows.select(*keys, "time", "dive", "depth", "lat", "lon", F.col(x).alias("flr_raw"))
+    base = rows.select(*keys, "time", "dive", "depth", "lat", "lon", F.col(x).alias("flr_raw"), F.col("bbp_baseline").alias("bbp"))
     bad = Q.find_bad_profiles(base, "flr_raw", profiles_ref_depth, deep_multiplier, deep_method, keys)
     bad = bad.filter("bad").select(*keys, "dive", F.lit(True).alias("_bad"))
     s1 = join_small(base, bad, [*keys, "dive"], "left").withColumn("_x1", F.when(F.col("_bad").isNull(), F.col("flr_raw")))
     if dark is not None and scale is not None:
         s1 = s1.withColumn("_x1", scale_and_offset(F.col("_x1"), dark, scale))
-    dk = Q.dark_count(s1, "_x1", (300.0, 400.0), keys).select(*keys, "time", F.col("x_corr").alias("_x2"))
-    s2 = s1.join(dk, [*keys, "time"], "left")
-    ds = Q.despike(s2, "_x2", spike_method, spike_window, keys).select(*keys, "time", F.col("baseline").alias("flr"))
-    b = bbp.select(*keys, "time", F.col("bbp_baseline").alias("bbp"))
-    s3 = s2.join(ds, [*keys, "time"], "left").join(b, [*keys, "time"], "left")
-    return s3.select(*keys, "time", "dive", "depth", "lat", "lon", "flr_raw", "flr", "bbp")
+    s2 = Q.subtract_dark(s1, "_x1", (300.0, 400.0), "_x2", keys)
+    carried = ["dive", "depth", "lat", "lon", "flr_raw", "bbp"]
+    ds = Q.despike(s2, "_x2", spike_method, spike_window, keys, carry=carried, keep_nulls=True)
+    return ds.select(*keys, "time", "dive", "depth", "lat", "lon", "flr_raw", F.col("baseline").alias("flr"), "bbp")
 
 
 def qc_fluorescence(spark: SparkSession, root: str, night_day_group: bool = False) -> DataFrame:
     """Fluorescence corrected for dark count, spikes and daytime quenching, with the quenched layer depth.
 
     Polar deployments often have no dark nights to compare with; coastal ones, which have
-    their own tables, do.  Each stage's result is checkpointed in the shared folder before the next
-    stage joins statistics back onto it.
+    their own tables, do.  Backscatter is computed first and stays with its row, so no two series are joined on time.
     """
     rows = optical_rows(spark, root, ("glider", "coast"))
     # fences over all depths would take a productive surface layer, where quenching happens, for outliers
-    bb = backscatter_chain(rows, iqr=None).select(*KEYS, "time", "bbp_baseline").checkpoint()
-    flr = fluorescence_baseline(rows, bb).checkpoint()
-    q = correct_quenching(flr.drop("flr_raw"), KEYS, night_day_group)
-    out = flr.select(*KEYS, "time", "flr_raw").join(q, [*KEYS, "time"])
-    return out.select(*KEYS, "time", "dive", "depth", "flr_raw", "flr", "flr_qnch", "quench_depth", "is_day", "no_night")
+    bb = backscatter_chain(rows, iqr=None, carry=["lat", "lon", "sci_flbbcd_chlor_units"])
+    q = correct_quenching(fluorescence_baseline(bb.checkpoint()).checkpoint(), KEYS, night_day_group, carry=["flr_raw"])
+    return q.select(*KEYS, "time", "dive", "depth", "flr_raw", "flr", "flr_qnch", "quench_depth", "is_day", "no_night")
 
 
 def factory_light(signal: DataFrame, volts: str = "par_volts", responsivity: float = 6.202e-4, dark_millivolts: float = 10.8) -> DataFrame:

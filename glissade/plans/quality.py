@@ -59,9 +59,9 @@ FROM r JOIN b USING (deployment, mode)
 """
 
 
-def _long_sensors(df: DataFrame, extra=()) -> DataFrame:
+def _long_sensors(df: DataFrame) -> DataFrame:
     """One row per (row, sensor) with the sensor's value (NULL kept)."""
-    return df.unpivot([*KEYS, *extra], list(SENSORS), "sensor", "value")
+    return df.unpivot(list(KEYS), list(SENSORS), "sensor", "value")
 
 
 def describe_sensors(spark: SparkSession, root: str) -> DataFrame:
@@ -137,11 +137,10 @@ def approx_sensor_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def daily_sensor_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of rows on which each sensor reported, per UTC day."""
     d = deduplicated(spark, root).withColumn("day", F.to_date("time"))
-    long = _long_sensors(d, extra=["day"])
-    g = long.groupBy(*KEYS, "day", "sensor").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("value").alias("n_values")
-    )
-    return g.select(*KEYS, "day", "sensor", "n_rows", "n_values", (F.col("n_values") / F.col("n_rows")).alias("completeness"))
+    keys = [*KEYS, "day"]
+    wide = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(s).alias(s) for s in SENSORS])
+    g = wide.unpivot([*keys, "n_rows"], list(SENSORS), "sensor", "n_values")
+    return g.select(*keys, "sensor", "n_rows", "n_values", (F.col("n_values") / F.col("n_rows")).alias("completeness"))
 
 
 _UNPIVOT_DAY = " UNION ALL ".join(

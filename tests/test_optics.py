@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from glissade.functions.optics import par_from_signal, solar_elevation, total_backscatter
@@ -90,3 +93,73 @@ def test_coastal_days_are_corrected_with_their_nights(spark, sf001):
     shallow = corrected.is_day.eq(True) & (corrected.depth <= corrected.quench_depth)
     assert (corrected.flr_qnch > corrected.flr)[shallow].any()
     assert (corrected.flr_qnch == corrected.flr)[~shallow].all()
+
+
+def _good_dives(group, x, centre):
+    """Rows of dives whose mean below 300 m is not above the centre of all by over one deviation."""
+    deep = group[group[x].notna() & (group.depth > 300)].groupby("dive")[x].mean()
+    limit = (deep.median() if centre == "median" else deep.mean()) + deep.std(ddof=0)
+    return ~group.dive.isin(deep.index[deep > limit * (1 + 1e-9)])
+
+
+def _without_dark(x, depth, top):
+    band = x[depth.between(top, 400)].dropna()
+    return (x - band.quantile(0.95)).clip(lower=0) if len(band) else x
+
+
+@pytest.fixture(scope="module")
+def optical(spark, sf001):
+    from glissade.plans.optics import optical_rows
+
+    return optical_rows(spark, sf001, ("glider", "coast"))
+
+
+def test_backscatter_equals_pandas(optical):
+    from glissade.plans.optics import backscatter_chain
+
+    want = []
+    for _, g in optical.toPandas().sort_values("time").groupby(["deployment", "mode"]):
+        x = g.sci_flbbcd_bb_units
+        q1, q3 = x.quantile(0.25), x.quantile(0.75)
+        g["x"] = x.where(x.between(q1 - 2 * (q3 - q1), q3 + 2 * (q3 - q1)))
+        g["x"] = g.x.where(_good_dives(g, "x", "median"))
+        angle = 1 + np.cos(np.radians(124)) ** 2 * 0.91 / 1.09
+        water = 1.38e-4 * 1.4**-4.32 * angle * (1 + 0.3 * g.salinity.fillna(35) / 37)
+        total = 2 * np.pi * 1.076 * (g.x - water) + 0.0029308 * 1.4**-4.24 / 2
+        g["bbp"] = _without_dark(total, g.depth, 200)
+        some = g.bbp.dropna()
+        rolled = some.rolling(11, center=True, min_periods=1)
+        g["bbp_baseline"] = rolled.min().rolling(11, center=True, min_periods=1).max()
+        want.append(g)
+    _assert_same(backscatter_chain(optical), pd.concat(want), ["bbp", "bbp_baseline"])
+
+
+def test_fluorescence_equals_pandas(optical):
+    from glissade.plans.optics import fluorescence_baseline
+
+    want = []
+    for _, g in optical.toPandas().sort_values("time").groupby(["deployment", "mode"]):
+        x = g.sci_flbbcd_chlor_units
+        x = _without_dark(x.where(_good_dives(g, "sci_flbbcd_chlor_units", "mean")), g.depth, 300)
+        g["flr"] = x.dropna().rolling(11, center=True, min_periods=1).median()
+        want.append(g.assign(bbp=g.salinity))
+    found = fluorescence_baseline(optical.withColumn("bbp_baseline", F.col("salinity")))
+    _assert_same(found, pd.concat(want), ["flr", "bbp"])
+
+
+def _assert_same(found, want, columns):
+    order = ["deployment", "mode", "time"]
+    got, want = found.toPandas().sort_values(order), want.sort_values(order)
+    assert len(got) == len(want) > 0 and (got.time.to_numpy() == want.time.to_numpy()).all()
+    for c in columns:
+        assert got[c].notna().sum() > 1000
+        np.testing.assert_allclose(got[c].to_numpy(float), want[c].to_numpy(float), rtol=1e-7, atol=1e-10)
+
+
+def test_optical_series_are_not_joined_on_time(optical):
+    from glissade.plans.optics import backscatter_chain, fluorescence_baseline
+
+    chain = backscatter_chain(optical, carry=["lat", "lon", "sci_flbbcd_chlor_units"])
+    for df in (chain, fluorescence_baseline(chain)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Join" in line and "time#" in line]
