@@ -60,11 +60,17 @@ def huber_fit(x, y, epsilon: float = 1.5, alpha: float = 1e-4, iterations: int =
 
 
 def fit_groups(pairs: pd.DataFrame, epsilon: float = 1.5, alpha: float = 1e-4, min_pairs: int = 3) -> pd.DataFrame:
-    """Per-group fit for ``applyInPandas``: one row (deployment, intercept, slope, n_pairs)."""
+    """Per-group fit for ``applyInPandas``: one row (deployment, intercept, slope, n_pairs).
+
+    A fit that does not converge, or has no solution, gives no intercept and slope, and the other groups go on.
+    """
     n = len(pairs)
     if n < min_pairs:
         return pd.DataFrame({"deployment": [], "intercept": [], "slope": [], "n_pairs": []})
-    a, b, _ = huber_fit(pairs["x"].to_numpy(), pairs["y"].to_numpy(), epsilon, alpha)
+    try:
+        a, b, _ = huber_fit(pairs["x"].to_numpy(), pairs["y"].to_numpy(), epsilon, alpha)
+    except (RuntimeError, np.linalg.LinAlgError):
+        a = b = None
     return pd.DataFrame(
         {"deployment": [pairs["deployment"].iloc[0]], "intercept": [a], "slope": [b], "n_pairs": [n]}
-    )
+    ).astype({"intercept": float, "slope": float})

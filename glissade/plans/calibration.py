@@ -89,7 +89,10 @@ def match_bottles(
 
 
 def calibrate(rows: DataFrame, pairs: DataFrame, epsilon: float = 1.5, alpha: float = 1e-4) -> DataFrame:
-    """Fit sal = a + b·x per deployment (Huber, joint scale) and apply it to every glider row."""
+    """Fit sal = a + b·x per deployment (Huber, joint scale) and apply it to every glider row.
+
+    Where a deployment's fit fails, its rows have no coefficients and no calibrated salinity.
+    """
     pairs = pairs.filter("status = 'matched'").select("deployment", F.col("glider_salinity").alias("x"), F.col("sal").alias("y"))
     fits = pairs.groupBy("deployment").applyInPandas(
         lambda pdf: fit_groups(pdf, epsilon, alpha),

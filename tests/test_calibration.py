@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from glissade.operators.calibration import huber_fit, huber_objective
-from glissade.plans.calibration import match_bottles
+from glissade.plans.calibration import calibrate, match_bottles
 
 
 def test_huber_fit_is_the_minimum():
@@ -85,6 +85,17 @@ def test_bottles_match_like_brute_force(spark, by, max_diff):
     assert {r.status for r in found} == {"unreadable", "no_value", "no_dive", "too_far", "matched"}
 
 
+def test_a_failed_fit_spares_other_deployments(spark):
+    # an infinite reading has no least-squares line
+    pairs = [("good", 34.0 + i, 34.5 + i, "matched") for i in range(5)] + [("bad", x, 34.0, "matched") for x in (34.0, 35.0, math.inf)]
+    pairs = spark.createDataFrame(pairs, "deployment string, glider_salinity double, sal double, status string")
+    t = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(d, "rt", t, 35.0) for d in ("good", "bad")], "deployment string, mode string, time timestamp, x_qc double")
+    found = {r.deployment: r for r in calibrate(rows, pairs).collect()}
+    assert abs(found["good"].salinity_cal - 35.5) < 1e-3
+    assert found["bad"].n_pairs == 3 and found["bad"].salinity_cal is None
+
+
 def test_bottle_calibration_runs_on_tables(spark, sf001):
     from glissade.plans.calibration import bottle_calibration
 
