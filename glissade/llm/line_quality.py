@@ -24,12 +24,13 @@ for number, members in enumerate(
 ):
     CLASSES[list(members)] = number
 OWN = 13  # features of a line itself
+PADDED_LINES = 1 << 16  # most lines, padding included, that texts are scored with at once; a longer text is scored alone
 SCORED = "doc_id long, score double, bad_share double, n_lines long"
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """(features, lengths) of a text's lines that hold any word; features include both neighbours'."""
-    rows, lengths, seen = [], [], set()
+    rows, packed, lengths, seen = [], [], [], set()
     for line in text.split("\n"):
         words = line.split()
         if not words:
@@ -44,14 +45,17 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
         ))
         seen.add(line)
         lengths.append(len(line))
-    own = np.array(rows, np.float32).reshape(-1, OWN)
+        if len(rows) == 10_000:
+            packed.append(np.array(rows, np.float32))
+            rows = []
+    own = np.vstack([*packed, np.array(rows, np.float32).reshape(-1, OWN)])
     edge = np.zeros((1, OWN), np.float32)
     around = np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:]]) if len(own) else np.zeros((0, 3 * OWN), np.float32)
     return around, np.array(lengths, np.float64)
 
 
-def forward_backward(scores: np.ndarray, inside: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's probability of being bad, and the expected number of each pair of neighbouring labels.
+def forward_backward(scores: np.ndarray, inside: np.ndarray, change: np.ndarray, count: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's probability of being bad, and (if ``count``) the expected number of each pair of neighbouring labels.
 
     ``scores`` (texts x lines) are the lines' log odds of being bad, ``inside`` marks real lines, ``change`` is the
     2 x 2 table of log weights for a label and its successor. Texts are padded at their end.
@@ -71,7 +75,7 @@ def forward_backward(scores: np.ndarray, inside: np.ndarray, change: np.ndarray)
     both = ahead * back
     bad = (both[:, :, 1] / both.sum(axis=2)).T
     pairs = np.zeros((2, 2))
-    if lines > 1:
+    if count and lines > 1:
         joint = ahead[:-1, :, :, None] * step * (own.transpose(1, 0, 2)[1:] * back[1:])[:, :, None, :]
         joint /= joint.sum(axis=(2, 3), keepdims=True)
         pairs = (joint * inside.T[1:, :, None, None]).sum(axis=(0, 1))
@@ -101,10 +105,12 @@ class LineModel:
         """Each line's probability of being bad, for texts of any lengths."""
         out: list[np.ndarray] = [np.zeros(0)] * len(features)
         order = sorted((i for i, x in enumerate(features) if len(x)), key=lambda i: len(features[i]))
-        for at in range(0, len(order), 256):
-            part = order[at : at + 256]
+        while order:
+            # Texts of like length go together; the last one is the longest.
+            size = max(1, min(256, PADDED_LINES // len(features[order[-1]])))
+            part, order = order[-size:], order[:-size]
             scores, inside = padded([features[i] @ self.weights for i in part])
-            bad, _ = forward_backward(scores, inside, self.change)
+            bad, _ = forward_backward(scores, inside, self.change, count=False)
             for row, i in zip(bad, part):
                 out[i] = row[: len(features[i])]
         return out

@@ -1,14 +1,15 @@
 """Exact search for the vectors with the highest inner products, with one KD-tree per shard.
 
 Vectors are dealt to shards of bounded size. Each shard's tree is split at medians down to small
-leaves with tight bounding boxes. A box bounds the inner product of a query with anything in it, so a query visits
-the leaves from the most promising down and stops when no bound reaches its k-th best score so far. All queries
+leaves with tight bounding boxes. A box bounds the inner product of a query with anything in it, so a query always opens
+the most promising box it knows and stops when no bound reaches its k-th best score so far. All queries
 search one shard first; the k-th scores found there are passed on and cut the search in every other shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +23,32 @@ NOTHING = -(1 << 62)  # under every score
 FOUND = "query_id long, vec_id long, score long"
 
 
-def median_leaves(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
-    """Row numbers of the leaves of a KD-tree: split at the median of the widest side until ``leaf`` rows are left."""
-    leaves, waiting = [], [np.arange(len(points))]
-    while waiting:
-        rows = waiting.pop()
-        part = points[rows]
-        width = part.max(axis=0) - part.min(axis=0)
-        if len(rows) <= leaf or not width.any():
-            leaves += [rows[i : i + leaf] for i in range(0, len(rows), leaf)]
+@dataclass
+class Tree:
+    """A KD-tree: each box's lowest and highest values, its two halves (0: none) and, for leaves, its row numbers."""
+
+    low: np.ndarray
+    high: np.ndarray
+    halves: np.ndarray
+    rows: list[np.ndarray]
+
+
+def median_tree(points: np.ndarray, leaf: int = LEAF) -> Tree:
+    """Split at the median of the widest side until ``leaf`` rows are left; equal points are halved by row number. The root is box 0."""
+    low, high, halves, rows = [], [], [], [np.arange(len(points))]
+    while len(low) < len(rows):
+        here = rows[len(low)]
+        part = points[here]
+        low.append(part.min(axis=0))
+        high.append(part.max(axis=0))
+        if len(here) <= leaf:
+            halves.append((0, 0))
             continue
-        order = np.argpartition(part[:, width.argmax()], len(rows) // 2)
-        waiting += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
-    return leaves
+        order = np.argpartition(part[:, (high[-1] - low[-1]).argmax()], len(here) // 2)
+        halves.append((len(rows), len(rows) + 1))
+        rows[len(low) - 1] = here[:0]
+        rows += [here[order[: len(here) // 2]], here[order[len(here) // 2 :]]]
+    return Tree(np.stack(low), np.stack(high), np.array(halves), rows)
 
 
 def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,29 +64,37 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
 
 
 def search_shard(
-    ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's (ids, scores) of its k best points in a shard; those under ``floor`` may be missing (score NOTHING)."""
-    leaves = median_leaves(points)
+    ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int, leaf: int = LEAF
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each query's (ids, scores) of its k best points in a shard, and how many leaves all queries visited.
+
+    Points that score under ``floor`` may be missing (score NOTHING). The queries walk the tree side by side: in each step every
+    query opens the box with its highest bound, and those at the same box are served together.
+    """
     # Products up to 2^53 are exact in floating point, which is much faster.
     exact = np.abs(points).max(initial=0) * np.abs(queries).max(initial=0) * max(points.shape[1], 1) < 2.0**53
     kind = np.float64 if exact else np.int64
     points, asked = points.astype(kind), queries.astype(kind)
-    low = np.stack([points[r].min(axis=0) for r in leaves])
-    high = np.stack([points[r].max(axis=0) for r in leaves])
-    bound = np.maximum(asked, 0) @ high.T + np.minimum(asked, 0) @ low.T
-    order = np.argsort(-bound, axis=1, kind="stable")
+    tree = median_tree(points, leaf)
+    up, down = np.maximum(asked, 0), np.minimum(asked, 0)
+    # The bounds of boxes that a query knows and has not opened.
+    waiting = np.full((len(queries), len(tree.rows)), NOTHING, kind)
+    waiting[:, 0] = up @ tree.high[0] + down @ tree.low[0]
     found_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     found = np.full((len(queries), k), NOTHING)
-    kth, going = floor.copy(), np.arange(len(queries))
-    for step in range(len(leaves)):
-        leaf = order[going, step]
-        open_ = bound[going, leaf] >= kth[going]
-        going, leaf = going[open_], leaf[open_]
-        if not len(going):
-            break
-        for number in np.unique(leaf):
-            who, rows = going[leaf == number], leaves[number]
+    kth, going, visits = floor.copy(), np.arange(len(queries)), 0
+    while len(going):
+        box = waiting[going].argmax(axis=1)
+        bound = waiting[going, box]
+        open_ = (bound > NOTHING) & (bound >= kth[going])
+        going, box = going[open_], box[open_]
+        waiting[going, box] = NOTHING
+        for number in np.unique(box):
+            who, rows, halves = going[box == number], tree.rows[number], tree.halves[number]
+            if halves[0]:
+                waiting[who[:, None], halves] = up[who] @ tree.high[halves].T + down[who] @ tree.low[halves].T
+                continue
+            visits += len(who)
             scores = (asked[who] @ points[rows].T).astype(np.int64)
             scores[query_ids[who, None] == ids[None, rows]] = NOTHING
             hopeful = (scores >= kth[who, None]).any(axis=1)
@@ -81,7 +103,7 @@ def search_shard(
                 near = np.broadcast_to(ids[rows], scores.shape)
                 found_ids[who], found[who] = best(np.hstack([found_ids[who], near]), np.hstack([found[who], scores]), k)
                 kth[who] = np.maximum(kth[who], found[who, -1])
-    return found_ids, found
+    return found_ids, found, visits
 
 
 def _blocks(df: DataFrame, number: Column) -> DataFrame:
@@ -111,7 +133,7 @@ def _search(pairs: DataFrame, k: int) -> DataFrame:
                 ids, query_ids, floor = get("ids"), get("query_ids"), get("floor")
                 points, queries = get("vectors").reshape(len(ids), -1), get("queries").reshape(len(query_ids), -1)
                 floor = np.full(len(query_ids), NOTHING) if floor is None else floor
-                near, scores = search_shard(ids, points, query_ids, queries, floor, k)
+                near, scores, _ = search_shard(ids, points, query_ids, queries, floor, k)
                 whose, real = np.repeat(query_ids, k), scores.ravel() != NOTHING
                 columns = [whose[real], near.ravel()[real], scores.ravel()[real]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])

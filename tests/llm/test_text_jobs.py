@@ -3,6 +3,7 @@
 import os
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -254,6 +255,34 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_vector_search_opens_few_leaves_of_clustered_vectors():
+    rng = np.random.default_rng(2)
+    centres = rng.integers(-500, 500, (64, 8))
+    points = np.repeat(centres, 100, axis=0) + rng.integers(-5, 6, (6400, 8))
+    points[:300] = points[0]  # equal points, more than a leaf holds
+    ids, asked = rng.permutation(6400), np.arange(0, 6400, 50)
+    near, scores, visits = nearest_vectors.search_shard(ids, points, ids[asked], points[asked], np.full(len(asked), nearest_vectors.NOTHING), 5, leaf=50)
+    for i, q in enumerate(asked):
+        every = sorted((-int(points[q] @ p), int(v)) for p, v in zip(points, ids) if v != ids[q])[:5]
+        assert [(-int(s), int(v)) for s, v in zip(scores[i], near[i])] == every
+    leaves = sum(len(r) > 0 for r in nearest_vectors.median_tree(points, 50).rows)
+    assert visits < len(asked) * leaves / 5
+
+
+def test_one_long_text_does_not_widen_the_others():
+    rng = np.random.default_rng(4)
+    model = line_quality.LineModel(rng.normal(0, 1, 3 * line_quality.OWN), np.array([[0.5, -0.5], [-0.5, 0.5]]))
+    texts = [rng.normal(0, 1, (n, 3 * line_quality.OWN)).astype(np.float32) for n in [3, 0, 40_000, 1, *range(2, 300)]]
+    alone = [model.bad_lines([t])[0] for t in texts]
+    tracemalloc.start()
+    together = model.bad_lines(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+    for a, b in zip(alone, together):
+        np.testing.assert_allclose(a, b, atol=1e-9)
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.com/x", "https://www.b.com", "http://m.bad.org/1", "http://m.bad.org/2?q", None, "no host", "http://new.org/#f"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
