@@ -54,6 +54,11 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
+def _overwrite_gathered(df: DataFrame, path: str, *cols: str) -> None:
+    """Overwrite partitions with few files each: the rows of one come together first, and only large ones are split."""
+    _overwrite_partitions(df.hint("rebalance", *cols), path, *cols)
+
+
 def run_stream(
     spark: SparkSession,
     source: str,
@@ -121,47 +126,50 @@ def ingest_segments(spark: SparkSession, source: str, out: str, max_files_per_tr
 def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the cleaned series current as observation rows arrive, late rows included.
 
-    State, all partitioned by (deployment, mode, UTC day): the raw rows of
-    every batch, the deduplicated rows of each day, each day's first and last
+    State, all partitioned by (deployment, mode, UTC month): the raw rows of
+    every batch, the deduplicated rows of each month, each month's first and last
     non-null value of every interpolated source column, and the series.  A
-    batch re-deduplicates only the days it touched.  Interpolated values can
+    batch re-deduplicates only the months it touched.  Interpolated values can
     change only between the nearest untouched anchors on either side of the
-    touched days, so only the days in that span are recomputed, with the two
+    touched months, so only the months in that span are recomputed, with the two
     outside anchors of each column added as carry rows.  Returns the series.
+
+    Every file and folder is listed by the driver, so a partition covers a month
+    and its rows are brought together before they are written.
     """
     raw_path, rows_path = f"{out}/raw", f"{out}/rows"
     anchors_path, series_path = f"{out}/anchors", f"{out}/series"
     checkpoint_root(spark)
     keys = ["deployment", "mode"]
-    day_keys = [*keys, "day"]
+    month_keys = [*keys, "month"]
     sources = list(INTERPOLATED.values())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        new = drop_epoch_zero(batch).withColumn("day", F.to_date("time"))
+        new = drop_epoch_zero(batch).withColumn("month", F.trunc("time", "month"))
         if new.isEmpty():
             return
-        _overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), raw_path, *day_keys, "batch_id")
-        touched = new.select(*day_keys).distinct().checkpoint()
-        raw = only_keys(s.read.parquet(raw_path), day_keys, touched).drop("batch_id")
-        rows = dedup_keep_last(nan_as_null(raw.drop("day")), [*keys, "time"]).withColumn("day", F.to_date("time"))
-        _overwrite_partitions(rows, rows_path, *day_keys)
-        day_rows = only_keys(s.read.parquet(rows_path), day_keys, touched)
+        _overwrite_gathered(new.withColumn("batch_id", F.lit(batch_id)), raw_path, *month_keys, "batch_id")
+        touched = new.select(*month_keys).distinct().checkpoint()
+        raw = only_keys(s.read.parquet(raw_path), month_keys, touched).drop("batch_id")
+        rows = dedup_keep_last(nan_as_null(raw.drop("month")), [*keys, "time"]).withColumn("month", F.trunc("time", "month"))
+        _overwrite_gathered(rows, rows_path, *month_keys)
+        month_rows = only_keys(s.read.parquet(rows_path), month_keys, touched)
         marks = []
         for c in sources:
             t = F.when(F.col(c).isNotNull(), F.col("time"))
             marks += [F.min(t).alias(f"_ft_{c}"), F.min_by(c, t).alias(f"_fv_{c}"),
                       F.max(t).alias(f"_lt_{c}"), F.max_by(c, t).alias(f"_lv_{c}")]
-        _overwrite_partitions(day_rows.groupBy(*day_keys).agg(*marks), anchors_path, *day_keys)
+        _overwrite_gathered(month_rows.groupBy(*month_keys).agg(*marks), anchors_path, *month_keys)
 
-        # span of days whose interpolated values can change, per (deployment, mode)
-        span = touched.groupBy(*keys).agg(F.min("day").alias("_t0"), F.max("day").alias("_t1"))
+        # span of months whose interpolated values can change, per (deployment, mode)
+        span = touched.groupBy(*keys).agg(F.min("month").alias("_t0"), F.max("month").alias("_t1"))
         all_anchors = only_keys(s.read.parquet(anchors_path), keys, touched)
         anchors = all_anchors.join(span, keys)
         bounds = []
         for c in sources:
-            bounds.append(F.max(F.when((F.col("day") < F.col("_t0")) & F.col(f"_lt_{c}").isNotNull(), F.col("day"))).alias(f"_lo_{c}"))
-            bounds.append(F.min(F.when((F.col("day") > F.col("_t1")) & F.col(f"_ft_{c}").isNotNull(), F.col("day"))).alias(f"_hi_{c}"))
+            bounds.append(F.max(F.when((F.col("month") < F.col("_t0")) & F.col(f"_lt_{c}").isNotNull(), F.col("month"))).alias(f"_lo_{c}"))
+            bounds.append(F.min(F.when((F.col("month") > F.col("_t1")) & F.col(f"_ft_{c}").isNotNull(), F.col("month"))).alias(f"_hi_{c}"))
         span = anchors.groupBy(*keys, "_t0", "_t1").agg(*bounds)
         lo = F.least(*[F.coalesce(F.col(f"_lo_{c}"), F.col("_t0")) for c in sources])
         hi = F.greatest(*[F.coalesce(F.col(f"_hi_{c}"), F.col("_t1")) for c in sources])
@@ -172,8 +180,8 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
         outside = all_anchors.join(span, keys)
         carry_aggs = []
         for c in sources:
-            before = F.when(F.col("day") < F.col("_lo"), F.col(f"_lt_{c}"))
-            after = F.when(F.col("day") > F.col("_hi"), F.col(f"_ft_{c}"))
+            before = F.when(F.col("month") < F.col("_lo"), F.col(f"_lt_{c}"))
+            after = F.when(F.col("month") > F.col("_hi"), F.col(f"_ft_{c}"))
             carry_aggs += [F.max(before).alias(f"_pt_{c}"), F.max_by(F.col(f"_lv_{c}"), before).alias(f"_pv_{c}"),
                            F.min(after).alias(f"_nt_{c}"), F.min_by(F.col(f"_fv_{c}"), after).alias(f"_nv_{c}")]
         carry = outside.groupBy(*keys).agg(*carry_aggs)
@@ -185,12 +193,12 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
                 )
                 carry_rows = part if carry_rows is None else carry_rows.unionByName(part, allowMissingColumns=True)
 
-        days = outside.filter((F.col("day") >= F.col("_lo")) & (F.col("day") <= F.col("_hi")))
-        rows_in_span = only_keys(s.read.parquet(rows_path), day_keys, days).withColumn("_carry", F.lit(False))
+        months = outside.filter((F.col("month") >= F.col("_lo")) & (F.col("month") <= F.col("_hi")))
+        rows_in_span = only_keys(s.read.parquet(rows_path), month_keys, months).withColumn("_carry", F.lit(False))
         x = rows_in_span.unionByName(carry_rows, allowMissingColumns=True)
         x = interpolate_time(with_time_bucket(x), INTERPOLATED, keys)
         series = x.filter(~F.col("_carry")).drop("_carry", BUCKET)
-        _overwrite_partitions(series, series_path, *day_keys)
+        _overwrite_gathered(series, series_path, *month_keys)
 
     run_stream(spark, source, f"{out}/_checkpoint", handle, max_files_per_trigger)
     x = _read_if_exists(spark, series_path)
@@ -199,8 +207,8 @@ def refresh_series(spark: SparkSession, source: str, out: str, max_files_per_tri
         rows = spark.read.parquet(source).limit(0)
         rest = [c for c in rows.columns if c not in lead]
         return rows.select(*lead, *rest, *[F.lit(None).cast("double").alias(c) for c in INTERPOLATED])
-    x = x.drop("day")
-    order = lead + [c for c in spark.read.parquet(raw_path).columns if c not in (*lead, "day", "batch_id")]
+    x = x.drop("month")
+    order = lead + [c for c in spark.read.parquet(raw_path).columns if c not in (*lead, "month", "batch_id")]
     return x.select(*order, *[c for c in x.columns if c not in order])
 
 

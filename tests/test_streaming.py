@@ -59,6 +59,21 @@ def test_refresh_series_stream_equals_batch(spark, sf001, scratch):
     assert_frames_match(spark_pdf(got), spark_pdf(want), ["deployment", "mode", "time"])
 
 
+def test_refresh_series_writes_few_files(spark, scratch):
+    """Sixty days of two deployments, read in many parts, leave one file for each deployment and month."""
+    hours = spark.range(0, 60 * 24, 1, 6).crossJoin(spark.createDataFrame([("a",), ("b",)], "deployment string"))
+    sensors = {c: F.col("id").cast("double") for c in ("depth", "m_depth", "m_pitch", "m_roll")}
+    rows = hours.select(
+        "deployment", F.lit("rt").alias("mode"), F.timestamp_seconds(F.lit(1_704_067_200) + F.col("id") * 3600).alias("time"),
+        F.lit("f").alias("source_file"), F.col("id").alias("line_no"), *[v.alias(c) for c, v in sensors.items()],
+    )
+    rows.write.parquet(f"{scratch}/obs")
+    assert jobs.refresh_series(spark, f"{scratch}/obs", f"{scratch}/out").count() == 2 * 60 * 24
+    for table in ("raw", "rows", "anchors", "series"):
+        files = [f for _, _, names in os.walk(f"{scratch}/out/{table}") for f in names if f.endswith(".parquet")]
+        assert len(files) == 4
+
+
 def test_pair_late_stream_equals_batch(spark, odd, scratch):
     from glissade.plans.manifests import segment_conversion
 
