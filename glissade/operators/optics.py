@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from glissade.functions.optics import solar_elevation
 from glissade.operators.joins import join_small
+from glissade.session import checkpoint_root
 
 KEYS = ("deployment", "mode")
 
@@ -50,8 +51,9 @@ def correct_quenching(
     day) are returned unchanged with ``no_night`` true.  Columns named in ``carry`` are returned too.
     """
     keys = list(keys)
-    x = day_night(rows, day_elevation)
-    x = x.withColumn("_bin", F.floor("depth").cast("double"))
+    # read five times below: the sun's height is worked out once a row
+    checkpoint_root(rows.sparkSession)
+    x = day_night(rows, day_elevation).withColumn("_bin", F.floor("depth").cast("double")).checkpoint()
     night = x.filter((F.col("is_day") == F.lit(False)) & F.col("flr").isNotNull())
     ratio = F.when(F.col("bbp") > 0, F.col("flr") / F.col("bbp"))
     night_bins = night.groupBy(*keys, F.col("period_date").alias("_night"), "_bin").agg(

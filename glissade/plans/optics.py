@@ -143,7 +143,7 @@ def qc_fluorescence(spark: SparkSession, root: str, night_day_group: bool = Fals
     rows = optical_rows(spark, root, ("glider", "coast"))
     # fences over all depths would take a productive surface layer, where quenching happens, for outliers
     bb = backscatter_chain(rows, iqr=None, carry=["lat", "lon", "sci_flbbcd_chlor_units"])
-    q = correct_quenching(fluorescence_baseline(bb.checkpoint()).checkpoint(), KEYS, night_day_group, carry=["flr_raw"])
+    q = correct_quenching(fluorescence_baseline(bb.checkpoint()), KEYS, night_day_group, carry=["flr_raw"])
     return q.select(*KEYS, "time", "dive", "depth", "flr_raw", "flr", "flr_qnch", "quench_depth", "is_day", "no_night")
 
 

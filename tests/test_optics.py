@@ -37,6 +37,12 @@ def test_planted_quenching_is_corrected(spark):
     assert (night.flr_qnch == night.flr).all()
 
 
+def test_the_suns_height_is_stored_once(spark, capsys):
+    """The passes over the rows read it and do not work it out again in their filters."""
+    correct_quenching(_planted(spark)).explain(mode="extended")
+    assert "ASIN" not in capsys.readouterr().out.upper()
+
+
 def test_no_night_returns_input(spark):
     df = _planted(spark).filter(F.hour("time") == 12)
     out = correct_quenching(df).toPandas()
