@@ -57,7 +57,7 @@ def conversion_files(files: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "cache", F.col("path")).otherwise(F.concat(stem, flight_suffix)).alias("flight_path"),
         "kind",
         "path",
-        "modification_time",
+        *[c for c in files.columns if c == "modification_time"],  # only arrivals need it
         header_tag(F.col("head"), "full_filename").alias("full_filename"),
         header_tag(F.col("head"), "sensor_list_crc").alias("sensor_list_crc"),
     )
