@@ -50,7 +50,7 @@ def preferred_mode_series(series: DataFrame) -> DataFrame:
     chosen = has_delayed.select(
         "deployment", F.when(F.col("_has_delayed") == 1, "delayed").otherwise("rt").alias("mode")
     )
-    return series.join(chosen, ["deployment", "mode"], "left_semi")
+    return join_small(series, chosen, ["deployment", "mode"], "left_semi")
 
 
 def tag_images(images: DataFrame, series: DataFrame, sensors: dict[str, str] | None = None) -> DataFrame:
@@ -106,12 +106,20 @@ def preferred_modes(obs: DataFrame) -> DataFrame:
     return g.select("deployment", F.when(F.col("_d") == 1, "delayed").otherwise("rt").alias("mode"))
 
 
+def preferred_observations(obs: DataFrame) -> DataFrame:
+    """The observations of each deployment's preferred mode (see ``preferred_modes``).
+
+    The modes go to the rows: a join that moved the rows to their deployment would leave
+    each deployment in one task for all ordered passes that follow.
+    """
+    return join_small(obs, preferred_modes(obs), ["deployment", "mode"], "left_semi")
+
+
 def tagged_images(spark: SparkSession, root: str, sensors: dict[str, str] | None = None) -> DataFrame:
     """The '.jpg' images tagged from the series of each deployment's preferred mode (see ``tag_images``)."""
     use_utc(spark)
     images = jpg_images(read_table(spark, root, "camera_images")).select("deployment", "path", "img_file", "img_dt")
-    obs = read_table(spark, root, "glider_obs")
-    obs = obs.join(preferred_modes(obs), ["deployment", "mode"], "left_semi")
+    obs = preferred_observations(read_table(spark, root, "glider_obs"))
     interp = {"idepth": "depth", "impitch": "m_pitch", "imroll": "m_roll"}
     columns = list((sensors or {}).values())
     return tag_images(images, navigation_series(spark, root, obs=obs, columns=columns, interpolate=interp), sensors)

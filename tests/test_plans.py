@@ -68,3 +68,16 @@ def test_checker_flags_a_whole_deployment_window(spark, sf001):
     bad = obs.withColumn("p", F.lag("depth").over(Window.partitionBy("deployment", "mode").orderBy("time")))
     found = re.findall(r"windowspecdefinition\(deployment#\d+L?, mode#\d+L?, (\w+)#", _plan(bad))
     assert "time" in found
+
+
+def test_tagging_images_leaves_no_deployment_in_one_task(spark, sf001):
+    """The preferred modes go to the observations, which are not moved to their deployment."""
+    from glissade.plans.imagery import preferred_observations
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(preferred_observations(spark.read.parquet(f"{sf001}/glider_obs.parquet")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    physical = plan.split("== Physical Plan ==")[1]
+    assert "BroadcastHashJoin" in physical and "hashpartitioning" not in physical
