@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from glissade.operators.clean import INTERPOLATED, dedup_keep_last, drop_epoch_zero, nan_as_null
 from glissade.operators.series import BUCKET, interpolate_time, with_time_bucket
-from glissade.plans.imagery import jpg_images, preferred_modes, tag_images
+from glissade.plans.imagery import jpg_images, preferred_observations, tag_images
 from glissade.plans.manifests import conversion_files, conversion_status
 from glissade.plans.timeseries import clean_navigation
 from glissade.sources.segments import decode_segments, latest_versions
@@ -263,7 +263,7 @@ def stream_images(
     """
     series_path, images_path = f"{out}/series", f"{out}/images"
     if not _exists(spark, series_path):
-        obs = observations.join(preferred_modes(observations), ["deployment", "mode"], "left_semi")
+        obs = preferred_observations(observations)
         interp = {"idepth": "depth", "impitch": "m_pitch", "imroll": "m_roll"}
         clean_navigation(obs, columns=[], interpolate=interp).write.mode("overwrite").parquet(series_path)
 
