@@ -70,13 +70,14 @@ def test_checker_flags_a_whole_deployment_window(spark, sf001):
     assert "time" in found
 
 
-def test_tagging_images_leaves_no_deployment_in_one_task(spark, sf001):
+def test_tagging_images_leaves_no_deployment_in_one_task(spark):
     """The preferred modes go to the observations, which are not moved to their deployment."""
     from glissade.plans.imagery import preferred_observations
 
+    obs = spark.range(100).selectExpr("concat('g', id % 2) AS deployment", "if(id < 50, 'rt', 'delayed') AS mode", "timestamp_seconds(id + 1) AS time")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(preferred_observations(spark.read.parquet(f"{sf001}/glider_obs.parquet")))
+        plan = _plan(preferred_observations(obs))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     physical = plan.split("== Physical Plan ==")[1]
