@@ -66,7 +66,9 @@ def fit_groups(pairs: pd.DataFrame, epsilon: float = 1.5, alpha: float = 1e-4, m
     """
     n = len(pairs)
     if n < min_pairs:
-        return pd.DataFrame({"deployment": [], "intercept": [], "slope": [], "n_pairs": []})
+        # without a type pandas takes empty columns for numbers, which Arrow cannot turn into names
+        none = pd.DataFrame({"deployment": [], "intercept": [], "slope": [], "n_pairs": []})
+        return none.astype({"deployment": object, "n_pairs": int})
     try:
         a, b, _ = huber_fit(pairs["x"].to_numpy(), pairs["y"].to_numpy(), epsilon, alpha)
     except (RuntimeError, np.linalg.LinAlgError):

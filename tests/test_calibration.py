@@ -96,6 +96,14 @@ def test_a_failed_fit_spares_other_deployments(spark):
     assert found["bad"].n_pairs == 3 and found["bad"].salinity_cal is None
 
 
+def test_deployments_with_too_few_pairs_are_left_out(spark):
+    pairs = [("good", 34.0 + i, 34.5 + i, "matched") for i in range(5)] + [("few", 34.0 + i, 34.0, "matched") for i in range(2)]
+    pairs = spark.createDataFrame(pairs, "deployment string, glider_salinity double, sal double, status string")
+    t = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(d, "rt", t, 35.0) for d in ("good", "few")], "deployment string, mode string, time timestamp, x_qc double")
+    assert [(r.deployment, r.n_pairs) for r in calibrate(rows, pairs).collect()] == [("good", 5)]
+
+
 def test_bottle_calibration_runs_on_tables(spark, sf001):
     from glissade.plans.calibration import bottle_calibration
 
