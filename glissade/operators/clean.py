@@ -55,12 +55,13 @@ def dedup_keep_last(
 
     Values are never merged across rows: NULLs in the winning row beat values in
     losing rows.  Written as an aggregation so that exact copies and repeated
-    keys collapse map-side before the shuffle.
+    keys collapse map-side before the shuffle; the order leads the row that is
+    compared, so it is shuffled once.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    rest = [c for c in df.columns if c not in (*keys, *order)]
+    kept = [c for c in df.columns if c not in keys]
+    last = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_r"))
+    return last.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in kept])
 
 
 def clean_series(
@@ -92,7 +93,7 @@ def clean_series(
     lead = [*keys, "time"]
     obs = lowercase_columns(obs)
     if columns is not None:
-        ident = [c for c in ("segment", "source_file", "line_no") if c in obs.columns]
+        ident = ["source_file", "line_no"]
         sources = [c for c in interpolate.values() if c in obs.columns]
         needed = list(dict.fromkeys([*lead, *ident, *columns, *sources]))
         obs = obs.select(*needed)
@@ -106,7 +107,7 @@ def clean_series(
         x = interpolate_time(x, interpolate, keys)
     out = cols + [c for c in derived if c not in cols] + [c for c in interpolate if c not in cols]
     if columns is not None:
-        keep = set(lead) | {"segment", "source_file", "line_no"} | set(columns) | set(derived) | set(interpolate)
+        keep = set(lead) | set(ident) | set(columns) | set(derived) | set(interpolate)
         out = [c for c in out if c in keep]
     if keep_bucket:
         out.append(BUCKET)

@@ -255,10 +255,8 @@ def coverage_extent(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned rows without the interpolated columns (no ordered pass needed)."""
-    use_utc(spark)
-    obs = nan_as_null(read_table(spark, root, "glider_obs"))
-    return dedup_keep_last(drop_epoch_zero(obs), [*SERIES_KEYS, "time"])
+    """Cleaned rows with all sensors, without the interpolated columns (no ordered pass needed)."""
+    return cleaned(spark, root, columns=SENSORS, interpolate={})
 
 
 def coverage_attributes(spark: SparkSession, root: str) -> DataFrame:

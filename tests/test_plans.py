@@ -82,3 +82,10 @@ def test_tagging_images_leaves_no_deployment_in_one_task(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     physical = plan.split("== Physical Plan ==")[1]
     assert "BroadcastHashJoin" in physical and "hashpartitioning" not in physical
+
+
+def test_sensor_statistics_leave_segment_names_unread(spark, sf001):
+    from glissade.plans.quality import approx_sensor_quantiles
+
+    read = re.findall(r"ReadSchema: \S+", _plan(approx_sensor_quantiles(spark, sf001)))
+    assert read and not any("segment:" in schema for schema in read)
