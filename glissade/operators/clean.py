@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from glissade.functions.columns import nan_to_null
 from glissade.operators.series import BUCKET, DEFAULT_BUCKET_SECONDS, interpolate_time, with_time_bucket
+from glissade.session import limit_task_size
 
 SERIES_KEYS = ("deployment", "mode")
 
@@ -58,6 +59,7 @@ def dedup_keep_last(
     keys collapse map-side before the shuffle; the order leads the row that is
     compared, so it is shuffled once.
     """
+    limit_task_size(df.sparkSession)
     rest = [c for c in df.columns if c not in (*keys, *order)]
     kept = [c for c in df.columns if c not in keys]
     last = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_r"))

@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glissade.session import limit_task_size
+
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_CHUNK_ROWS = 50_000
 BUCKET = "_bucket"
@@ -74,6 +76,7 @@ def nearest_anchors(
     microseconds.  NULL when there is none.  Anchor rows sort before other rows
     of the same time.  ``df`` must carry ``bucket_col`` (see ``with_time_bucket``).
     """
+    limit_task_size(df.sparkSession)
     keys = list(keys)
     part = keys + [bucket_col]
     base = df.withColumn("_t", F.unix_micros(F.col(time_col)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,6 +14,26 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Most bytes that one task takes from files, where opening a file counts as some, and from shuffled rows.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+    "spark.sql.files.openCostInBytes": 256 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+}
+
+
+def limit_task_size(spark: SparkSession) -> None:
+    """Let large tables take more tasks instead of larger ones.
+
+    Sorted observation rows take about 25 times the memory of their compressed, shuffled
+    form, so tasks of Spark's usual size need gigabytes. Smaller sizes that the session has stay.
+    """
+    for name, most in TASK_BYTES.items():
+        number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+        if int(number) << 10 * " kmgtp".index(unit or " ") > most:
+            spark.conf.set(name, str(most))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, streaming state and intermediate tables.
 

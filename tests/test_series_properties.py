@@ -196,3 +196,25 @@ def test_fused_median_and_smoothing_equal_separate_filters(spark, data):
     med = Q.despike(df, "x", "median", 5).select("deployment", "mode", "time", F.col("baseline").alias("m"))
     sep = Q.savitzky_golay(med, "m", 11, 2).orderBy("time").toPandas()
     assert np.allclose(fused["smooth"].to_numpy(), sep["smooth"].to_numpy(), rtol=1e-9, atol=1e-9)
+
+
+def test_ordered_passes_cut_large_series_into_small_tasks(spark):
+    names = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        second = F.timestamp_seconds(F.col("id"))
+        rows = spark.range(1_000_000).select(F.lit("a").alias("deployment"), F.lit("rt").alias("mode"), second.alias("time"), F.rand(1).alias("x"))
+        found = interpolate_time(with_time_bucket(rows), {"ix": "x"}, ["deployment", "mode"])
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("ix")).collect()
+        assert sum(n for _, n in tasks) == 1_000_000
+        assert max(n for _, n in tasks) < 500_000
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
