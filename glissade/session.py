@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -34,6 +34,14 @@ def limit_task_size(spark: SparkSession) -> None:
             spark.conf.set(name, str(most))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Listed files (``path``) dealt to two tasks per core.
+
+    Opening a file takes far longer than its row is large, so adaptive execution, which goes by size, would leave them all to a few tasks.
+    """
+    return files.repartition(2 * files.sparkSession.sparkContext.defaultParallelism, "path")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, streaming state and intermediate tables.
 

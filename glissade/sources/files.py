@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glissade.functions.columns import basename
-from glissade.session import checkpoint_root
+from glissade.session import checkpoint_root, spread_files
 
 BOTTLE_SCHEMA = "deployment string, cast_id long, datetime string, depth double, density double, sal double"
 
@@ -81,7 +81,7 @@ def scan_manifest(spark: SparkSession, folder: str, glob: str = "*") -> DataFram
     checkpoint_root(spark)
     found, level = [], spark.createDataFrame([(folder.rstrip("/"),)], "path string")
     while not found or not level.isEmpty():
-        found.append(level.repartition("path").mapInPandas(_list_folders(glob), LISTED).checkpoint())
+        found.append(spread_files(level).mapInPandas(_list_folders(glob), LISTED).checkpoint())
         level = found[-1].filter("is_folder").select("path")
     return reduce(DataFrame.union, found).filter(~F.col("is_folder")).drop("is_folder")
 
@@ -129,7 +129,7 @@ def scan_segment_headers(spark: SparkSession, folder: str, glob: str = "*") -> D
 
     The header ends at the first line that is not a 'key: value' tag, however long it is; what follows is not read.
     """
-    files = scan_manifest(spark, folder, glob).repartition("path")
+    files = spread_files(scan_manifest(spark, folder, glob))
     return files.mapInPandas(_read_headers, "path string, length long, modification_time timestamp, head string")
 
 
@@ -163,7 +163,7 @@ def agreed_attributes(spark: SparkSession, folder: str) -> dict[str, dict]:
 
     Footers are read inside tasks; only one row per column and attribute comes back.
     """
-    files = scan_manifest(spark, folder, "*.parquet").select("path").repartition("path")
+    files = spread_files(scan_manifest(spark, folder, "*.parquet").select("path"))
     found = files.mapInPandas(_read_attributes, "column string, key string, value string")
     agreed = found.groupBy("column", "key").agg(F.min("value").alias("low"), F.max("value").alias("high")).filter("low = high")
     out: dict[str, dict] = {}

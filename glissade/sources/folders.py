@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glissade.session import scratch_folder
+from glissade.session import scratch_folder, spread_files
 from glissade.sources.files import open_storage, read_header, scan_manifest
 from glissade.sources.tables import read_if_exists
 
@@ -99,6 +99,10 @@ KINDS = {
 }
 
 
+# A task passes on what it has read when it holds so many rows, or rows of so many bytes of files.
+HELD_ROWS, HELD_BYTES = 10_000, 4 << 20
+
+
 def read_kind(files: DataFrame, kind: Kind) -> DataFrame:
     """The rows that files (path, name, length, modification_time) give, with ``file`` and ``problem``; ``name`` is the path under the root."""
     columns = [c.split()[0] for c in kind.schema.replace("array<struct<key:string,value:string>>", "list").split(", ")]
@@ -112,10 +116,11 @@ def read_kind(files: DataFrame, kind: Kind) -> DataFrame:
         return tuple(values[c] for c in columns)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        table = lambda: pd.DataFrame(held, columns=[*columns, "file", "problem", "found"], dtype=object)
         for file in (f for batch in batches for f in batch.itertuples(index=False)):
-            problem, rows = None, []
+            problem, rows, data = None, [], None
             try:
-                data = None
                 if kind.parse or kind.content:
                     storage, inner, _ = open_storage(file.path)
                     with storage.open_input_stream(inner) as stream:
@@ -123,10 +128,15 @@ def read_kind(files: DataFrame, kind: Kind) -> DataFrame:
                 rows = kind.parse(file.name, decode_text(data)) if kind.parse else [own_row(file, data)]
             except Exception as error:  # whatever is wrong with one file, the others are loaded
                 problem = f"{type(error).__name__}: {error}"[:500]
-            out = pd.DataFrame(rows or [(None,) * len(columns)], columns=columns, dtype=object)
-            yield out.assign(file=file.name, problem=problem, found=bool(rows))
-
-    return files.repartition("path").mapInPandas(read, f"{kind.schema}, file string, problem string, found boolean")
+            held += [(*row, file.name, problem, bool(rows)) for row in rows or [(None,) * len(columns)]]
+            size += len(data or b"")
+            if len(held) >= HELD_ROWS or size >= HELD_BYTES:
+                yield table()
+                held, size = [], 0
+        if held:
+            yield table()
+
+    return spread_files(files).mapInPandas(read, f"{kind.schema}, file string, problem string, found boolean")
 
 
 def replace_files(loaded: DataFrame, kind: Kind, path: str) -> None:

@@ -201,6 +201,16 @@ def test_folders_become_tables(spark, scratch):
     assert [r.sensor for r in table("sensor_defs").collect()] == ["m_roll"]
 
 
+def test_many_files_are_read_by_many_tasks(spark):
+    """A made-up listing; images are not opened."""
+    from glissade.sources.folders import KINDS, read_kind
+
+    name = F.format_string("imagery/gl01-20240101/cam %d.jpg", "id")
+    files = spark.range(1000).select(name.alias("path"), name.alias("name"), F.lit(1).cast("long").alias("length"), F.current_timestamp().alias("modification_time"))
+    tasks = read_kind(files, KINDS["images"]).groupBy(F.spark_partition_id()).agg(F.count("file"), F.count_distinct("path")).collect()
+    assert len(tasks) >= 4 and sum(n for _, n, _ in tasks) == sum(n for _, _, n in tasks) == 1000
+
+
 def test_headers_are_read_in_pieces():
     import io
 
