@@ -173,8 +173,11 @@ def write_profile_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_profile_product_files(spark: SparkSession, root: str, out: str) -> None:
-    """Write one Parquet product per profile under ``profile_name``, replaced on rerun."""
-    rows = profile_rows(spark, root)
+    """Write one Parquet product per profile under ``profile_name``, replaced on rerun.
+
+    A profile is one descent or ascent, so each is sent to one task and becomes one file.
+    """
+    rows = profile_rows(spark, root).repartition("profile_name")
     write_parquet_products(rows, out, F.col("profile_name"))
 
 

@@ -73,3 +73,27 @@ def test_exports_refuse_deployments_without_attitude(spark, sf001, scratch):
     assert refused and all(r.deployment == "silent" and r.missing == ["impitch"] for r in refused)
     written = [r["product"] for r in spark.read.csv(f"{scratch}/out/gps").select("product").distinct().collect()]
     assert written and not any(name.startswith("silent") for name in written)
+
+
+def test_a_profile_is_one_file(spark, scratch):
+    """A made-up descent of five hours, whose rows are cleaned by several tasks."""
+    start = F.lit("2024-01-01 00:00:00").cast("timestamp")
+    lead = [F.lit("gl01-20240101").alias("deployment"), F.lit("rt").alias("mode")]
+    sensors = [F.col("id").cast("double").alias(c) for c in P.PROFILE_VARIABLES if not c.startswith("i")]
+    time = F.timestamp_seconds(F.unix_timestamp(start) + F.col("id")).alias("time")
+    rows = spark.range(18_000).select(*lead, time, F.lit("a").alias("source_file"), F.col("id").alias("line_no"), *sensors)
+    rows.write.parquet(f"{scratch}/glider_obs.parquet")
+    end = start + F.expr("INTERVAL 5 HOURS")
+    profile = spark.range(1).select(
+        *lead, start.alias("profile_time"), start.alias("start_time"), end.alias("end_time"), F.lit(18_000.0).alias("total_seconds"), F.lit("d").alias("direction")
+    )
+    profile.write.parquet(f"{scratch}/glider_profiles.parquet")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        P.write_profile_product_files(spark, scratch, f"{scratch}/out")
+    finally:
+        spark.conf.unset(coalesce)
+    written = spark.read.parquet(f"{scratch}/out")
+    assert written.count() == 18_000
+    assert len(written.inputFiles()) == 1
