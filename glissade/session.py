@@ -21,17 +21,24 @@ TASK_BYTES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
 }
 
+# Least number of parts that rows are shuffled into. Adaptive execution joins small parts into tasks but never splits
+# one, so with a handful of parts a task would grow with its table.
+SHUFFLE_PARTS = 1000
+
 
 def limit_task_size(spark: SparkSession) -> None:
     """Let large tables take more tasks instead of larger ones.
 
     Sorted observation rows take about 25 times the memory of their compressed, shuffled
-    form, so tasks of Spark's usual size need gigabytes. Smaller sizes that the session has stay.
+    form, so tasks of Spark's usual size need gigabytes. Smaller sizes and more parts that the session has stay.
     """
     for name, most in TASK_BYTES.items():
         number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
         if int(number) << 10 * " kmgtp".index(unit or " ") > most:
             spark.conf.set(name, str(most))
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if int(spark.conf.get(parts, None) or spark.conf.get("spark.sql.shuffle.partitions")) < SHUFFLE_PARTS:
+        spark.conf.set(parts, str(SHUFFLE_PARTS))
 
 
 def spread_files(files: DataFrame) -> DataFrame:

@@ -218,3 +218,19 @@ def test_ordered_passes_cut_large_series_into_small_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_tasks_of_ordered_passes_stay_small_when_the_series_grows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+
+    def largest_task(n: int) -> int:
+        time = F.timestamp_seconds(F.col("id") * 60)
+        rows = session.range(n).select(F.lit("a").alias("deployment"), F.lit("rt").alias("mode"), time.alias("time"), F.rand(1).alias("x"))
+        found = interpolate_time(with_time_bucket(rows), {"ix": "x"}, ["deployment", "mode"])
+        tasks = [count for _, count in found.groupBy(F.spark_partition_id()).agg(F.count("ix")).collect()]
+        assert sum(tasks) == n
+        return max(tasks)
+
+    assert largest_task(200_000) < 2 * largest_task(50_000)
